@@ -25,26 +25,43 @@ DEFAULT_BETA = 0.1
 DEFAULT_HORIZON = 12
 
 
+def _filled(panel: SeriesPanel) -> tuple[DataFrame, list[str]]:
+    """The frame plus NULL-free copies of the months (``_z0..``).
+
+    Arithmetic over non-nullable inputs compiles without NULL branches, which
+    keeps long linear combinations well inside one generated method. Results
+    for series with a NULL or NaN month are masked afterwards.
+    """
+    names = [f"_z{i}" for i in range(len(panel.months))]
+    frame = panel.frame.select("*", *[F.coalesce(F.col(c), F.lit(0.0)).alias(z)
+                                      for c, z in zip(panel.month_cols, names)])
+    return frame, names
+
+
 def holt_state_columns(panel: SeriesPanel, alpha=DEFAULT_ALPHA, beta=DEFAULT_BETA,
-                       start="estimated", with_sse=False) -> dict[str, Column]:
-    """Columns for level0, trend0, level, trend (and sse) of each series."""
+                       start="estimated", cols: list[str] | None = None) -> dict[str, Column]:
+    """Columns for level0, trend0, level and trend of each series."""
     weights = kernels.holt_linear_map(len(panel.months), alpha, beta, start)
-    cols = panel.month_cols
-    out = {name: V.linear_combination(weights[name], cols)
-           for name in ("level0", "trend0", "level", "trend")}
-    if with_sse:
-        errors = [V.linear_combination(row, cols) for row in weights["residual"]]
-        out["sse"] = V.total([e * e for e in errors])
-    return out
+    cols = cols or panel.month_cols
+    return {name: V.linear_combination(weights[name], cols)
+            for name in ("level0", "trend0", "level", "trend")}
 
 
 def with_holt_states(panel: SeriesPanel, alpha=DEFAULT_ALPHA, beta=DEFAULT_BETA,
                      start="estimated", with_sse=False) -> DataFrame:
     """The panel's frame plus state columns; states are NULL for a series with a NULL or NaN month."""
-    states = holt_state_columns(panel, alpha, beta, start, with_sse)
+    frame, z = _filled(panel)
+    states = holt_state_columns(panel, alpha, beta, start, cols=z)
     valid = panel.valid()
-    return panel.frame.select(
-        "*", *[F.when(valid, c).alias(name) for name, c in states.items()])
+    out = frame.select("*", valid.alias("_valid"), *[c.alias(f"_{n}") for n, c in states.items()])
+    if with_sse:
+        weights = kernels.holt_linear_map(len(panel.months), alpha, beta, start)
+        errors = [V.linear_combination(row, z).alias(f"_e{t}") for t, row in enumerate(weights["residual"])]
+        out = out.select("*", *errors)
+        out = out.select("*", V.sum_of_squares([f"_e{t}" for t in range(len(z))]).alias("_sse"))
+        states = {**states, "sse": None}
+    return out.select(*panel.frame.columns,
+                      *[F.when(F.col("_valid"), F.col(f"_{n}")).alias(n) for n in states])
 
 
 def holt_states(panel: SeriesPanel, alpha=DEFAULT_ALPHA, beta=DEFAULT_BETA, start="estimated") -> DataFrame:

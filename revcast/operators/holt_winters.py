@@ -33,33 +33,42 @@ FIXED_WEIGHTS = (0.3, 0.1, 0.1)
 cloudpickle.register_pickle_by_value(sys.modules[kernels.__name__])
 
 
-def _python_keys(panel: SeriesPanel):
-    """Key columns as passed to Python: integers travel as strings so that
-    NULLs never turn them into floats."""
+_INTEGER_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+
+
+def run_kernel(panel: SeriesPanel, fn, result_fields: list[T.StructField],
+               carry: list[str] | None = None, month_cols: list[str] | None = None) -> DataFrame:
+    """Run a batch kernel over the panel's series.
+
+    ``carry`` columns (default: the keys) pass through Python unchanged and
+    come back first, then the result fields. Integer columns travel as
+    strings, so that NULLs never turn them into floats on the way.
+    """
+    carry = list(carry or panel.keys)
+    month_cols = list(month_cols or panel.month_cols)
     schema = panel.frame.schema
-    to_py, back = [], []
-    for k in panel.keys:
-        dtype = schema[k].dataType
-        if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            to_py.append(F.col(k).cast("string").alias(k))
-            back.append(F.col(k).cast(dtype).alias(k))
+    to_py, back, fields = [], [], []
+    for c in carry:
+        dtype = schema[c].dataType
+        if isinstance(dtype, _INTEGER_TYPES):
+            to_py.append(F.col(c).cast("string").alias(c))
+            back.append(F.col(c).cast(dtype).alias(c))
+            fields.append(T.StructField(c, T.StringType()))
         else:
-            to_py.append(F.col(k))
-            back.append(F.col(k))
-    fields = [T.StructField(k, T.StringType() if isinstance(schema[k].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-                            else schema[k].dataType) for k in panel.keys]
-    return to_py, back, fields
-
-
-def run_kernel(panel: SeriesPanel, fn, result_fields: list[T.StructField]) -> DataFrame:
-    """Run a batch kernel over the panel's series; returns keys + result fields."""
-    to_py, back, key_fields = _python_keys(panel)
-    schema = T.StructType(key_fields + result_fields)
-    inp = panel.frame.select(*to_py, *[F.col(c) for c in panel.month_cols])
-    out = inp.mapInPandas(fn, schema)
+            to_py.append(F.col(c))
+            back.append(F.col(c))
+            fields.append(T.StructField(c, dtype))
+    months_in = [F.col(c).alias(f"_m{i}") for i, c in enumerate(month_cols)]
+    inp = panel.frame.select(*to_py, *months_in)
+    out = inp.mapInPandas(fn, T.StructType(fields + list(result_fields)))
     return out.select(*back, *[F.col(f.name) for f in result_fields])
 
 
+def kernel_months(n: int) -> list[str]:
+    """Names under which ``run_kernel`` hands the month columns to a kernel."""
+    return [f"_m{i}" for i in range(n)]
+
+
 GRID_FIELDS = [
     T.StructField("alpha", T.DoubleType()),
     T.StructField("beta", T.DoubleType()),
@@ -69,7 +78,8 @@ GRID_FIELDS = [
 ]
 
 
-def grid_fit(panel: SeriesPanel, period=DEFAULT_PERIOD, horizon=DEFAULT_HORIZON, grid=None) -> DataFrame:
+def grid_fit(panel: SeriesPanel, period=DEFAULT_PERIOD, horizon=DEFAULT_HORIZON, grid=None,
+             carry: list[str] | None = None) -> DataFrame:
     """Per series: the grid weights with the least simple-start SSE, the SSE and the forecasts.
 
     SSE values equal to 10 significant digits tie; the smallest
@@ -78,8 +88,9 @@ def grid_fit(panel: SeriesPanel, period=DEFAULT_PERIOD, horizon=DEFAULT_HORIZON,
     if len(panel.months) < 2 * period:
         raise ValueError(f"period {period} needs at least {2 * period} months, got {len(panel.months)}")
     grid = kernels.smoothing_grid() if grid is None else grid
-    fn = kernels.grid_fit_batches(list(panel.keys), panel.month_cols, period, grid, horizon)
-    return run_kernel(panel, fn, GRID_FIELDS)
+    fn = kernels.grid_fit_batches(list(carry or panel.keys), kernel_months(len(panel.months)),
+                                  period, grid, horizon)
+    return run_kernel(panel, fn, GRID_FIELDS, carry=carry)
 
 
 OPTIMISED_FIELDS = [
@@ -102,7 +113,7 @@ def optimised_fit(panel: SeriesPanel, period=DEFAULT_PERIOD, horizon=DEFAULT_HOR
     never above the grid fit's. SSE and forecasts are recomputed from the
     reported weights and start.
     """
-    fn = kernels.optimised_fit_batches(list(panel.keys), panel.month_cols, period, horizon)
+    fn = kernels.optimised_fit_batches(list(panel.keys), kernel_months(len(panel.months)), period, horizon)
     return run_kernel(panel, fn, OPTIMISED_FIELDS)
 
 

@@ -416,7 +416,55 @@ def adf_batches(key_cols, month_cols, max_lag=None):
             out = pdf[list(key_cols)].reset_index(drop=True)
             out["tau"] = _nullable(res["tau"])
             out["pvalue"] = _nullable(res["pvalue"])
-            out["lags"] = _nullable(np.where(res["lags"] >= 0, res["lags"], np.nan))
-            out["nobs"] = _nullable(np.where(res["nobs"] >= 0, res["nobs"], np.nan))
+            out["lags"] = pd.array(np.where(res["lags"] >= 0, res["lags"], 0), dtype="Int32")
+            out["nobs"] = pd.array(np.where(res["nobs"] >= 0, res["nobs"], 0), dtype="Int32")
+            out.loc[res["lags"] < 0, ["lags", "nobs"]] = pd.NA
+            yield out
+    return run
+
+
+def best_method(values, test_months, period_backtest, period_forecast, horizon, grid,
+                holt_train, holt_full):
+    """Per series: backtest both methods on the last ``test_months``, keep the
+    one with the lower RMSE (Holt-Winters only when strictly lower), and
+    forecast ``horizon`` months with it on the full series, floored at 0.
+
+    ``holt_train`` and ``holt_full`` are ``holt_linear_map`` results for the
+    training and the full length. Rows with NaN get Holt-Linear and zeros.
+    """
+    y = np.asarray(values, dtype=float)
+    count, n = y.shape
+    valid = np.isfinite(y).all(axis=1)
+    y = np.where(valid[:, None], y, 0.0)
+    train, test = y[:, : n - test_months], y[:, n - test_months:]
+    steps = np.arange(1, test_months + 1)
+    holt_pred = (train @ holt_train["level"])[:, None] + steps * (train @ holt_train["trend"])[:, None]
+    hw_pred = grid_fit(train, period_backtest, grid, test_months)["forecast"]
+    rmse_holt = np.sqrt(np.mean((test - holt_pred) ** 2, axis=1))
+    rmse_hw = np.sqrt(np.mean((test - hw_pred) ** 2, axis=1))
+    use_hw = valid & (rmse_hw < rmse_holt)
+    h = np.arange(1, horizon + 1)
+    holt_fc = (y @ holt_full["level"])[:, None] + h * (y @ holt_full["trend"])[:, None]
+    fc = holt_fc
+    if use_hw.any():
+        rows = np.where(use_hw)[0]
+        fc = fc.copy()
+        fc[rows] = grid_fit(y[rows], period_forecast, grid, horizon)["forecast"]
+    fc = np.where(valid[:, None], np.maximum(fc, 0.0), 0.0)
+    fc = np.where((y == 0).all(axis=1)[:, None], 0.0, fc)
+    return np.where(use_hw, "Holt-Winters", "Holt-Linear"), fc
+
+
+def best_method_batches(carry, month_cols, test_months, period_backtest, period_forecast, horizon,
+                        grid, holt_train, holt_full):
+    """mapInPandas function: carry + months -> carry + method + f1..fH."""
+    def run(batches):
+        for pdf in batches:
+            method, fc = best_method(_matrix(pdf, month_cols), test_months, period_backtest,
+                                     period_forecast, horizon, grid, holt_train, holt_full)
+            out = pdf[list(carry)].reset_index(drop=True)
+            out["method"] = method
+            for i in range(horizon):
+                out[f"f{i + 1}"] = fc[:, i]
             yield out
     return run

@@ -40,11 +40,12 @@ def check_method(method: str) -> str:
 
 
 def method_forecasts(panel: SeriesPanel, method: str = "Holt-Linear", horizon: int = HORIZON,
-                     clamp: bool = True, period: int = 12) -> DataFrame:
+                     clamp: bool = True, period: int = 12, carry: list[str] = ()) -> DataFrame:
     """Keys and ``f1..fH``: the forecasts the allocation uses.
 
     All-zero series are not fitted and forecast 0; a NULL or NaN month gives
-    0 as well. With ``clamp`` negative forecasts become 0.
+    0 as well. With ``clamp`` negative forecasts become 0. ``carry`` names
+    more panel columns to keep next to the keys.
     """
     check_method(method)
     fcols = [f"f{h}" for h in range(1, horizon + 1)]
@@ -54,12 +55,13 @@ def method_forecasts(panel: SeriesPanel, method: str = "Holt-Linear", horizon: i
     else:
         # An all-zero series starts at level, trend and seasons 0, so the
         # fit forecasts exactly 0 for it without a special case.
-        wide = holt_winters.grid_fit(panel, period=period, horizon=horizon)
+        wide = holt_winters.grid_fit(panel, period=period, horizon=horizon,
+                                     carry=[*panel.keys, *carry])
         raw = [F.col("forecast")[h - 1] for h in range(1, horizon + 1)]
     out = [V.zero_if_missing(c) for c in raw]
     if clamp:
         out = [V.clamp_at_zero(c) for c in out]
-    return wide.select(*panel.keys, *[c.alias(n) for c, n in zip(out, fcols)])
+    return wide.select(*panel.keys, *carry, *[c.alias(n) for c, n in zip(out, fcols)])
 
 
 def report_schema(panel_keys_schema: T.StructType, labels: list[str]) -> T.StructType:

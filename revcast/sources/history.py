@@ -31,7 +31,8 @@ def check_history_schema(df: DataFrame, keys=SERIES_KEYS) -> tuple[dict[str, str
     problem: a missing key, a key of the wrong type, no month columns, or a
     month column that is not numeric.
     """
-    by_lower = {f.name.lower(): f for f in df.schema.fields}
+    schema = df.schema
+    by_lower = {f.name.lower(): f for f in schema.fields}
     problems = []
     key_names = {}
     for key in keys:
@@ -43,11 +44,11 @@ def check_history_schema(df: DataFrame, keys=SERIES_KEYS) -> tuple[dict[str, str
         if not isinstance(field.dataType, allowed):
             problems.append(f"key column {field.name!r} has type {field.dataType.simpleString()}")
         key_names[key] = field.name
-    months = find_month_columns([f.name for f in df.schema.fields])
+    months = find_month_columns([f.name for f in schema.fields])
     if not months:
         problems.append("no month columns named rev_YYYY_MM")
     for m in months:
-        field = df.schema[m.name]
+        field = schema[m.name]
         if not isinstance(field.dataType, _NUMERIC):
             problems.append(f"month column {m.name!r} has type {field.dataType.simpleString()}, not numeric")
     if problems:
