@@ -18,7 +18,7 @@ def _amount(df: DataFrame, column: str):
     field = df.schema[column]
     c = F.col(column)
     if isinstance(field.dataType, T.StringType):
-        parsed = F.try_cast(F.trim(c), "double")
+        parsed = F.trim(c).try_cast("double")
         bad = c.isNotNull() & (F.trim(c) != "") & parsed.isNull()
         return F.when(bad, F.raise_error(F.concat(F.lit("goal amount is not a number: "), c))) \
                 .otherwise(parsed)
