@@ -36,8 +36,17 @@ def _norm(v):
     return v
 
 
+def _key_part(v):
+    if v is None:
+        return "\x00null"
+    v = _norm(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "\x00nan"
+    return v
+
+
 def _key(row, keys):
-    return tuple(("\x00null" if row[k] is None else _norm(row[k])) for k in keys)
+    return tuple(_key_part(row[k]) for k in keys)
 
 
 def _same(a, b, rel, abs_):
