@@ -118,11 +118,19 @@ def _with_schema_types(df: DataFrame, schema: T.StructType) -> DataFrame:
 class PostingStore:
     """Latest posting versions and derived tables in ``root`` (see module doc)."""
 
-    def __init__(self, spark: SparkSession, root: str, derived: list[Derived] = (), buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str, derived: list[Derived] = (), buckets: int = 4):
+        """``buckets`` splits each month of postings into that many partitions; it is
+        fixed when the store is first written (size it so that one month-bucket
+        holds on the order of a gigabyte) and read back from the store afterwards."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.derived = {d.name: d for d in derived}
-        self.buckets = buckets
+        settings = self._path("_settings")
+        if files.exists(spark, settings):
+            buckets = spark.read.json(settings).collect()[0]["buckets"]
+        else:
+            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.json(settings)
+        self.buckets = int(buckets)
 
     # -- reading -------------------------------------------------------------
 
@@ -158,13 +166,19 @@ class PostingStore:
         run = uuid.uuid4().hex[:12]
         staging = self._path(f"_staging/{run}")
         batch_key = str(batch_id) if batch_id is not None else f"run-{run}"
+        incoming = postings.latest_versions(batch.select(*POSTINGS_SCHEMA.names))
+        incoming = incoming.withColumn("month", F.trunc("posting_date", "MM")) \
+            .withColumn("bucket", _bucket(["posting_id"], self.buckets))
+        state = self._read("postings", STATE_SCHEMA)
         try:
-            incoming = postings.latest_versions(batch.select(*POSTINGS_SCHEMA.names))
-            incoming = incoming.withColumn("month", F.trunc("posting_date", "MM")) \
-                .withColumn("bucket", _bucket(["posting_id"], self.buckets))
+            if state is None:
+                # First load: nothing to replace, no partition to merge with.
+                self._write(_with_schema_types(incoming, STATE_SCHEMA), "postings", dynamic=False)
+                for d in self.derived.values():
+                    self._rebuild(d)
+                return
             incoming.write.parquet(f"{staging}/incoming")
             incoming = spark.read.schema(STATE_SCHEMA).parquet(f"{staging}/incoming")
-            state = self._read("postings", STATE_SCHEMA)
             log_path = self._path(f"_log/batch={batch_key}")
             made_log = False
             if not files.exists(spark, f"{log_path}/state/_SUCCESS"):
@@ -172,44 +186,53 @@ class PostingStore:
                 made_log = True
             self._merge_state(incoming, state, log_path, staging)
             for d in self.derived.values():
-                self._merge_derived(d, log_path, staging)
+                if self._read(d.name, self._full_schema(d)) is None:
+                    self._rebuild(d)
+                else:
+                    self._merge_derived(d, log_path, staging)
             if made_log:
                 files.remove_own(spark, log_path)
         finally:
             files.remove_own(spark, staging)
 
-    def _write_log(self, incoming: DataFrame, state: DataFrame | None, log_path: str) -> None:
+    @staticmethod
+    def _full_schema(d: Derived) -> T.StructType:
+        return T.StructType(d.schema.fields + [T.StructField("bucket", T.IntegerType())])
+
+    def _write(self, df: DataFrame, name: str, dynamic: bool = True, path: str | None = None) -> None:
+        """Write partitioned by (month, bucket); one task per partition, so one file each."""
+        writer = df.repartition("month", "bucket").write.mode("overwrite").partitionBy("month", "bucket")
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path or self._path(name))
+
+    def _rebuild(self, d: Derived) -> None:
+        """Compute a derived table from all stored postings."""
+        state = self._read("postings", STATE_SCHEMA)
+        rows = d.aggregate(d.project(state.select(*POSTINGS_SCHEMA.names, "month")))
+        rows = rows.withColumn("bucket", _bucket(d.keys, self.buckets))
+        self._write(_with_schema_types(rows, self._full_schema(d)), d.name, dynamic=False)
+
+    def _write_log(self, incoming: DataFrame, state: DataFrame, log_path: str) -> None:
         """Record the touched state partitions and derived keys of this batch."""
-        replaced = None
-        if state is not None:
-            ids = incoming.select("posting_id")
-            replaced = state.join(ids, "posting_id", "left_semi")
-        touched_rows = incoming if replaced is None else incoming.unionByName(replaced)
+        replaced = state.join(incoming.select("posting_id"), "posting_id", "left_semi")
+        touched_rows = incoming.unionByName(replaced)
         for d in self.derived.values():
             keys = d.project(touched_rows.select(*POSTINGS_SCHEMA.names, "month")).select(*d.keys).distinct()
             keys.write.mode("overwrite").parquet(f"{log_path}/{d.name}")
         touched_rows.select("month", "bucket").distinct().write.mode("overwrite").parquet(f"{log_path}/state")
 
-    def _partitions(self, path: str) -> list[tuple]:
-        rows = self.spark.read.parquet(path).select("month", "bucket").distinct().collect()
-        return [(r["month"], r["bucket"]) for r in rows]
-
     def _overwrite(self, df: DataFrame, name: str, staging: str, schema: T.StructType) -> None:
         """Stage ``df``, then replace the partitions it covers in table ``name``."""
         stage = f"{staging}/{name}"
-        df.write.mode("overwrite").partitionBy("month", "bucket").parquet(stage)
-        staged = self.spark.read.schema(schema).parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month", "bucket").parquet(self._path(name)))
+        df.write.mode("overwrite").parquet(stage)
+        self._write(self.spark.read.schema(schema).parquet(stage), name)
 
-    def _merge_state(self, incoming: DataFrame, state: DataFrame | None, log_path: str, staging: str) -> None:
+    def _merge_state(self, incoming: DataFrame, state: DataFrame, log_path: str, staging: str) -> None:
         parts = self.spark.read.parquet(f"{log_path}/state").select("month", "bucket")
-        rows = incoming
-        if state is not None:
-            months = [p[0] for p in self._partitions(f"{log_path}/state")]
-            stored = state.where(F.col("month").isin(months)).join(parts, ["month", "bucket"], "left_semi")
-            rows = stored.unionByName(incoming)
-        latest = postings.latest_versions(rows)
+        months = [r["month"] for r in parts.select("month").distinct().collect()]
+        stored = state.where(F.col("month").isin(months)).join(parts, ["month", "bucket"], "left_semi")
+        latest = postings.latest_versions(stored.unionByName(incoming))
         self._overwrite(_with_schema_types(latest, STATE_SCHEMA), "postings", staging, STATE_SCHEMA)
 
     def _merge_derived(self, d: Derived, log_path: str, staging: str) -> None:
@@ -222,12 +245,11 @@ class PostingStore:
         projected = d.project(state.select(*POSTINGS_SCHEMA.names, "month"))
         fresh = d.aggregate(projected.join(touched, _null_safe(projected, touched, d.keys), "left_semi"))
         fresh = fresh.withColumn("bucket", _bucket(d.keys, self.buckets))
-        full_schema = T.StructType(d.schema.fields + [T.StructField("bucket", T.IntegerType())])
+        full_schema = self._full_schema(d)
         stored = self._read(d.name, full_schema)
-        if stored is not None:
-            touched_b = touched.withColumn("bucket", _bucket(d.keys, self.buckets))
-            parts = touched_b.select("month", "bucket").distinct()
-            kept = (stored.where(F.col("month").isin(month_list)).join(parts, ["month", "bucket"], "left_semi")
-                    .join(touched, _null_safe(stored, touched, d.keys), "left_anti"))
-            fresh = kept.unionByName(fresh.select(*full_schema.names))
-        self._overwrite(_with_schema_types(fresh, full_schema), d.name, staging, full_schema)
+        touched_again = spark.read.parquet(f"{log_path}/{d.name}")
+        parts = touched_again.withColumn("bucket", _bucket(d.keys, self.buckets)).select("month", "bucket").distinct()
+        kept = (stored.where(F.col("month").isin(month_list)).join(parts, ["month", "bucket"], "left_semi"))
+        kept = kept.join(touched_again, _null_safe(kept, touched_again, d.keys), "left_anti")
+        merged = kept.unionByName(fresh.select(*full_schema.names))
+        self._overwrite(_with_schema_types(merged, full_schema), d.name, staging, full_schema)
