@@ -8,6 +8,8 @@ by a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,33 +74,38 @@ def _stack(df: DataFrame, checks: list[str]) -> DataFrame:
 
 
 def history_validation(history: DataFrame, keys, months: list[MonthColumn], dims: dict[str, DataFrame]) -> DataFrame:
-    """One row per check with the number of rows (or cells, or series) it flags."""
+    """One row per check with the number of rows (or cells, or series) it flags.
+
+    Everything derives from one aggregation of the history into distinct rows
+    with their multiplicity (one scan, exact repeats collapsed map-side) and
+    one aggregation of those by series key.
+    """
     cols = [m.name for m in months]
+    copies = distinct_rows(history.select(*dict.fromkeys([*keys, *history.columns])))
     counts = _cell_counts(cols)
-    flagged = with_resolution_flags(history, dims)
+    flagged = with_resolution_flags(copies, dims)
+    n = F.col("_copies")
     null_key = F.expr(" OR ".join(f"{ident(k)} IS NULL" for k in keys))
     rows = flagged.agg(
-        F.sum(F.when(null_key, 1).otherwise(0)).alias("null_key"),
-        F.sum(counts["null_cells"]).alias("null_cell"),
-        F.sum(counts["nan_cells"]).alias("nan_cell"),
-        F.sum(counts["negative_cells"]).alias("negative_cell"),
-        F.sum(F.when(~F.col("_product_ok"), 1).otherwise(0)).alias("unmatched_product"),
-        F.sum(F.when(~F.col("_pair_ok"), 1).otherwise(0)).alias("unmatched_bu_region"),
+        F.sum(F.when(null_key, n).otherwise(0)).alias("null_key"),
+        F.sum(counts["null_cells"] * n).alias("null_cell"),
+        F.sum(counts["nan_cells"] * n).alias("nan_cell"),
+        F.sum(counts["negative_cells"] * n).alias("negative_cell"),
+        F.sum(F.when(~F.col("_product_ok"), n).otherwise(0)).alias("unmatched_product"),
+        F.sum(F.when(~F.col("_pair_ok"), n).otherwise(0)).alias("unmatched_bu_region"),
+        F.sum(n - 1).alias("repeat_row"),
     )
-    copies = distinct_rows(history)
-    repeats = copies.agg(F.sum(F.col("_copies") - 1).alias("repeat_row"))
-    per_key = copies.groupBy(*keys).agg(F.sum("_copies").alias("_rows"))
-    repeated = per_key.agg(F.sum(F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0)).alias("repeated_key"))
-    merged = merge_series(history.select(*keys, *cols), keys, months, count_rows=None)
-    zero = merged.frame.agg(F.sum(F.when(merged.all_zero(), 1).otherwise(0)).alias("all_zero_series"))
-    parts = [
-        _stack(rows, ["null_key", "null_cell", "nan_cell", "negative_cell", "unmatched_product",
-                      "unmatched_bu_region"]),
-        _stack(repeats, ["repeat_row"]), _stack(repeated, ["repeated_key"]), _stack(zero, ["all_zero_series"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    # Per series: total rows, and whether every merged month is exactly 0
+    # (no NULL or NaN cell and the multiplicity-weighted sum is 0).
+    month_zero = [F.expr(f"count({ident(c)}) = count(1) AND NOT max(isnan({ident(c)})) "
+                         f"AND sum({ident(c)} * _copies) = 0.0D") for c in cols]
+    per_key = copies.groupBy(*keys).agg(F.sum("_copies").alias("_rows"),
+                                        reduce(lambda a, b: a & b, month_zero).alias("_zero"))
+    series = per_key.agg(F.sum(F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0)).alias("repeated_key"),
+                         F.sum(F.when(F.col("_zero"), 1).otherwise(0)).alias("all_zero_series"))
+    out = _stack(rows, ["null_key", "null_cell", "nan_cell", "negative_cell", "unmatched_product",
+                        "unmatched_bu_region", "repeat_row"]).unionByName(
+        _stack(series, ["repeated_key", "all_zero_series"]))
     return out.select("check", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
@@ -108,7 +115,6 @@ def goal_coverage(series_keys: DataFrame, goals: DataFrame, group_keys=("region"
     counts = series_keys.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("series"))
     g = goals.select(*[F.col(k).alias(f"_g_{k}") for k in group_keys], F.col(amount).alias("_goal"),
                      F.lit(True).alias("_has"))
-    from functools import reduce
     cond = reduce(lambda a, b: a & b, [counts[k].eqNullSafe(g[f"_g_{k}"]) for k in group_keys])
     joined = counts.join(g, cond, "full_outer")
     return joined.select(*[F.when(F.col("_has").isNotNull(), F.col(f"_g_{k}")).otherwise(F.col(k)).alias(k)

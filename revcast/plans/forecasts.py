@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revcast import session
 from revcast.catalog import GOAL_KEYS, SERIES_KEYS
 from revcast.functions import values as V
 from revcast.functions.months import horizon_months, month_label
@@ -74,9 +75,17 @@ def holt_winters_optimised(spark: SparkSession, root: str) -> DataFrame:
 
 # -- allocation parts ----------------------------------------------------------
 
-def _clamped_holt(spark: SparkSession, root: str, extra_aggs=()):
-    panel = inputs.history_series(spark, root, extra_aggs=extra_aggs)
-    return panel, method_forecasts(panel, "Holt-Linear", HORIZON, clamp=True)
+def _clamped_holt(spark: SparkSession, root: str, reused: bool = False):
+    """Series and their floored Holt forecasts. With ``reused`` the forecasts
+    (one row per series) are checkpointed, because the caller reads them twice
+    (group totals and the rows joined back) and the history should be scanned
+    and merged once."""
+    panel = inputs.history_series(spark, root)
+    fc = method_forecasts(panel, "Holt-Linear", HORIZON, clamp=True)
+    if reused:
+        session.checkpoint_root(spark)
+        fc = fc.checkpoint(eager=True)
+    return panel, fc
 
 
 def horizon_total(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +96,7 @@ def horizon_total(spark: SparkSession, root: str) -> DataFrame:
 
 def group_share(spark: SparkSession, root: str) -> DataFrame:
     """Each series' share of its region and business unit's forecast year total."""
-    _, fc = _clamped_holt(spark, root)
+    _, fc = _clamped_holt(spark, root, reused=True)
     totals = fc.select(*SERIES_KEYS, V.total(FCOLS).alias("_S"))
     return allocation.group_share(totals, "_S").select(*SERIES_KEYS, "share")
 
@@ -100,7 +109,7 @@ def attach_goals(spark: SparkSession, root: str) -> DataFrame:
 
 def allocate_goal(spark: SparkSession, root: str) -> DataFrame:
     """Goal allocated to series and months in proportion to floored Holt forecasts, long rows."""
-    panel, fc = _clamped_holt(spark, root)
+    panel, fc = _clamped_holt(spark, root, reused=True)
     targets = allocation.allocate(fc, inputs.goals(spark, root), SERIES_KEYS, FCOLS)
     months = horizon_months(list(panel.months), HORIZON)
     return S.long_rows(targets, list(SERIES_KEYS), [(m, F.col(c)) for m, c in zip(months, FCOLS)],
