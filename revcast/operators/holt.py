@@ -25,43 +25,47 @@ DEFAULT_BETA = 0.1
 DEFAULT_HORIZON = 12
 
 
-def _filled(panel: SeriesPanel) -> tuple[DataFrame, list[str]]:
-    """The frame plus NULL-free copies of the months (``_z0..``).
+def _linear_sql(weights, cols: list[str]) -> str:
+    """``sum(w_i * y_i)`` over NULL-free month values.
 
-    Arithmetic over non-nullable inputs compiles without NULL branches, which
-    keeps long linear combinations well inside one generated method. Results
-    for series with a NULL or NaN month are masked afterwards.
+    Non-nullable inputs compile without NULL branches, which keeps long
+    combinations well inside one generated method; results of series with a
+    NULL or NaN month are masked by ``_valid``.
     """
-    names = [f"_z{i}" for i in range(len(panel.months))]
-    frame = panel.frame.select("*", *[F.coalesce(F.col(c), F.lit(0.0)).alias(z)
-                                      for c, z in zip(panel.month_cols, names)])
-    return frame, names
+    terms = [f"{V.sql_double(w)} * coalesce({V.sql_ident(c)}, 0.0D)" for w, c in zip(weights, cols) if w != 0.0]
+    return " + ".join(terms) if terms else "0.0D"
 
 
 def holt_state_columns(panel: SeriesPanel, alpha=DEFAULT_ALPHA, beta=DEFAULT_BETA,
-                       start="estimated", cols: list[str] | None = None) -> dict[str, Column]:
-    """Columns for level0, trend0, level and trend of each series."""
+                       start="estimated") -> dict[str, str]:
+    """SQL expressions for level0, trend0, level and trend of each series."""
     weights = kernels.holt_linear_map(len(panel.months), alpha, beta, start)
-    cols = cols or panel.month_cols
-    return {name: V.linear_combination(weights[name], cols)
+    return {name: _linear_sql(weights[name], panel.month_cols)
             for name in ("level0", "trend0", "level", "trend")}
 
 
+def _with_states(panel: SeriesPanel, alpha, beta, start, with_sse=False) -> DataFrame:
+    """The panel's frame plus ``_valid``, ``_zero`` and ``_level0 .. _trend`` (and ``_sse``)."""
+    states = holt_state_columns(panel, alpha, beta, start)
+    valid = " AND ".join(f"({V.sql_ident(c)} IS NOT NULL AND NOT isnan({V.sql_ident(c)}))" for c in panel.month_cols)
+    zero = " AND ".join(f"coalesce({V.sql_ident(c)} = 0.0D, false)" for c in panel.month_cols)
+    exprs = ["*", f"{valid} AS _valid", f"{zero} AS _zero"] + [f"{e} AS _{n}" for n, e in states.items()]
+    out = panel.frame.selectExpr(*exprs)
+    if with_sse:
+        weights = kernels.holt_linear_map(len(panel.months), alpha, beta, start)
+        errors = [f"{_linear_sql(row, panel.month_cols)} AS _e{t}" for t, row in enumerate(weights["residual"])]
+        out = out.selectExpr("*", *errors)
+        out = out.selectExpr("*", " + ".join(f"_e{t} * _e{t}" for t in range(len(errors))) + " AS _sse")
+    return out
+
+
 def with_holt_states(panel: SeriesPanel, alpha=DEFAULT_ALPHA, beta=DEFAULT_BETA,
                      start="estimated", with_sse=False) -> DataFrame:
     """The panel's frame plus state columns; states are NULL for a series with a NULL or NaN month."""
-    frame, z = _filled(panel)
-    states = holt_state_columns(panel, alpha, beta, start, cols=z)
-    valid = panel.valid()
-    out = frame.select("*", valid.alias("_valid"), *[c.alias(f"_{n}") for n, c in states.items()])
-    if with_sse:
-        weights = kernels.holt_linear_map(len(panel.months), alpha, beta, start)
-        errors = [V.linear_combination(row, z).alias(f"_e{t}") for t, row in enumerate(weights["residual"])]
-        out = out.select("*", *errors)
-        out = out.select("*", V.sum_of_squares([f"_e{t}" for t in range(len(z))]).alias("_sse"))
-        states = {**states, "sse": None}
-    return out.select(*panel.frame.columns,
-                      *[F.when(F.col("_valid"), F.col(f"_{n}")).alias(n) for n in states])
+    names = ["level0", "trend0", "level", "trend"] + (["sse"] if with_sse else [])
+    out = _with_states(panel, alpha, beta, start, with_sse)
+    return out.selectExpr(*[V.sql_ident(c) for c in panel.frame.columns],
+                          *[f"CASE WHEN _valid THEN _{n} END AS {n}" for n in names])
 
 
 def holt_states(panel: SeriesPanel, alpha=DEFAULT_ALPHA, beta=DEFAULT_BETA, start="estimated") -> DataFrame:
@@ -76,20 +80,24 @@ def forecast_columns(level: Column, trend: Column, horizon: int) -> list[Column]
 
 
 def holt_forecast_wide(panel: SeriesPanel, horizon=DEFAULT_HORIZON, alpha=DEFAULT_ALPHA,
-                       beta=DEFAULT_BETA, start="estimated", zero_skip=True) -> tuple[DataFrame, list[date]]:
+                       beta=DEFAULT_BETA, start="estimated", zero_skip=True,
+                       finish: str = "{f}") -> tuple[DataFrame, list[date]]:
     """Keys, the panel's other columns and one forecast column per horizon month.
 
     Forecast columns are named ``f1..fH``. A series with a NULL or NaN month
     gets NULL forecasts; with ``zero_skip`` an all-zero series is not fitted
-    and forecasts 0.
+    and forecasts 0. ``finish`` wraps each value, as SQL with ``{f}`` for it
+    (for example a floor at zero, or ``coalesce`` for missing forecasts).
     """
-    df = with_holt_states(panel, alpha, beta, start)
-    fc = forecast_columns(F.col("level"), F.col("trend"), horizon)
-    if zero_skip:
-        zero = panel.all_zero()
-        fc = [F.when(zero, F.lit(0.0)).otherwise(c) for c in fc]
-    out = df.select(*panel.frame.columns, *[c.alias(f"f{h}") for h, c in enumerate(fc, 1)])
-    return out, horizon_months(list(panel.months), horizon)
+    out = _with_states(panel, alpha, beta, start)
+    cols = []
+    for h in range(1, horizon + 1):
+        f = f"(_level + {float(h)!r}D * _trend)"
+        if zero_skip:
+            f = f"(CASE WHEN _zero THEN 0.0D ELSE {f} END)"
+        cols.append(finish.format(f=f"(CASE WHEN _valid THEN {f} END)") + f" AS f{h}")
+    wide = out.selectExpr(*[V.sql_ident(c) for c in panel.frame.columns], *cols)
+    return wide, horizon_months(list(panel.months), horizon)
 
 
 def holt_forecast_long(panel: SeriesPanel, horizon=DEFAULT_HORIZON, alpha=DEFAULT_ALPHA,

@@ -89,7 +89,8 @@ def approx_distinct_accounts(postings: DataFrame, group_keys=("region", "bu"), r
                              exact_up_to: int = 64) -> DataFrame:
     """Estimated distinct accounts per group and month, exact for small groups.
 
-    One pass builds a HyperLogLog sketch per group. A sketch can undercount
+    One pass builds a HyperLogLog sketch per group (checkpointed: the
+    session's checkpoint folder must be set). A sketch can undercount
     a handful of accounts by a hash collision, so groups whose estimate is at
     most ``exact_up_to`` are counted exactly in a second pass restricted to
     those groups (a semi-join on the small group list).
@@ -98,6 +99,8 @@ def approx_distinct_accounts(postings: DataFrame, group_keys=("region", "bu"), r
                             "master_account_id")
     keys = [*group_keys, "month"]
     est = keyed.groupBy(*keys).agg(F.approx_count_distinct("master_account_id", rsd).alias("_est"))
+    # One row per group, read twice below: materialise it once.
+    est = est.checkpoint(eager=True)
     small = est.where(F.col("_est") <= exact_up_to).select(*keys)
     cond = [keyed[k].eqNullSafe(small[k]) for k in keys]
     exact = (keyed.join(small, reduce(lambda a, b: a & b, cond), "left_semi")

@@ -127,9 +127,7 @@ class PostingStore:
         self.derived = {d.name: d for d in derived}
         settings = self._path("_settings")
         if files.exists(spark, settings):
-            buckets = spark.read.json(settings).collect()[0]["buckets"]
-        else:
-            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.json(settings)
+            buckets = spark.read.schema("buckets int").json(settings).collect()[0]["buckets"]
         self.buckets = int(buckets)
 
     # -- reading -------------------------------------------------------------
@@ -173,6 +171,8 @@ class PostingStore:
         try:
             if state is None:
                 # First load: nothing to replace, no partition to merge with.
+                spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write \
+                    .mode("overwrite").json(self._path("_settings"))
                 self._write(_with_schema_types(incoming, STATE_SCHEMA), "postings", dynamic=False)
                 for d in self.derived.values():
                     self._rebuild(d)

@@ -49,19 +49,18 @@ def method_forecasts(panel: SeriesPanel, method: str = "Holt-Linear", horizon: i
     """
     check_method(method)
     fcols = [f"f{h}" for h in range(1, horizon + 1)]
-    if method == "Holt-Linear":
-        wide, _ = holt.holt_forecast_wide(panel, horizon, zero_skip=True)
-        raw = [F.col(c) for c in fcols]
-    else:
-        # An all-zero series starts at level, trend and seasons 0, so the
-        # fit forecasts exactly 0 for it without a special case.
-        wide = holt_winters.grid_fit(panel, period=period, horizon=horizon,
-                                     carry=[*panel.keys, *carry])
-        raw = [F.col("forecast")[h - 1] for h in range(1, horizon + 1)]
-    out = [V.zero_if_missing(c) for c in raw]
+    finish = "coalesce(nanvl({f}, 0.0D), 0.0D)"
     if clamp:
-        out = [V.clamp_at_zero(c) for c in out]
-    return wide.select(*panel.keys, *carry, *[c.alias(n) for c, n in zip(out, fcols)])
+        finish = f"greatest({finish}, 0.0D)"
+    keep = [V.sql_ident(c) for c in [*panel.keys, *carry]]
+    if method == "Holt-Linear":
+        wide, _ = holt.holt_forecast_wide(panel, horizon, zero_skip=True, finish=finish)
+        return wide.selectExpr(*keep, *fcols)
+    # An all-zero series starts at level, trend and seasons 0, so the fit
+    # forecasts exactly 0 for it without a special case.
+    fitted = holt_winters.grid_fit(panel, period=period, horizon=horizon, carry=[*panel.keys, *carry])
+    return fitted.selectExpr(*keep, *[finish.format(f=f"forecast[{h - 1}]") + f" AS f{h}"
+                                      for h in range(1, horizon + 1)])
 
 
 def report_schema(panel_keys_schema: T.StructType, labels: list[str]) -> T.StructType:
@@ -70,7 +69,7 @@ def report_schema(panel_keys_schema: T.StructType, labels: list[str]) -> T.Struc
 
 def forecast_revenue(spark: SparkSession, history: SeriesPanel, goals: DataFrame, out_dir: str,
                      method: str = "Holt-Linear", clamp: bool = True, horizon: int = HORIZON,
-                     report_format: str = "csv", group_keys=GOAL_KEYS,
+                     report_format: str = "parquet", group_keys=GOAL_KEYS,
                      goal_column: str = GOAL_COLUMN) -> tuple[DataFrame, DataFrame]:
     """Run the planning job; returns the forecast and adjusted reports as written.
 
@@ -126,9 +125,9 @@ def _forecast_report(spark: SparkSession, root: str, job: str, method: str) -> D
     fc = method_forecasts(panel, method, HORIZON, clamp=True)
     report = fc.select(*keys, *[F.col(f"f{h}").alias(l) for h, l in enumerate(labels, 1)])
     path = f"{session.work_dir(spark, job)}/forecast"
-    reports.write_report(report, path)
+    reports.write_report(report, path, fmt="parquet")
     schema = report_schema(T.StructType([panel.frame.schema[k] for k in keys]), labels)
-    return reports.read_report(spark, path, schema)
+    return reports.read_report(spark, path, schema, fmt="parquet")
 
 
 def forecast_report_holt(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from revcast.catalog import SERIES_KEYS
 from revcast.functions.months import MonthColumn, find_month_columns, month_label
+from revcast.functions.values import sql_ident
 
 _KEY_TYPES = {
     "region": (T.StringType,),
@@ -65,10 +66,11 @@ def load_history(df: DataFrame, keys=SERIES_KEYS) -> tuple[DataFrame, list[Month
     """
     key_names, months = check_history_schema(df, keys)
     out_months = [MonthColumn(month_label(m.month), m.month) for m in months]
-    key_cols = [F.col(key_names[k]).alias(k) if k != "master_account_id"
-                else F.col(key_names[k]).cast("bigint").alias(k) for k in keys]
-    month_cols = [F.col(m.name).cast("double").alias(o.name) for m, o in zip(months, out_months)]
-    return df.select(*key_cols, *month_cols), out_months
+    q = sql_ident
+    key_cols = [f"{q(key_names[k])} AS {q(k)}" if k != "master_account_id"
+                else f"CAST({q(key_names[k])} AS BIGINT) AS {q(k)}" for k in keys]
+    month_cols = [f"CAST({q(m.name)} AS DOUBLE) AS {q(o.name)}" for m, o in zip(months, out_months)]
+    return df.selectExpr(*key_cols, *month_cols), out_months
 
 
 def select_history(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
