@@ -9,6 +9,7 @@ Holt-Winters with period 7.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revcast.catalog import BACKTEST_KEYS
 from revcast.operators import backtest, diagnostics
@@ -67,3 +68,24 @@ def adf_lag0(spark: SparkSession, root: str) -> DataFrame:
 def adf_test(spark: SparkSession, root: str) -> DataFrame:
     """Augmented Dickey-Fuller test per series, lag order by AIC."""
     return diagnostics.adf_test(inputs.history_series(spark, root))
+
+
+def backtest_region_error(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and method: scored series, total and mean holdout RMSE, and
+    whether the method has the region's lowest total (ties go to Holt-Linear).
+
+    One aggregation by region computes both methods side by side, so the best
+    method is known without joining the totals back.
+    """
+    rmse = backtest.series_rmse(_backtest(spark, root))
+    aggs = []
+    for tag, method in (("hl", backtest.HOLT), ("hw", backtest.HOLT_WINTERS)):
+        value = F.when(F.col("method") == method, F.col("rmse"))
+        aggs += [F.count(value).alias(f"{tag}_n"), F.sum(value).alias(f"{tag}_total"), F.avg(value).alias(f"{tag}_mean")]
+    per_region = rmse.groupBy("region").agg(*aggs)
+    hw_best = F.coalesce(F.col("hw_total") < F.col("hl_total"), F.col("hl_total").isNull() & F.col("hw_total").isNotNull())
+    rows = [F.struct(F.lit(method).alias("method"), F.col(f"{tag}_n").alias("series"),
+                     F.col(f"{tag}_total").alias("total_error"), F.col(f"{tag}_mean").alias("mean_error"),
+                     (hw_best if tag == "hw" else ~hw_best).alias("best"))
+            for tag, method in (("hl", backtest.HOLT), ("hw", backtest.HOLT_WINTERS))]
+    return per_region.select("region", F.inline(F.array(*rows)))

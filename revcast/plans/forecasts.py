@@ -7,12 +7,14 @@ the series assembly of ``inputs.history_series`` and the forecast rules of
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcast import session
-from revcast.catalog import GOAL_KEYS, SERIES_KEYS
+from revcast.catalog import GOAL_COLUMN, GOAL_KEYS, SERIES_KEYS
 from revcast.functions import values as V
 from revcast.functions.months import horizon_months, month_label
 from revcast.operators import allocation, holt, holt_winters, kernels
@@ -159,3 +161,38 @@ def forecast_best_method(spark: SparkSession, root: str, test_months: int = 3) -
     out = holt_winters.run_kernel(panel, fn, fields)
     labels = [month_label(m) for m in horizon_months(list(panel.months), HORIZON)]
     return out.select(*panel.keys, "method", *[F.col(c).alias(l) for c, l in zip(FCOLS, labels)])
+
+
+def allocation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile every group's goal with what the default allocation hands out.
+
+    One row per (region, bu) seen in the series or the goals: goal (NULL when
+    there is none or it is NULL), allocated (sum of the group's targets),
+    gap = goal - allocated (the goal counts as 0 when missing), series, and
+    status: 'allocated', 'no_series' (a goal nobody receives),
+    'zero_forecast' (series whose forecasts total 0, so the goal stays
+    unallocated) or 'no_goal' (series without a usable goal).
+    """
+    _, fc = _clamped_holt(spark, root, reused=True)
+    goals = inputs.goals(spark, root)
+    targets = allocation.allocate(fc, goals, SERIES_KEYS, FCOLS)
+    allocated = targets.groupBy(*GOAL_KEYS).agg(F.count(F.lit(1)).alias("series"),
+                                                F.sum(V.total(FCOLS)).alias("allocated"))
+    forecast_totals = fc.groupBy(*GOAL_KEYS).agg(F.sum(V.total(FCOLS)).alias("forecast_total"))
+    per_group = allocated.join(forecast_totals, allocation.null_safe_on(allocated, forecast_totals, GOAL_KEYS),
+                               "inner").select(*[allocated[k] for k in GOAL_KEYS], "series", "allocated",
+                                               "forecast_total")
+    g = goals.select(*[F.col(k).alias(f"_g_{k}") for k in GOAL_KEYS], F.col(GOAL_COLUMN).alias("goal"),
+                     F.lit(True).alias("_has"))
+    cond = reduce(lambda a, b: a & b, [per_group[k].eqNullSafe(g[f"_g_{k}"]) for k in GOAL_KEYS])
+    joined = per_group.join(g, cond, "full_outer")
+    goal0 = F.coalesce(F.col("goal"), F.lit(0.0))
+    status = (F.when(F.col("series").isNull(), F.lit("no_series"))
+              .when(F.col("goal").isNull() | (F.col("goal") == 0.0), F.lit("no_goal"))
+              .when(F.col("forecast_total") == 0.0, F.lit("zero_forecast"))
+              .otherwise(F.lit("allocated")))
+    return joined.select(*[F.when(F.col("_has").isNotNull(), F.col(f"_g_{k}")).otherwise(F.col(k)).alias(k)
+                           for k in GOAL_KEYS],
+                         F.col("goal"), F.coalesce("allocated", F.lit(0.0)).alias("allocated"),
+                         (goal0 - F.coalesce("allocated", F.lit(0.0))).alias("gap"),
+                         F.coalesce("series", F.lit(0)).cast("bigint").alias("series"), status.alias("status"))

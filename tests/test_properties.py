@@ -75,3 +75,31 @@ def test_feed_series_round_trip(spark, odd):
     assert long.count() == 24 * wide.count()
     latest = feed.postings_latest(spark, odd)
     assert latest.count() == catalog.read_table(spark, odd, "revenue_postings").select("posting_id").distinct().count()
+
+
+def test_allocation_check_reconciles(spark, odd):
+    rows = forecasts.allocation_check(spark, odd).collect()
+    goals = {(r["region"], r["bu"]): r["rev_2018_to_be_allocated"]
+             for r in catalog.read_table(spark, odd, "revenue_goals").collect()}
+    seen = {(r["region"], r["bu"]) for r in rows}
+    assert set(goals) <= seen and len(seen) == len(rows)
+    for r in rows:
+        if r["status"] == "allocated":
+            assert r["allocated"] == pytest.approx(r["goal"], rel=1e-9) and abs(r["gap"]) <= 1e-6 * abs(r["goal"])
+        elif r["status"] == "no_series":
+            assert r["series"] == 0 and r["allocated"] == 0.0
+        else:
+            assert r["allocated"] == 0.0
+
+
+def test_region_error_adds_series_errors_and_picks_one_method(spark, odd):
+    region = evaluation.backtest_region_error(spark, odd).collect()
+    rmse = evaluation.backtest_series_rmse(spark, odd)
+    sums = {(r["region"], r["method"]): r["t"] for r in rmse.groupBy("region", "method").agg(F.sum("rmse").alias("t")).collect()}
+    for r in region:
+        assert (r["total_error"] is None and sums[(r["region"], r["method"])] is None) or \
+            r["total_error"] == pytest.approx(sums[(r["region"], r["method"])])
+    best = {}
+    for r in region:
+        best.setdefault(r["region"], []).append(r["best"])
+    assert all(sorted(v) == [False, True] for v in best.values())
