@@ -63,18 +63,17 @@ def resolve_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unresolved_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Feed rows whose names do not resolve, written to a quarantine table beside the fact load."""
-    bad = dimensions.unresolved(_postings(spark, root), catalog.dimensions(spark, root)) \
-        .select("posting_id", "loaded_at", "region", "bu", "product", "reason")
-    path = f"{session.work_dir(spark, 'feed_load')}/quarantine"
-    bad.write.parquet(path)
-    return spark.read.parquet(path)
+    """Feed rows whose names do not resolve, written to the quarantine table beside the fact load."""
+    store = feed_store.PostingStore(spark, session.work_dir(spark, "feed_load"),
+                                    dims=catalog.dimensions(spark, root))
+    return store.quarantine(_postings(spark, root))
 
 
 def postings_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into the monthly fact table keyed by account, product, bridge and month."""
+    dims = catalog.dimensions(spark, root)
     store = feed_store.PostingStore(spark, session.work_dir(spark, "postings_upsert"),
-                                    [feed_store.monthly_fact_table(catalog.dimensions(spark, root))])
+                                    [feed_store.monthly_fact_table(dims)], dims=dims)
     store.merge(_postings(spark, root))
     return store.table("monthly_fact")
 
@@ -117,6 +116,7 @@ def stream_monthly_series(spark: SparkSession, root: str) -> DataFrame:
 
 def postings_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The monthly fact table kept current from the feed stream."""
+    dims = catalog.dimensions(spark, root)
     store = feed_stream.stream_store(spark, _feed_stream(spark, root), session.work_dir(spark, "stream_upsert"),
-                                     [feed_store.monthly_fact_table(catalog.dimensions(spark, root))])
+                                     [feed_store.monthly_fact_table(dims)], dims=dims)
     return store.table("monthly_fact")

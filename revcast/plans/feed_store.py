@@ -118,13 +118,15 @@ def _with_schema_types(df: DataFrame, schema: T.StructType) -> DataFrame:
 class PostingStore:
     """Latest posting versions and derived tables in ``root`` (see module doc)."""
 
-    def __init__(self, spark: SparkSession, root: str, derived: list[Derived] = (), buckets: int = 4):
+    def __init__(self, spark: SparkSession, root: str, derived: list[Derived] = (), buckets: int = 4,
+                 dims: dict[str, DataFrame] | None = None):
         """``buckets`` splits each month of postings into that many partitions; it is
         fixed when the store is first written (size it so that one month-bucket
         holds on the order of a gigabyte) and read back from the store afterwards."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.derived = {d.name: d for d in derived}
+        self.dims = dims
         settings = self._path("_settings")
         if files.exists(spark, settings):
             buckets = spark.read.schema("buckets int").json(settings).collect()[0]["buckets"]
@@ -156,6 +158,27 @@ class PostingStore:
             return self.spark.createDataFrame([], d.schema)
         return stored.select(*d.schema.names)
 
+    # -- quarantine ----------------------------------------------------------
+
+    def quarantine(self, batch: DataFrame, batch_key: str = "all") -> DataFrame:
+        """Write the batch's rows whose names do not resolve (every version, with
+        the reason) to ``quarantine/batch=<key>`` beside the store's tables.
+
+        Overwriting the batch's folder keeps a replayed batch from adding rows
+        twice. Returns the whole quarantine table.
+        """
+        if self.dims is None:
+            raise ValueError("the store has no dimension tables to resolve names with")
+        bad = dimensions.unresolved(batch.select(*POSTINGS_SCHEMA.names), self.dims) \
+            .select("posting_id", "loaded_at", "region", "bu", "product", "reason")
+        bad.write.mode("overwrite").parquet(self._path(f"quarantine/batch={batch_key}"))
+        return self.quarantined()
+
+    def quarantined(self) -> DataFrame:
+        schema = T.StructType([POSTINGS_SCHEMA["posting_id"], POSTINGS_SCHEMA["loaded_at"], POSTINGS_SCHEMA["region"],
+                               POSTINGS_SCHEMA["bu"], POSTINGS_SCHEMA["product"], T.StructField("reason", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self._path("quarantine")).select(*schema.names)
+
     # -- merging -------------------------------------------------------------
 
     def merge(self, batch: DataFrame, batch_id: int | str | None = None) -> None:
@@ -168,6 +191,8 @@ class PostingStore:
         incoming = incoming.withColumn("month", F.trunc("posting_date", "MM")) \
             .withColumn("bucket", _bucket(["posting_id"], self.buckets))
         state = self._read("postings", STATE_SCHEMA)
+        if self.dims is not None:
+            self.quarantine(batch, batch_key)
         try:
             if state is None:
                 # First load: nothing to replace, no partition to merge with.

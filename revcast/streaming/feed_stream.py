@@ -42,7 +42,8 @@ def run_until_caught_up(stream: DataFrame, store: PostingStore, checkpoint: str)
         raise query.exception()
 
 
-def stream_store(spark: SparkSession, stream: DataFrame, root: str, derived=()) -> PostingStore:
-    store = PostingStore(spark, f"{root}/store", list(derived))
+def stream_store(spark: SparkSession, stream: DataFrame, root: str, derived=(), dims=None) -> PostingStore:
+    """Run ``stream`` into a new store under ``root`` until caught up; returns the store."""
+    store = PostingStore(spark, f"{root}/store", list(derived), dims=dims)
     run_until_caught_up(stream, store, f"{root}/checkpoint")
     return store

@@ -178,3 +178,20 @@ def test_backtest_rmse_and_alignment(spark):
 
 def test_rmse_law():
     assert math.sqrt(((1 - 2) ** 2 + 0 + (3 - 5) ** 2) / 3) == pytest.approx(1.290994, abs=1e-6)
+
+
+def test_fixed_holt_winters_matches_recursion(spark):
+    rows = random_rows(8, seed=21)
+    out = holt_winters.fixed_forecast_long(panel_of(spark, rows)).collect()
+    got = {}
+    for r in out:
+        got.setdefault(r["master_account_id"], {})[r["month"]] = r["forecast"]
+    for _, _, acct, _, vals in rows:
+        months = sorted(got[acct])
+        if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in vals):
+            assert all(got[acct][m] is None for m in months)
+            continue
+        level, trend, season = kernels.holt_winters_simple_start(list(vals), 12)
+        level, trend, season, _ = kernels.holt_winters_pass(list(vals), level, trend, season, 0.3, 0.1, 0.1)
+        expect = kernels.holt_winters_forecast(level, trend, season, 12)
+        assert [got[acct][m] for m in months] == pytest.approx(expect, rel=1e-9, abs=1e-6)
