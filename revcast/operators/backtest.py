@@ -63,18 +63,24 @@ def run_backtest(panel: SeriesPanel, test_months: int = 3, period: int = 7,
     return Backtest(frame, panel, test_months)
 
 
-def _rmse(actual: list, predicted: list):
-    return F.sqrt(V.total([(a - p) * (a - p) for a, p in zip(actual, predicted)]) / F.lit(float(len(actual))))
+def _q(name: str) -> str:
+    return V.sql_ident(name)
+
+
+def _predictions(bt: Backtest, method: str) -> list[str]:
+    prefix = "hl" if method == HOLT else "hw"
+    return [f"{prefix}_{h}" for h in range(1, bt.test_months + 1)]
 
 
 def series_rmse(bt: Backtest) -> DataFrame:
     """Keys, method and holdout RMSE per series and method."""
-    actual = [F.col(m.name) for m in bt.holdout_months]
-    items = []
+    actual = [_q(m.name) for m in bt.holdout_months]
+    structs = []
     for method in (HOLT, HOLT_WINTERS):
-        items.append(F.struct(F.lit(method).alias("method"),
-                              F.when(F.col("_valid"), _rmse(actual, bt.predictions(method))).alias("rmse")))
-    return bt.frame.select(*bt.panel.keys, F.inline(F.array(*items)))
+        sq = " + ".join(f"({a} - {p}) * ({a} - {p})" for a, p in zip(actual, _predictions(bt, method)))
+        structs.append(f"named_struct('method', '{method}', 'rmse', "
+                       f"CASE WHEN _valid THEN sqrt(({sq}) / {float(len(actual))!r}D) END)")
+    return bt.frame.selectExpr(*[_q(k) for k in bt.panel.keys], f"inline(array({', '.join(structs)}))")
 
 
 def total_error(rmse: DataFrame) -> DataFrame:
@@ -92,30 +98,31 @@ def rmse_quantiles(rmse: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int =
 
 def align_actuals(bt: Backtest) -> DataFrame:
     """Keys, method, month, actual and predicted per holdout month; NULL for invalid series."""
-    items = []
+    structs = []
     for method in (HOLT, HOLT_WINTERS):
-        for m, pred in zip(bt.holdout_months, bt.predictions(method)):
-            items.append(F.struct(F.lit(method).alias("method"), F.lit(m.month).alias("month"),
-                                  F.when(F.col("_valid"), F.col(m.name)).alias("actual"),
-                                  pred.alias("predicted")))
-    return bt.frame.select(*bt.panel.keys, F.inline(F.array(*items)))
+        for m, pred in zip(bt.holdout_months, _predictions(bt, method)):
+            structs.append(f"named_struct('method', '{method}', 'month', DATE'{m.month.isoformat()}', "
+                           f"'actual', CASE WHEN _valid THEN {_q(m.name)} END, 'predicted', {pred})")
+    return bt.frame.selectExpr(*[_q(k) for k in bt.panel.keys], f"inline(array({', '.join(structs)}))")
 
 
 def chart_series(bt: Backtest, train_line="Train", test_line="Test",
                  holt_line="Holt_linear", hw_line="Holt_Winter") -> DataFrame:
     """The table behind the backtest charts: train, test and both prediction lines."""
     def cell(name):
-        return F.when(V.is_number(name), F.col(name))
+        c = _q(name)
+        return f"CASE WHEN {c} IS NOT NULL AND NOT isnan({c}) THEN {c} END"
 
+    holdout = [m.month for m in bt.holdout_months]
     lines = {
         train_line: [(m.month, cell(m.name)) for m in bt.train_months],
         test_line: [(m.month, cell(m.name)) for m in bt.holdout_months],
-        holt_line: list(zip([m.month for m in bt.holdout_months], bt.predictions(HOLT))),
-        hw_line: list(zip([m.month for m in bt.holdout_months], bt.predictions(HOLT_WINTERS))),
+        holt_line: list(zip(holdout, _predictions(bt, HOLT))),
+        hw_line: list(zip(holdout, _predictions(bt, HOLT_WINTERS))),
     }
     items, labels = [], []
     for line, pairs in lines.items():
         items.extend(pairs)
-        labels.extend([F.lit(line)] * len(pairs))
+        labels.extend([f"'{line}'"] * len(pairs))
     out = long_rows(bt.frame, list(bt.panel.keys), items, extra={"line": labels})
-    return out.select(*bt.panel.keys, "line", "month", "value")
+    return out.selectExpr(*[_q(k) for k in bt.panel.keys], "line", "month", "value")

@@ -17,8 +17,12 @@ from revcast.operators import holt_winters, kernels
 from revcast.operators.series import SeriesPanel, long_rows
 
 
-def _mean(cols):
-    return V.total(cols) / F.lit(float(len(cols)))
+def _q(name: str) -> str:
+    return V.sql_ident(name)
+
+
+def _sum_sql(terms: list[str]) -> str:
+    return "(" + " + ".join(terms) + ")"
 
 
 def decompose(panel: SeriesPanel, period: int = 12) -> DataFrame:
@@ -26,9 +30,10 @@ def decompose(panel: SeriesPanel, period: int = 12) -> DataFrame:
     trend, seasonal and resid.
 
     Trend is the centred moving average over one period (2 x m for even m),
-    NULL where the window does not fit. Each calendar position's raw seasonal
-    is the mean of y - trend over its months with a trend; seasonal is raw
-    minus the mean of the m raw values. Invalid series get NULL parts.
+    NULL where the window does not fit. Each position's raw seasonal (the
+    calendar month, for series starting in January) is the mean of y - trend
+    over its months with a trend; seasonal is raw minus the mean of the m raw
+    values. Invalid series get NULL parts.
     """
     cols = panel.month_cols
     n = len(cols)
@@ -36,33 +41,33 @@ def decompose(panel: SeriesPanel, period: int = 12) -> DataFrame:
     trend = {}
     for t in range(half, n - half):
         if period % 2 == 0:
-            window = [F.lit(0.5) * F.col(cols[t - half])] + [F.col(cols[i]) for i in range(t - half + 1, t + half)] \
-                + [F.lit(0.5) * F.col(cols[t + half])]
+            window = [f"0.5D * {_q(cols[t - half])}"] + [_q(cols[i]) for i in range(t - half + 1, t + half)] \
+                + [f"0.5D * {_q(cols[t + half])}"]
         else:
-            window = [F.col(cols[i]) for i in range(t - half, t + half + 1)]
-        trend[t] = V.total(window) / F.lit(float(period))
-    step1 = panel.frame.select(*panel.keys, *cols, panel.valid().alias("_valid"),
-                               *[trend[t].alias(f"_tr{t}") for t in trend])
-    positions = {}
+            window = [_q(cols[i]) for i in range(t - half, t + half + 1)]
+        trend[t] = f"{_sum_sql(window)} / {float(period)!r}D"
+    valid = " AND ".join(f"({_q(c)} IS NOT NULL AND NOT isnan({_q(c)}))" for c in cols)
+    step1 = panel.frame.selectExpr(*[_q(k) for k in panel.keys], *[_q(c) for c in cols], f"{valid} AS _valid",
+                                   *[f"{e} AS _tr{t}" for t, e in trend.items()])
+    positions: dict[int, list[str]] = {}
     for t in trend:
-        positions.setdefault(t % period, []).append(F.col(cols[t]) - F.col(f"_tr{t}"))
-    raw = [(_mean(positions[p]) if p in positions else F.lit(None).cast("double")).alias(f"_raw{p}")
-           for p in range(period)]
-    step2 = step1.select("*", *raw)
-    raw_mean = _mean([F.col(f"_raw{p}") for p in range(period)])
-    step3 = step2.select("*", *[(F.col(f"_raw{p}") - raw_mean).alias(f"_sea{p}") for p in range(period)])
+        positions.setdefault(t % period, []).append(f"({_q(cols[t])} - _tr{t})")
+    raw = [(f"{_sum_sql(positions[p])} / {float(len(positions[p]))!r}D" if p in positions else "CAST(NULL AS DOUBLE)")
+           + f" AS _raw{p}" for p in range(period)]
+    step2 = step1.selectExpr("*", *raw)
+    raw_mean = f"{_sum_sql([f'_raw{p}' for p in range(period)])} / {float(period)!r}D"
+    step3 = step2.selectExpr("*", f"{raw_mean} AS _rawmean")
+    step4 = step3.selectExpr("*", *[f"_raw{p} - _rawmean AS _sea{p}" for p in range(period)])
+    null = "CAST(NULL AS DOUBLE)"
     items, extra = [], {"trend": [], "seasonal": [], "resid": []}
     for t, m in enumerate(panel.months):
-        tr = F.when(F.col("_valid"), F.col(f"_tr{t}")) if t in trend else F.lit(None).cast("double")
-        sea = F.when(F.col("_valid"), F.col(f"_sea{t % period}"))
-        res = (F.when(F.col("_valid"), F.col(cols[t]) - F.col(f"_tr{t}") - F.col(f"_sea{t % period}"))
-               if t in trend else F.lit(None).cast("double"))
-        items.append((m.month, F.col(cols[t])))
-        extra["trend"].append(tr.cast("double"))
-        extra["seasonal"].append(sea.cast("double"))
-        extra["resid"].append(res.cast("double"))
-    out = long_rows(step3, list(panel.keys), items, value_name="observed", extra=extra)
-    return out.select(*panel.keys, "month", "observed", "trend", "seasonal", "resid")
+        items.append((m.month, _q(cols[t])))
+        extra["trend"].append(f"CASE WHEN _valid THEN _tr{t} END" if t in trend else null)
+        extra["seasonal"].append(f"CASE WHEN _valid THEN _sea{t % period} END")
+        extra["resid"].append(f"CASE WHEN _valid THEN {_q(cols[t])} - _tr{t} - _sea{t % period} END"
+                              if t in trend else null)
+    out = long_rows(step4, list(panel.keys), items, value_name="observed", extra=extra)
+    return out.selectExpr(*[_q(k) for k in panel.keys], "month", "observed", "trend", "seasonal", "resid")
 
 
 def adf_lag0(panel: SeriesPanel) -> DataFrame:
@@ -73,23 +78,22 @@ def adf_lag0(panel: SeriesPanel) -> DataFrame:
     """
     cols = panel.month_cols
     n = len(cols)
-    x = [F.col(cols[t - 1]) for t in range(1, n)]
-    d = [F.col(cols[t]) - F.col(cols[t - 1]) for t in range(1, n)]
+    x = [_q(cols[t - 1]) for t in range(1, n)]
+    d = [f"({_q(cols[t])} - {_q(cols[t - 1])})" for t in range(1, n)]
     nobs = n - 1
-    s1 = panel.frame.select(*panel.keys, *cols, panel.valid().alias("_valid"),
-                            _mean(x).alias("_xm"), _mean(d).alias("_dm"))
-    xc = [xi - F.col("_xm") for xi in x]
-    dc = [di - F.col("_dm") for di in d]
-    s2 = s1.select("*", V.total([a * a for a in xc]).alias("_sxx"),
-                   V.total([a * b for a, b in zip(xc, dc)]).alias("_sxy"))
-    slope = F.col("_sxy") / F.col("_sxx")
-    s3 = s2.select("*", F.when(F.col("_sxx") != 0.0, slope).alias("_slope"))
-    ssr = V.total([(b - F.col("_slope") * a) * (b - F.col("_slope") * a) for a, b in zip(xc, dc)])
-    s4 = s3.select("*", ssr.alias("_ssr"))
-    se = F.sqrt(F.col("_ssr") / F.lit(float(nobs - 2)) / F.col("_sxx"))
-    ok = F.col("_valid") & (F.col("_sxx") != 0.0) & (F.col("_ssr") != 0.0)
-    return s4.select(*panel.keys, F.when(ok, F.col("_slope") / se).alias("tau"),
-                     F.lit(nobs).cast("int").alias("nobs"))
+    valid = " AND ".join(f"({_q(c)} IS NOT NULL AND NOT isnan({_q(c)}))" for c in cols)
+    s1 = panel.frame.selectExpr(*[_q(k) for k in panel.keys], *[_q(c) for c in cols], f"{valid} AS _valid",
+                                f"{_sum_sql(x)} / {float(nobs)!r}D AS _xm", f"{_sum_sql(d)} / {float(nobs)!r}D AS _dm")
+    xc = [f"({xi} - _xm)" for xi in x]
+    dc = [f"({di} - _dm)" for di in d]
+    s2 = s1.selectExpr("*", f"{_sum_sql([f'{a} * {a}' for a in xc])} AS _sxx",
+                       f"{_sum_sql([f'{a} * {b}' for a, b in zip(xc, dc)])} AS _sxy")
+    s3 = s2.selectExpr("*", "CASE WHEN _sxx != 0.0D THEN _sxy / _sxx END AS _slope")
+    ssr = _sum_sql([f"({b} - _slope * {a}) * ({b} - _slope * {a})" for a, b in zip(xc, dc)])
+    s4 = s3.selectExpr("*", f"{ssr} AS _ssr")
+    tau = (f"CASE WHEN _valid AND _sxx != 0.0D AND _ssr != 0.0D "
+           f"THEN _slope / sqrt(_ssr / {float(nobs - 2)!r}D / _sxx) END AS tau")
+    return s4.selectExpr(*[_q(k) for k in panel.keys], tau, f"CAST({nobs} AS INT) AS nobs")
 
 
 ADF_FIELDS = [

@@ -106,5 +106,5 @@ def holt_forecast_long(panel: SeriesPanel, horizon=DEFAULT_HORIZON, alpha=DEFAUL
     from revcast.operators.series import long_rows
 
     wide, months = holt_forecast_wide(panel, horizon, alpha, beta, start, zero_skip)
-    items = [(m, F.col(f"f{h}")) for h, m in enumerate(months, 1)]
+    items = [(m, f"f{h}") for h, m in enumerate(months, 1)]
     return long_rows(wide, list(panel.keys), items, value_name="forecast")

@@ -100,20 +100,41 @@ def holdout_split(panel: SeriesPanel, test_months: int = 3) -> DataFrame:
     return panel.frame.select(*panel.keys, F.array(*train).alias("train"), F.array(*test).alias("test"))
 
 
-def long_rows(frame: DataFrame, keep: list[str], items: list[tuple[date | Column, Column]],
+def _sql_value(v) -> str:
+    if isinstance(v, date):
+        return f"DATE'{v.isoformat()}'"
+    if isinstance(v, str):
+        return v
+    raise TypeError("long_rows takes dates or SQL text when building SQL")
+
+
+def long_rows(frame: DataFrame, keep: list[str], items: list[tuple[date | Column | str, Column | str]],
               month_name: str = "month", value_name: str = "value",
-              extra: dict[str, list[Column]] | None = None) -> DataFrame:
+              extra: dict[str, list[Column | str]] | None = None) -> DataFrame:
     """One output row per (input row, item): ``keep`` columns, month and value.
 
-    ``items`` pairs a month (a date or a column) with a value column. ``extra``
-    adds more per-item columns, given as one column per item. The rows come
-    from a generator inside the same stage; nothing is shuffled.
+    ``items`` pairs a month (a date, a column or SQL text) with a value (a
+    column or SQL text). ``extra`` adds more per-item columns, one per item.
+    The rows come from a generator inside the same stage; nothing is
+    shuffled. When every part is SQL text (or a date) the generator is built
+    as one parsed expression.
     """
+    extra = extra or {}
+    parts = [m for m, _ in items] + [v for _, v in items] + [c for cols in extra.values() for c in cols]
+    if all(isinstance(p, (str, date)) for p in parts):
+        structs = []
+        for i, (month, value) in enumerate(items):
+            fields = [f"'{month_name}', {_sql_value(month)}", f"'{value_name}', CAST({value} AS DOUBLE)"]
+            fields += [f"'{name}', {cols[i]}" for name, cols in extra.items()]
+            structs.append("named_struct(" + ", ".join(fields) + ")")
+        return frame.selectExpr(*[f"`{k}`" for k in keep], "inline(array(" + ", ".join(structs) + "))")
     structs = []
     for i, (month, value) in enumerate(items):
-        fields = [(F.lit(month) if isinstance(month, date) else month).alias(month_name),
-                  value.cast("double").alias(value_name)]
-        for name, cols in (extra or {}).items():
-            fields.append(cols[i].alias(name))
+        m = F.lit(month) if isinstance(month, date) else (F.expr(month) if isinstance(month, str) else month)
+        v = F.expr(value) if isinstance(value, str) else value
+        fields = [m.alias(month_name), v.cast("double").alias(value_name)]
+        for name, cols in extra.items():
+            c = cols[i]
+            fields.append((F.expr(c) if isinstance(c, str) else c).alias(name))
         structs.append(F.struct(*fields))
     return frame.select(*keep, F.inline(F.array(*structs)))

@@ -139,12 +139,12 @@ def forecast_chart_series(spark: SparkSession, root: str) -> DataFrame:
     """History line ('Train') and unclamped Holt line ('Holt-Linear') per series."""
     panel = inputs.history_series(spark, root)
     keys = list(panel.keys)
-    train = S.long_rows(panel.frame, keys, [(m.month, F.col(m.name)) for m in panel.months],
-                        extra={"line": [F.lit("Train")] * len(panel.months)})
+    train = S.long_rows(panel.frame, keys, [(m.month, V.sql_ident(m.name)) for m in panel.months],
+                        extra={"line": ["'Train'"] * len(panel.months)})
     wide, months = holt.holt_forecast_wide(panel, HORIZON, zero_skip=False)
     fitted = wide.where(panel.valid() & ~panel.all_zero())
-    fc = S.long_rows(fitted, keys, [(m, F.col(f"f{h}")) for h, m in enumerate(months, 1)],
-                     extra={"line": [F.lit("Holt-Linear")] * HORIZON})
+    fc = S.long_rows(fitted, keys, [(m, f"f{h}") for h, m in enumerate(months, 1)],
+                     extra={"line": ["'Holt-Linear'"] * HORIZON})
     cols = [*keys, "line", "month", "value"]
     return train.select(*cols).unionByName(fc.select(*cols))
 
