@@ -38,7 +38,7 @@ def holt_pass(ys, level, trend, alpha, beta):
     return level, trend, errors
 
 
-def holt_winters_pass(ys, level, trend, season, alpha, beta, gamma):
+def holt_winters_pass(ys, level, trend, season, alpha, beta, gamma, keep_errors=True):
     """Additive-trend, additive-season smoothing over ``ys``.
 
     ``season`` lists the last m seasonal states, oldest (s[t-m]) first.
@@ -46,14 +46,20 @@ def holt_winters_pass(ys, level, trend, season, alpha, beta, gamma):
     l[t] = alpha*(y[t]-s[t-m]) + (1-alpha)*(l[t-1]+b[t-1])
     b[t] = beta*(l[t]-l[t-1]) + (1-beta)*b[t-1]
     s[t] = gamma*(y[t]-l[t-1]-b[t-1]) + (1-gamma)*s[t-m]
-    Returns final level, trend, season (last m, oldest first) and the errors.
+    Returns final level, trend, season (last m, oldest first) and the errors,
+    or with ``keep_errors=False`` their sum of squares (accumulated in order,
+    so a batch never holds every step's errors at once).
     """
     season = list(season)
-    errors = []
+    errors = [] if keep_errors else 0.0
     for y in ys:
         s_old = season[0]
         base = level + trend
-        errors.append(y - (base + s_old))
+        e = y - (base + s_old)
+        if keep_errors:
+            errors.append(e)
+        else:
+            errors = errors + e * e
         new_level = alpha * (y - s_old) + (1 - alpha) * base
         new_trend = beta * (new_level - level) + (1 - beta) * trend
         new_season = gamma * (y - level - trend) + (1 - gamma) * s_old
@@ -201,11 +207,9 @@ def grid_fit(values, m, grid, horizon, digits=10):
     ones = np.ones((1, len(grid)))
     cols = [y[:, t:t + 1] for t in range(n)]
     level, trend, season = holt_winters_simple_start(cols, m)
-    level, trend, season, errors = holt_winters_pass(
-        cols, level * ones, trend * ones, [s * ones for s in season], a, b, g)
-    sse = np.zeros((count, len(grid)))
-    for e in errors:
-        sse = sse + e * e
+    level, trend, season, sse = holt_winters_pass(
+        cols, level * ones, trend * ones, [s * ones for s in season], a, b, g, keep_errors=False)
+    sse = np.broadcast_to(sse, (count, len(grid)))
     best = np.argmin(round_significant(sse, digits), axis=1)
     rows = np.arange(count)
     fc = np.stack(holt_winters_forecast(level[rows, best], trend[rows, best],
@@ -264,10 +268,7 @@ def optimised_fit(values, m, horizon, candidates, chunk=32):
     a, b, g = params[best, 0], params[best, 1], params[best, 2]
     cols = [y[:, t] for t in range(n)]
     season0 = [x0[:, 2 + i] for i in range(m)]
-    level, trend, season, errors = holt_winters_pass(cols, x0[:, 0], x0[:, 1], season0, a, b, g)
-    sse = np.zeros(count)
-    for e in errors:
-        sse = sse + e * e
+    level, trend, season, sse = holt_winters_pass(cols, x0[:, 0], x0[:, 1], season0, a, b, g, keep_errors=False)
     fc = np.stack(holt_winters_forecast(level, trend, season, horizon), axis=1)
     out = {"alpha": a, "beta": b, "gamma": g, "level0": x0[:, 0], "trend0": x0[:, 1],
            "season0": x0[:, 2:], "sse": sse, "forecast": fc}
