@@ -195,3 +195,43 @@ def test_fixed_holt_winters_matches_recursion(spark):
         level, trend, season, _ = kernels.holt_winters_pass(list(vals), level, trend, season, 0.3, 0.1, 0.1)
         expect = kernels.holt_winters_forecast(level, trend, season, 12)
         assert [got[acct][m] for m in months] == pytest.approx(expect, rel=1e-9, abs=1e-6)
+
+
+def _hw_sse_by_hand(y, m, a, b, g):
+    """Plain-Python Holt-Winters with the simple start, written independently of the kernels."""
+    level = sum(y[:m]) / m
+    trend = (sum(y[m:2 * m]) / m - level) / m
+    season = [y[i] - level for i in range(m)]
+    sse = 0.0
+    for t, v in enumerate(y):
+        s_old = season[t]
+        err = v - (level + trend + s_old)
+        sse += err * err
+        new_level = a * (v - s_old) + (1 - a) * (level + trend)
+        new_trend = b * (new_level - level) + (1 - b) * trend
+        season.append(g * (v - level - trend) + (1 - g) * s_old)
+        level, trend = new_level, new_trend
+    forecast = [level + h * trend + season[len(y) + (h - 1) % m] for h in range(1, 13)]
+    return sse, forecast
+
+
+def test_grid_fit_on_real_series_matches_plain_python(spark, data_dir):
+    import os
+    from revcast.plans import forecasts as Q
+
+    fitted = Q.holt_winters_grid_fit(spark, os.path.join(data_dir, "sf0.01"))
+    arrays = Q.series_arrays(spark, os.path.join(data_dir, "sf0.01"))
+    keys = ["region", "bu", "master_account_id", "product"]
+    sample = fitted.join(arrays, [fitted[k].eqNullSafe(arrays[k]) for k in keys]).select(
+        fitted["alpha"], fitted["beta"], fitted["gamma"], fitted["sse"], fitted["forecast"], arrays["y"]) \
+        .where(F.col("sse").isNotNull()).orderBy(F.xxhash64(*[fitted[k] for k in keys])).limit(40).collect()
+    assert len(sample) == 40
+    grid = [(a, b, g) for a in (0.1, 0.3, 0.5, 0.7, 0.9) for b in (0.01, 0.1, 0.3) for g in (0.01, 0.1, 0.3, 0.5)
+            if b <= a + 1e-12 and g <= 1 - a + 1e-12]
+    for r in sample:
+        scored = [(float(f"{_hw_sse_by_hand(r['y'], 12, *p)[0]:.9e}"), p) for p in grid]
+        best = min(scored)[1]
+        assert (r["alpha"], r["beta"], r["gamma"]) == best
+        sse, forecast = _hw_sse_by_hand(r["y"], 12, *best)
+        assert r["sse"] == pytest.approx(sse, rel=1e-9)
+        assert r["forecast"] == pytest.approx(forecast, rel=1e-9, abs=1e-6)
