@@ -9,7 +9,6 @@ a NumPy batch kernel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcast.functions import values as V

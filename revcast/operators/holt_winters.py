@@ -131,9 +131,5 @@ def fixed_forecast_long(panel: SeriesPanel, weights=FIXED_WEIGHTS, period=DEFAUL
                         horizon=DEFAULT_HORIZON) -> DataFrame:
     wide = fixed_forecast_wide(panel, weights, period, horizon)
     months = horizon_months(list(panel.months), horizon)
-    return long_rows(wide, list(panel.keys), [(m, F.col(f"f{h}")) for h, m in enumerate(months, 1)],
+    return long_rows(wide, list(panel.keys), [(m, f"f{h}") for h, m in enumerate(months, 1)],
                      value_name="forecast")
-
-
-def forecast_array_to_columns(df: DataFrame, horizon: int, array_col: str = "forecast") -> list:
-    return [F.col(array_col)[h - 1].alias(f"f{h}") for h in range(1, horizon + 1)]

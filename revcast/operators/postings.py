@@ -46,14 +46,15 @@ def series_wide(cells: DataFrame, months: list[date], keys=SERIES_KEYS, month_co
     ``cells`` may hold postings (with a month column) or pre-summed cells;
     the sums are partial-aggregated before the shuffle on the keys.
     """
-    aggs = [F.coalesce(F.sum(F.when(F.col(month_col) == F.lit(m), F.col(value_col))), F.lit(0.0))
+    q = V.sql_ident
+    aggs = [F.expr(f"coalesce(sum(CASE WHEN {q(month_col)} = DATE'{m.isoformat()}' THEN {q(value_col)} END), 0.0D)")
             .alias(month_label(m)) for m in months]
     return cells.groupBy(*keys).agg(*aggs)
 
 
 def series_long(wide: DataFrame, months: list[date], keys=SERIES_KEYS) -> DataFrame:
     """Wide monthly series to ``(keys, month, revenue)`` rows, one per month."""
-    return long_rows(wide, list(keys), [(m, F.col(month_label(m))) for m in months], value_name="revenue")
+    return long_rows(wide, list(keys), [(m, V.sql_ident(month_label(m))) for m in months], value_name="revenue")
 
 
 def late_postings(postings: DataFrame, min_days: int = 30) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revcast import catalog
 from revcast.catalog import SERIES_KEYS
@@ -35,7 +34,7 @@ def unpivot_history(spark: SparkSession, root: str) -> DataFrame:
     raw = catalog.read_raw(spark, root, "account_history")
     months = find_month_columns(raw.columns)
     attributes = [c for c in raw.columns if c not in {m.name for m in months}]
-    return long_rows(raw, attributes, [(m.month, F.col(m.name)) for m in months], value_name="revenue")
+    return long_rows(raw, attributes, [(m.month, f"`{m.name}`") for m in months], value_name="revenue")
 
 
 def history_profile(spark: SparkSession, root: str) -> DataFrame:

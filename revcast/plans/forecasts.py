@@ -114,7 +114,7 @@ def allocate_goal(spark: SparkSession, root: str) -> DataFrame:
     panel, fc = _clamped_holt(spark, root, reused=True)
     targets = allocation.allocate(fc, inputs.goals(spark, root), SERIES_KEYS, FCOLS)
     months = horizon_months(list(panel.months), HORIZON)
-    return S.long_rows(targets, list(SERIES_KEYS), [(m, F.col(c)) for m, c in zip(months, FCOLS)],
+    return S.long_rows(targets, list(SERIES_KEYS), [(m, c) for m, c in zip(months, FCOLS)],
                        value_name="target")
 
 

@@ -33,7 +33,7 @@ def ingest_rows(history: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
                           F.col(key_names["region"]).alias("region"),
                           *[F.col(m.name).cast("double").alias(f"_m{i}") for i, m in enumerate(months)])
     resolved = dimensions.resolve(base, dims)
-    items = [(m.month, F.col(f"_m{i}")) for i, m in enumerate(months)]
+    items = [(m.month, f"_m{i}") for i, m in enumerate(months)]
     rows = long_rows(resolved, ["master_account_id", "product_id", "bu_region_id"], items,
                      month_name="date", value_name="revenue")
     return rows.select(*FACT_SCHEMA.names)

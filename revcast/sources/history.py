@@ -9,7 +9,6 @@ position), orders them by date and drops the descriptive attributes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcast.catalog import SERIES_KEYS

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import types as T
 
-from revcast.catalog import HISTORY_MONTH_COLUMNS, HISTORY_SCHEMA
+from revcast.catalog import HISTORY_SCHEMA
 from revcast.functions.months import MonthColumn, month_label, month_range
-from revcast.operators.series import SeriesPanel, merge_series
+from revcast.operators.series import merge_series
 
 KEYS = ("region", "bu", "master_account_id", "product")
 

@@ -4,8 +4,6 @@ import os
 from datetime import date, datetime, timezone
 
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from revcast.catalog import POSTINGS_SCHEMA
 from revcast.operators import postings

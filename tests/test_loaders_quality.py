@@ -3,10 +3,8 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from revcast.catalog import HISTORY_MONTH_COLUMNS, HISTORY_SCHEMA
+from revcast.catalog import HISTORY_SCHEMA
 from revcast.operators import quality
 from revcast.sources import reports
 from revcast.sources.csv import read_goals_csv, read_history_csv
