@@ -9,14 +9,14 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are tuned for. AQE re-plans joins at run time (small
 #: sides become broadcast joins only once their measured size is known),
-#: coalesces small shuffle partitions and splits skewed ones.
+#: coalesces small shuffle partitions and splits skewed ones. Jobs that replace
+#: partitions ask for dynamic partition overwrite per write, not session-wide.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
