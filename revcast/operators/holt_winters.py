@@ -110,8 +110,9 @@ def optimised_fit(panel: SeriesPanel, period=DEFAULT_PERIOD, horizon=DEFAULT_HOR
 
     Candidate weights are the search grid plus a finer lattice; for each, the
     starting level, trend and seasons come from least squares, so the SSE is
-    never above the grid fit's. SSE and forecasts are recomputed from the
-    reported weights and start.
+    never above the grid fit's. A pattern search then moves the weights from
+    the best candidate while the SSE falls. SSE and forecasts are recomputed
+    from the reported weights and start.
     """
     fn = kernels.optimised_fit_batches(list(panel.keys), kernel_months(len(panel.months)), period, horizon)
     return run_kernel(panel, fn, OPTIMISED_FIELDS)

@@ -242,8 +242,60 @@ def optimised_candidates(n, m, horizon):
     return np.array(params), np.array(starts), np.array(residuals)
 
 
-def optimised_fit(values, m, horizon, candidates, chunk=32):
-    """Free-start Holt-Winters: best weights over the candidates, least-squares start.
+def _free_start_maps_batch(n, m, params):
+    """``_free_start_maps`` for many weight triples at once: (P, 2+m, n) starts, (P, n, n) residuals."""
+    count = len(params)
+    k = 2 + m
+    basis = np.eye(n + k)
+    a, b, g = params[:, 0:1], params[:, 1:2], params[:, 2:3]
+
+    def row(i):
+        return np.broadcast_to(basis[i], (count, n + k))
+
+    _, _, _, errors = holt_winters_pass([row(t) for t in range(n)], row(n), row(n + 1),
+                                        [row(n + 2 + i) for i in range(m)], a, b, g)
+    err = np.stack(errors, axis=1)
+    err_y, err_x = err[:, :, :n], err[:, :, n:]
+    c = np.zeros((k, k - 1))
+    c[0, 0] = c[1, 1] = 1.0
+    for i in range(m - 1):
+        c[2 + i, 2 + i] = 1.0
+    c[k - 1, 2:] = -1.0
+    reduced = err_x @ c                                        # (P, n, k-1)
+    gram = np.swapaxes(reduced, 1, 2) @ reduced
+    ridge = 1e-12 * np.trace(gram, axis1=1, axis2=2)[:, None, None] * np.eye(k - 1)
+    coef = np.linalg.solve(gram + ridge, np.swapaxes(reduced, 1, 2) @ err_y)
+    start = c @ (-coef)
+    return start, err_y + err_x @ start
+
+
+def refine_weights(y, params, sse, m, steps=(0.05, 0.025, 0.0125, 0.00625), chunk=256):
+    """Pattern search over (alpha, beta, gamma) in [0, 1], the start re-solved by least
+    squares at every trial point. Moves only on strict improvement, so the SSE never rises."""
+    params, sse = params.copy(), sse.copy()
+    n = y.shape[1]
+    moves = np.array([[s * d if j == i else 0.0 for j in range(3)] for i in range(3) for d in (1, -1) for s in (1,)])
+    for step in steps:
+        for lo in range(0, len(y), chunk):
+            rows = slice(lo, lo + chunk)
+            cand = np.clip(params[rows, None, :] + step * moves[None, :, :], 0.0, 1.0)   # (c, 6, 3)
+            flat = cand.reshape(-1, 3)
+            _, residual = _free_start_maps_batch(n, m, flat)
+            yy = np.repeat(y[rows], len(moves), axis=0)
+            err = np.einsum("pij,pj->pi", residual, yy)
+            trial = np.einsum("pi,pi->p", err, err).reshape(-1, len(moves))
+            best = np.argmin(trial, axis=1)
+            val = trial[np.arange(len(best)), best]
+            better = val < sse[rows]
+            idx = np.arange(lo, min(lo + chunk, len(y)))[better]
+            params[idx] = cand[better, best[better]]
+            sse[idx] = val[better]
+    return params
+
+
+def optimised_fit(values, m, horizon, candidates, chunk=32, refine=True):
+    """Free-start Holt-Winters: the best weights over the candidates, then a pattern
+    search from there; the start is least squares for the chosen weights.
 
     The returned SSE and forecast are recomputed by running the recursion from
     the chosen start, so they are consistent with the reported parameters.
@@ -264,14 +316,22 @@ def optimised_fit(values, m, horizon, candidates, chunk=32):
         better = val < best_sse
         best_sse = np.where(better, val, best_sse)
         best = np.where(better, lo + idx, best)
+    chosen = params[best]
     x0 = np.einsum("sij,sj->si", starts[best], y)              # (N, 2+m)
-    a, b, g = params[best, 0], params[best, 1], params[best, 2]
+    if refine and count:
+        refined = refine_weights(y, chosen, best_sse, m)
+        moved = np.any(refined != chosen, axis=1)
+        if moved.any():
+            new_start, _ = _free_start_maps_batch(n, m, refined[moved])
+            x0[moved] = np.einsum("sij,sj->si", new_start, y[moved])
+        chosen = refined
+    a, b, g = chosen[:, 0], chosen[:, 1], chosen[:, 2]
     cols = [y[:, t] for t in range(n)]
     season0 = [x0[:, 2 + i] for i in range(m)]
     level, trend, season, sse = holt_winters_pass(cols, x0[:, 0], x0[:, 1], season0, a, b, g, keep_errors=False)
     fc = np.stack(holt_winters_forecast(level, trend, season, horizon), axis=1)
     out = {"alpha": a, "beta": b, "gamma": g, "level0": x0[:, 0], "trend0": x0[:, 1],
-           "season0": x0[:, 2:], "sse": sse, "forecast": fc}
+           "season0": x0[:, 2:], "sse": np.asarray(sse, dtype=float) * np.ones(count), "forecast": fc}
     for k in out:
         out[k] = np.where(valid if out[k].ndim == 1 else valid[:, None], out[k], np.nan)
     return out
