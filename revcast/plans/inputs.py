@@ -23,6 +23,13 @@ def history_series(spark: SparkSession, root: str, keys=SERIES_KEYS,
     return merge_series(hist, keys, months, extra_aggs=list(extra_aggs))
 
 
+def history_series_from_table(spark: SparkSession, table: str, keys=SERIES_KEYS,
+                              extra_aggs: list[Column] = ()) -> SeriesPanel:
+    """Series from a history stored with ``save_history_table`` (no shuffle to merge keys)."""
+    hist, months = load_history(spark.table(table), keys)
+    return merge_series(hist, keys, months, extra_aggs=list(extra_aggs))
+
+
 def goals(spark: SparkSession, root: str) -> DataFrame:
     """The validated goal table."""
     return load_goals(catalog.read_raw(spark, root, "revenue_goals"))

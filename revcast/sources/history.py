@@ -75,3 +75,23 @@ def load_history(df: DataFrame, keys=SERIES_KEYS) -> tuple[DataFrame, list[Month
 def select_history(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """``load_history`` without the month list."""
     return load_history(df, keys)[0]
+
+
+#: Bucketing columns of a stored history: contained in both the series key and
+#: the backtest key, so grouping by either needs no shuffle.
+BUCKET_KEYS = ("region", "master_account_id")
+
+
+def save_history_table(df: DataFrame, table: str, buckets: int, path: str | None = None,
+                       mode: str = "overwrite") -> None:
+    """Store a history as a table bucketed (and sorted) by ``BUCKET_KEYS``.
+
+    Every later merge of repeated keys, for the forecast or the backtest,
+    then reads co-located buckets and skips its shuffle. ``path`` makes it an
+    external table at a shared location. Choose ``buckets`` so a bucket holds
+    a few hundred megabytes.
+    """
+    writer = df.write.mode(mode).bucketBy(buckets, *BUCKET_KEYS).sortBy(*BUCKET_KEYS)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
