@@ -117,3 +117,30 @@ def posting_quantiles(latest: DataFrame, by: str = "bu", quantiles=(0.5, 0.9), a
     agg = latest.groupBy(by).agg(F.count("revenue").alias("n"),
                                  F.percentile_approx("revenue", list(quantiles), accuracy).alias("_q"))
     return agg.select(by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def corrections(postings: DataFrame, group_keys=("region", "bu")) -> DataFrame:
+    """How much later versions restated each group's monthly revenue.
+
+    Per posting: the first and the latest version by ``loaded_at`` (exact
+    re-deliveries are the same version). Per group of the latest version and
+    its month: postings, corrected postings (more than one distinct
+    revenue), first-version and latest-version revenue (NULLs as 0) and the
+    change. Both steps aggregate with map-side combine.
+    """
+    per_posting = postings.groupBy("posting_id").agg(
+        F.min_by(F.col("revenue"), "loaded_at").alias("_first"),
+        F.max_by(F.struct(*group_keys, "posting_date", "revenue"), "loaded_at").alias("_last"),
+        # More than one distinct revenue (NULL counts as a value): min and max
+        # differ, or NULL and non-NULL versions are mixed.
+        ((F.min("revenue") != F.max("revenue"))
+         | ((F.count("revenue") > 0) & (F.count("revenue") < F.count(F.lit(1))))).alias("_corrected"))
+    flat = per_posting.select(*[F.col(f"_last.{k}").alias(k) for k in group_keys],
+                              month_start(F.col("_last.posting_date")).alias("month"),
+                              V.zero_if_missing("_first").alias("_first"),
+                              V.zero_if_missing("_last.revenue").alias("_latest"), "_corrected")
+    out = flat.groupBy(*group_keys, "month").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.sum(F.when(F.col("_corrected"), 1).otherwise(0)).cast("bigint").alias("corrected"),
+        F.sum("_first").alias("first_revenue"), F.sum("_latest").alias("latest_revenue"))
+    return out.withColumn("restated", F.col("latest_revenue") - F.col("first_revenue"))

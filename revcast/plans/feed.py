@@ -120,3 +120,8 @@ def postings_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     store = feed_stream.stream_store(spark, _feed_stream(spark, root), session.work_dir(spark, "stream_upsert"),
                                      [feed_store.monthly_fact_table(dims)], dims=dims)
     return store.table("monthly_fact")
+
+
+def posting_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Per region, business unit and month: how much corrections restated the revenue."""
+    return postings.corrections(_postings(spark, root))

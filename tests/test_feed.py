@@ -142,3 +142,24 @@ def test_stream_restart_counts_each_posting_once(spark, scratch_dir):
         rev, n = expect.get(key, (0.0, 0))
         expect[key] = (rev + (r[6] or 0.0), n + 1)
     assert got == expect
+
+
+def test_corrections_against_brute_force(spark):
+    out = {(r["region"], r["bu"], r["month"]): r for r in postings.corrections(feed_df(spark)).collect()}
+    first, last = {}, {}
+    for r in FEED:
+        if r[0] not in first or r[7] < first[r[0]][7]:
+            first[r[0]] = r
+        if r[0] not in last or r[7] > last[r[0]][7]:
+            last[r[0]] = r
+    expect = {}
+    for pid, r in last.items():
+        key = (r[2], r[3], r[5].replace(day=1))
+        revs = {x[6] for x in FEED if x[0] == pid}
+        n, c, f, l = expect.get(key, (0, 0, 0.0, 0.0))
+        expect[key] = (n + 1, c + (len(revs) > 1), f + (first[pid][6] or 0.0), l + (r[6] or 0.0))
+    assert out.keys() == expect.keys()
+    for k, (n, c, f, l) in expect.items():
+        got = out[k]
+        assert (got["postings"], got["corrected"], got["first_revenue"], got["latest_revenue"]) == (n, c, f, l)
+        assert got["restated"] == l - f
