@@ -105,7 +105,8 @@ OPTIMISED_FIELDS = [
 ]
 
 
-def optimised_fit(panel: SeriesPanel, period=DEFAULT_PERIOD, horizon=DEFAULT_HORIZON) -> DataFrame:
+def optimised_fit(panel: SeriesPanel, period=DEFAULT_PERIOD, horizon=DEFAULT_HORIZON,
+                  partitions: int | None = None) -> DataFrame:
     """Per series: weights in [0, 1] and a free starting state minimising SSE.
 
     Candidate weights are the search grid plus a finer lattice; for each, the
@@ -113,9 +114,19 @@ def optimised_fit(panel: SeriesPanel, period=DEFAULT_PERIOD, horizon=DEFAULT_HOR
     never above the grid fit's. A pattern search then moves the weights from
     the best candidate while the SSE falls. SSE and forecasts are recomputed
     from the reported weights and start.
+
+    The fit costs about 2 ms of CPU per series, far more than moving the
+    series, so they are spread over ``partitions`` tasks (default four per
+    core) rather than the few large partitions a size-based plan would
+    choose; lost tasks then also redo little work.
     """
-    fn = kernels.optimised_fit_batches(list(panel.keys), kernel_months(len(panel.months)), period, horizon)
-    return run_kernel(panel, fn, OPTIMISED_FIELDS)
+    spark = panel.frame.sparkSession
+    partitions = partitions or 4 * spark.sparkContext.defaultParallelism
+    spread = panel.with_frame(panel.frame.repartition(partitions))
+    candidates = kernels.optimised_candidates(len(panel.months), period, horizon)
+    fn = kernels.optimised_fit_batches(list(panel.keys), kernel_months(len(panel.months)), period, horizon,
+                                       candidates)
+    return run_kernel(spread, fn, OPTIMISED_FIELDS)
 
 
 def fixed_forecast_wide(panel: SeriesPanel, weights=FIXED_WEIGHTS, period=DEFAULT_PERIOD,

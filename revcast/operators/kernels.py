@@ -451,14 +451,18 @@ def grid_fit_batches(key_cols, month_cols, m, grid, horizon):
     return run
 
 
-def optimised_fit_batches(key_cols, month_cols, m, horizon):
-    """mapInPandas function for the free-start Holt-Winters fit."""
+def optimised_fit_batches(key_cols, month_cols, m, horizon, candidates=None):
+    """mapInPandas function for the free-start Holt-Winters fit.
+
+    ``candidates`` (from ``optimised_candidates``) are best built once where
+    the plan is made and shipped with the function; otherwise each task
+    builds them."""
     def run(batches):
-        candidates = None
+        cands = candidates
         for pdf in batches:
-            if candidates is None:
-                candidates = optimised_candidates(len(month_cols), m, horizon)
-            res = optimised_fit(_matrix(pdf, month_cols), m, horizon, candidates)
+            if cands is None:
+                cands = optimised_candidates(len(month_cols), m, horizon)
+            res = optimised_fit(_matrix(pdf, month_cols), m, horizon, cands)
             out = pdf[list(key_cols)].reset_index(drop=True)
             valid = np.isfinite(res["sse"])
             for name in ("alpha", "beta", "gamma", "level0", "trend0", "sse"):
