@@ -73,7 +73,8 @@ def adf_lag0(panel: SeriesPanel) -> DataFrame:
     """Dickey-Fuller tau without lagged differences: d[t] on 1 and y[t-1], t = 2..n.
 
     tau = slope / se with residual variance SSR / (nobs - 2); NULL for a
-    constant series, a singular fit or SSR = 0, and for invalid series.
+    constant series, a singular fit or SSR = 0. A series with a NULL or NaN
+    month gets NULL for both tau and nobs.
     """
     cols = panel.month_cols
     n = len(cols)
@@ -92,7 +93,7 @@ def adf_lag0(panel: SeriesPanel) -> DataFrame:
     s4 = s3.selectExpr("*", f"{ssr} AS _ssr")
     tau = (f"CASE WHEN _valid AND _sxx != 0.0D AND _ssr != 0.0D "
            f"THEN _slope / sqrt(_ssr / {float(nobs - 2)!r}D / _sxx) END AS tau")
-    return s4.selectExpr(*[_q(k) for k in panel.keys], tau, f"CAST({nobs} AS INT) AS nobs")
+    return s4.selectExpr(*[_q(k) for k in panel.keys], tau, f"CASE WHEN _valid THEN CAST({nobs} AS INT) END AS nobs")
 
 
 ADF_FIELDS = [

@@ -19,7 +19,7 @@ ssr AS (
 )
 SELECT s.region, s.bu, s.master_account_id, s.product,
        CASE WHEN s.valid AND f.sxx <> 0 AND r.ssr > 1e-18 * f.sxx THEN f.slope / sqrt(r.ssr / (f.n - 2) / f.sxx) END AS tau,
-       CAST(23 AS INTEGER) AS nobs
+       CASE WHEN s.valid THEN CAST(23 AS INTEGER) END AS nobs
 FROM series s
 JOIN fit f ON f.region IS NOT DISTINCT FROM s.region AND f.bu IS NOT DISTINCT FROM s.bu
  AND f.master_account_id IS NOT DISTINCT FROM s.master_account_id AND f.product IS NOT DISTINCT FROM s.product

@@ -138,8 +138,9 @@ def test_adf_lag0_matches_ols(spark):
     out = rows_by_key(diagnostics.adf_lag0(panel_of(spark, rows)).collect(), ["master_account_id"])
     for _, _, acct, _, vals in rows:
         r = out[(acct,)]
-        assert r["nobs"] == 23
-        if len(set(vals)) == 1 or any(v is None or (isinstance(v, float) and math.isnan(v)) for v in vals):
+        invalid = any(v is None or (isinstance(v, float) and math.isnan(v)) for v in vals)
+        assert r["nobs"] == (None if invalid else 23)
+        if len(set(vals)) == 1 or invalid:
             assert r["tau"] is None
             continue
         y = np.array(vals)
