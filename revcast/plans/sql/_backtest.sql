@@ -105,4 +105,16 @@ rmse_long AS (
   FROM series z CROSS JOIN (VALUES ('Holt-Linear'), ('Holt-Winters')) m(method)
   LEFT JOIN rmse r ON r.region IS NOT DISTINCT FROM z.region AND r.master_account_id IS NOT DISTINCT FROM z.master_account_id
    AND r.product IS NOT DISTINCT FROM z.product
+),
+preds AS (
+  SELECT z.region, z.master_account_id, z.product, z.valid, c.t,
+         CASE WHEN z.valid THEN ho.level + (c.t - 21) * ho.trend END AS holt,
+         CASE WHEN z.valid THEN hb.w.l + (c.t - 21) * hb.w.b + hb.w.s[((c.t - 22) % 7) + 1] END AS hw
+  FROM series z
+  JOIN cells c ON c.region IS NOT DISTINCT FROM z.region AND c.master_account_id IS NOT DISTINCT FROM z.master_account_id
+   AND c.product IS NOT DISTINCT FROM z.product AND c.t > 21
+  LEFT JOIN holt ho ON ho.region IS NOT DISTINCT FROM z.region AND ho.master_account_id IS NOT DISTINCT FROM z.master_account_id
+   AND ho.product IS NOT DISTINCT FROM z.product
+  LEFT JOIN hw_best hb ON hb.region IS NOT DISTINCT FROM z.region AND hb.master_account_id IS NOT DISTINCT FROM z.master_account_id
+   AND hb.product IS NOT DISTINCT FROM z.product
 )
