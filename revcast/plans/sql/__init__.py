@@ -2,6 +2,9 @@
 the tables. Each file is named for the query whose result it computes; the
 tests compare the Spark query with it.
 
+A file may instead say ``-- same as: <name>``: the query returns what that
+one returns (a stream kept current equals the batch result).
+
 A file may start with ``-- uses: <fragment> ...``: the named ``_*.sql``
 fragments hold shared common table expressions and are placed, in order, in
 one ``WITH RECURSIVE`` clause in front of the file's own text (which may
@@ -19,6 +22,8 @@ def _text(name: str) -> str:
 
 def _assemble(body: str) -> str:
     first, _, rest = body.partition("\n")
+    if first.startswith("-- same as:"):
+        return _assemble(_text(first[len("-- same as:"):].strip() + ".sql"))
     if not first.startswith("-- uses:"):
         return body
     fragments = [_text(f"{n}.sql").strip() for n in first[len("-- uses:"):].split()]
