@@ -24,11 +24,13 @@ HOLT_WINTERS = "Holt-Winters"
 
 @dataclass(frozen=True)
 class Backtest:
-    """Per series: keys, months, ``_valid`` and both methods' predictions ``hl_h``, ``hw_h``."""
+    """Per series: keys, ``extra`` columns, months, ``_valid`` and both methods'
+    predictions ``hl_h``, ``hw_h``."""
 
     frame: DataFrame
     panel: SeriesPanel
     test_months: int
+    extra: tuple = ()
 
     @property
     def train_months(self):
@@ -44,15 +46,19 @@ class Backtest:
 
 
 def run_backtest(panel: SeriesPanel, test_months: int = 3, period: int = 7,
-                 alpha: float = holt.DEFAULT_ALPHA, beta: float = holt.DEFAULT_BETA) -> Backtest:
+                 alpha: float = holt.DEFAULT_ALPHA, beta: float = holt.DEFAULT_BETA,
+                 extra: tuple = ()) -> Backtest:
+    """Score both methods on every series; ``extra`` names per-series columns
+    of the panel (besides keys and months) that travel with the result."""
+    extra = tuple(extra)
     n = len(panel.months)
     train = panel.slice_months(0, n - test_months)
     states = holt.with_holt_states(train, alpha, beta, start="estimated")
     valid = panel.valid()
     holt_pred = [F.when(valid, c).alias(f"hl_{h}")
                  for h, c in enumerate(holt.forecast_columns(F.col("level"), F.col("trend"), test_months), 1)]
-    base = states.select(*panel.keys, *panel.month_cols, valid.alias("_valid"), *holt_pred)
-    carry = [*panel.keys, *panel.month_cols, "_valid", *[f"hl_{h}" for h in range(1, test_months + 1)]]
+    base = states.select(*panel.keys, *extra, *panel.month_cols, valid.alias("_valid"), *holt_pred)
+    carry = [*panel.keys, *extra, *panel.month_cols, "_valid", *[f"hl_{h}" for h in range(1, test_months + 1)]]
     fit_panel = SeriesPanel(base, panel.keys, train.months)
     fn = kernels.grid_fit_batches(carry, holt_winters.kernel_months(len(train.months)), period,
                                   kernels.smoothing_grid(), test_months)
@@ -60,7 +66,7 @@ def run_backtest(panel: SeriesPanel, test_months: int = 3, period: int = 7,
     hw = [F.when(F.col("_valid"), F.col("forecast")[h - 1]).alias(f"hw_{h}")
           for h in range(1, test_months + 1)]
     frame = fitted.select(*carry, *hw)
-    return Backtest(frame, panel, test_months)
+    return Backtest(frame, panel, test_months, extra)
 
 
 def _q(name: str) -> str:
@@ -73,14 +79,15 @@ def _predictions(bt: Backtest, method: str) -> list[str]:
 
 
 def series_rmse(bt: Backtest) -> DataFrame:
-    """Keys, method and holdout RMSE per series and method."""
+    """Keys, extra columns, method and holdout RMSE per series and method."""
     actual = [_q(m.name) for m in bt.holdout_months]
     structs = []
     for method in (HOLT, HOLT_WINTERS):
         sq = " + ".join(f"({a} - {p}) * ({a} - {p})" for a, p in zip(actual, _predictions(bt, method)))
         structs.append(f"named_struct('method', '{method}', 'rmse', "
                        f"CASE WHEN _valid THEN sqrt(({sq}) / {float(len(actual))!r}D) END)")
-    return bt.frame.selectExpr(*[_q(k) for k in bt.panel.keys], f"inline(array({', '.join(structs)}))")
+    return bt.frame.selectExpr(*[_q(k) for k in (*bt.panel.keys, *bt.extra)],
+                               f"inline(array({', '.join(structs)}))")
 
 
 def total_error(rmse: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from revcast.plans import inputs
 
 TEST_MONTHS = 3
 BACKTEST_PERIOD = 7
+# Size given to series whose account has no size in the history.
+UNKNOWN_SIZE = "Unknown"
 
 
 def _backtest(spark: SparkSession, root: str) -> backtest.Backtest:
@@ -70,6 +72,31 @@ def adf_test(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.adf_test(inputs.history_series(spark, root))
 
 
+_METHODS = (("hl", backtest.HOLT), ("hw", backtest.HOLT_WINTERS))
+
+
+def _method_sums(rmse: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: count and sum of each method's RMSE, side by side."""
+    aggs = []
+    for tag, method in _METHODS:
+        value = F.when(F.col("method") == method, F.col("rmse"))
+        aggs += [F.count(value).alias(f"{tag}_n"), F.sum(value).alias(f"{tag}_total")]
+    return rmse.groupBy(key).agg(*aggs)
+
+
+def _method_rows(per_group: DataFrame, key: str) -> DataFrame:
+    """One row per group and method: series, total and mean error, and whether
+    the method has the group's lowest total (ties go to Holt-Linear)."""
+    hw_best = F.coalesce(F.col("hw_total") < F.col("hl_total"), F.col("hl_total").isNull() & F.col("hw_total").isNotNull())
+    rows = []
+    for tag, method in _METHODS:
+        n, total = F.col(f"{tag}_n"), F.col(f"{tag}_total")
+        rows.append(F.struct(F.lit(method).alias("method"), n.alias("series"), total.alias("total_error"),
+                             F.when(n > 0, total / n).alias("mean_error"),
+                             (hw_best if tag == "hw" else ~hw_best).alias("best")))
+    return per_group.select(key, F.inline(F.array(*rows)))
+
+
 def backtest_region_error(spark: SparkSession, root: str) -> DataFrame:
     """Per region and method: scored series, total and mean holdout RMSE, and
     whether the method has the region's lowest total (ties go to Holt-Linear).
@@ -78,14 +105,21 @@ def backtest_region_error(spark: SparkSession, root: str) -> DataFrame:
     method is known without joining the totals back.
     """
     rmse = backtest.series_rmse(_backtest(spark, root))
-    aggs = []
-    for tag, method in (("hl", backtest.HOLT), ("hw", backtest.HOLT_WINTERS)):
-        value = F.when(F.col("method") == method, F.col("rmse"))
-        aggs += [F.count(value).alias(f"{tag}_n"), F.sum(value).alias(f"{tag}_total"), F.avg(value).alias(f"{tag}_mean")]
-    per_region = rmse.groupBy("region").agg(*aggs)
-    hw_best = F.coalesce(F.col("hw_total") < F.col("hl_total"), F.col("hl_total").isNull() & F.col("hw_total").isNotNull())
-    rows = [F.struct(F.lit(method).alias("method"), F.col(f"{tag}_n").alias("series"),
-                     F.col(f"{tag}_total").alias("total_error"), F.col(f"{tag}_mean").alias("mean_error"),
-                     (hw_best if tag == "hw" else ~hw_best).alias("best"))
-            for tag, method in (("hl", backtest.HOLT), ("hw", backtest.HOLT_WINTERS))]
-    return per_region.select("region", F.inline(F.array(*rows)))
+    return _method_rows(_method_sums(rmse, "region"), "region")
+
+
+def backtest_size_error(spark: SparkSession, root: str) -> DataFrame:
+    """Per account size and method: scored series, total and mean holdout RMSE,
+    and whether the method has the lowest total for that size (ties go to
+    Holt-Linear).
+
+    A series takes the size most of its history rows carry (the alphabetically
+    first on a tie; rows without a size do not vote), or 'Unknown'. The vote is
+    one more aggregate of the merge that builds the series, so the size costs
+    no join and no second scan of the history.
+    """
+    hist, months = inputs.history_rows(spark, root, keys=(*BACKTEST_KEYS, "account_size"))
+    size = F.coalesce(F.mode("account_size", deterministic=True), F.lit(UNKNOWN_SIZE)).alias("account_size")
+    panel = S.merge_series(hist, BACKTEST_KEYS, months, extra_aggs=[size])
+    rmse = backtest.series_rmse(backtest.run_backtest(panel, TEST_MONTHS, BACKTEST_PERIOD, extra=("account_size",)))
+    return _method_rows(_method_sums(rmse, "account_size"), "account_size")
