@@ -123,3 +123,18 @@ def backtest_size_error(spark: SparkSession, root: str) -> DataFrame:
     panel = S.merge_series(hist, BACKTEST_KEYS, months, extra_aggs=[size])
     rmse = backtest.series_rmse(backtest.run_backtest(panel, TEST_MONTHS, BACKTEST_PERIOD, extra=("account_size",)))
     return _method_rows(_method_sums(rmse, "account_size"), "account_size")
+
+
+def backtest_horizon_error(spark: SparkSession, root: str) -> DataFrame:
+    """Per method and holdout month: months ahead, scored series, RMSE, mean
+    absolute error and mean bias (predicted minus actual) across every scored
+    series, to show how quickly each method's accuracy falls off with the
+    horizon. Unscored series (a NULL or NaN month) drop out of the aggregates.
+    """
+    bt = _backtest(spark, root)
+    err = F.col("predicted") - F.col("actual")
+    ahead = F.months_between("month", F.lit(bt.holdout_months[0].month)).cast("int") + 1
+    per_month = backtest.align_actuals(bt).groupBy("method", "month").agg(
+        F.count(err).alias("series"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias"))
+    return per_month.select("method", "month", ahead.alias("months_ahead"), "series", "rmse", "mae", "bias")

@@ -103,3 +103,17 @@ def test_region_error_adds_series_errors_and_picks_one_method(spark, odd):
     for r in region:
         best.setdefault(r["region"], []).append(r["best"])
     assert all(sorted(v) == [False, True] for v in best.values())
+
+
+def test_horizon_errors_add_up_to_series_errors(spark, odd):
+    months = evaluation.backtest_horizon_error(spark, odd).collect()
+    assert sorted({r["months_ahead"] for r in months}) == [1, 2, 3]
+    per_method = {}
+    for r in months:
+        if r["series"]:
+            per_method[r["method"]] = per_method.get(r["method"], 0.0) + r["series"] * r["rmse"] ** 2
+    rmse = evaluation.backtest_series_rmse(spark, odd)
+    series = {r["method"]: r["s"] for r in rmse.groupBy("method").agg(F.sum(3 * F.col("rmse") ** 2).alias("s")).collect()}
+    assert per_method.keys() == series.keys()
+    for method, total in series.items():
+        assert per_method[method] == pytest.approx(total, rel=1e-9)
