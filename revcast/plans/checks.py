@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revcast import catalog
-from revcast.catalog import SERIES_KEYS
+from revcast.catalog import GOAL_COLUMN, GOAL_KEYS, SERIES_KEYS
+from revcast.functions.values import zero_if_missing
 from revcast.functions.months import find_month_columns
 from revcast.operators import quality
 from revcast.operators.series import long_rows
@@ -59,3 +61,25 @@ def goal_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Groups with series but no goal, and goals with no series."""
     keys = inputs.history_series(spark, root).frame.select(*SERIES_KEYS)
     return quality.goal_coverage(keys, inputs.goals(spark, root))
+
+
+def goal_growth_check(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Per region and business unit: the yearly goal, the history's revenue over
+    its last ``months`` months (NULL and NaN cells count as 0) and the growth the
+    goal implies (goal / run rate - 1, NULL without a positive run rate), to flag
+    goals far from the run rate before they are allocated.
+
+    Groups with history but no goal, or a goal but no history, appear with the
+    missing side NULL; keys match exactly and a NULL key part matches nothing.
+    The history side is one aggregation with map-side combine, so a group with
+    a third of the rows costs one partial row per map task; both join sides hold
+    one row per group.
+    """
+    hist, month_cols = inputs.history_rows(spark, root)
+    recent = [zero_if_missing(m.name) for m in month_cols[-months:]]
+    run_rate = sum(recent[1:], recent[0])
+    per_group = hist.groupBy(*GOAL_KEYS).agg(F.sum(run_rate).alias("last_year_revenue"))
+    goals = inputs.goals(spark, root).select(*GOAL_KEYS, F.col(GOAL_COLUMN).alias("goal"))
+    joined = per_group.join(goals, list(GOAL_KEYS), "full")
+    growth = F.when(F.col("last_year_revenue") > 0, F.col("goal") / F.col("last_year_revenue") - 1)
+    return joined.select(*GOAL_KEYS, "goal", "last_year_revenue", growth.alias("growth"))
