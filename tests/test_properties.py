@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revcast import catalog
-from revcast.plans import evaluation, feed, forecasts, planning
+from revcast.plans import checks, evaluation, feed, forecasts, planning
 
 MONTHS = [f"rev_2018_{m:02d}" for m in range(1, 13)]
 SERIES = ["region", "bu", "master_account_id", "product"]
@@ -117,3 +117,23 @@ def test_horizon_errors_add_up_to_series_errors(spark, odd):
     assert per_method.keys() == series.keys()
     for method, total in series.items():
         assert per_method[method] == pytest.approx(total, rel=1e-9)
+
+
+def test_feed_plan_meets_goals_and_is_floored(spark, odd):
+    adjusted = feed.forecast_from_postings(spark, odd)
+    assert adjusted.count() == feed.history_wide_from_postings(spark, odd).count()
+    assert adjusted.where(" OR ".join(f"{m} < 0 OR {m} IS NULL" for m in MONTHS)).count() == 0
+    totals = adjusted.groupBy("region", "bu").agg(F.sum(sum(F.col(m) for m in MONTHS)).alias("allocated"))
+    goals = catalog.read_table(spark, odd, "revenue_goals").where(F.col("rev_2018_to_be_allocated").isNotNull())
+    rows = [r for r in totals.join(goals, ["region", "bu"]).collect() if r["allocated"] > 0]
+    assert rows
+    for r in rows:
+        assert r["allocated"] == pytest.approx(r["rev_2018_to_be_allocated"], rel=1e-9)
+
+
+def test_preview_returns_ten_stored_rows(spark, odd):
+    preview = checks.sql_preview(spark, odd)
+    history = catalog.read_table(spark, odd, "account_history")
+    assert preview.columns == history.columns
+    assert preview.count() == min(10, history.count())
+    assert preview.exceptAll(history).count() == 0
