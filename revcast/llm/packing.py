@@ -43,7 +43,7 @@ class WordTokenizer:
             raise ValueError("token ids must fit 16 bits")
         self.model, self.end = self.tokenizer.model, end_id.to_bytes(2, "little")
         self.known: dict[str, bytes] = {}
-        self.marks = {m: self.model.tokenize(m)[0].id for m in ",.;:!?"}
+        self.marks = {m: [token.id for token in self.model.tokenize(m)] for m in ("", *",.;:!?")}
         # Byte-level vocabularies write unprintable bytes as the characters from 256 on.
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self.shown = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in shown)}
@@ -54,7 +54,7 @@ class WordTokenizer:
         if stem.isalpha() and (stem.isascii() or max(stem) <= "\xff"):
             low = stem.lower()
             tokens = self.model.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(self.shown))
-            ids = [token.id for token in tokens] + [self.marks[mark]] * bool(mark)
+            ids = [token.id for token in tokens] + self.marks[mark]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}H", *ids)
