@@ -193,7 +193,7 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFr
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found, scores = predict(parser.value, [None if t is None else str(t) for t in batch])
-            yield pd.DataFrame({"lang_pred": found, "score": scores})
+            yield pd.DataFrame({"lang_pred": pd.Series(found, dtype=object), "score": scores})
 
     found = docs.select(as_row(docs)).withColumn("found", languages(F.col(f"doc.`{text}`")))
     return found.select("doc", "found.lang_pred", "found.score")
