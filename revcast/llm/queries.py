@@ -13,11 +13,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.llm import language, packing, privacy, quality, simhash
+from revcast.llm import (extraction, language, licenses, packing, privacy, quality, segmentation, simhash, url_filter,
+                         vector_search)
 from revcast.llm.storage import read_table
 
 #: End token of packed documents.
 END_ID = 2
+#: Site rules of the URL filter: host and path, with the verdict for what lies below.
+SITE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
@@ -36,6 +45,23 @@ def labelled_documents(docs: DataFrame) -> DataFrame:
     return docs.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) != 2)
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector by inner product of components in 64ths, rounded down."""
+    vectors = read_table(spark, root, "embeddings").where(
+        "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("values"))
+    best = vector_search.top_k(vectors, vectors.where("id % 20 = 0"), k=20)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Two different sampled segmentations of every document, checked by decoding them."""
+    found = segmentation.sampled_segmentations(read_table(spark, root, "documents").select("doc_id", "text"),
+                                               read_tokenizer("piece_bpe_32k.model"), k=2)
+    return found.select("doc.doc_id", "sample", "n_pieces", F.crc32("ids").alias("ids_crc32"), "log_prob", "perturbed",
+                        "log_inclusion", "decoded")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, with held-out documents marked."""
     docs = read_table(spark, root, "documents")
@@ -68,3 +94,21 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     definition = read_tokenizer("word_bpe_49k.json").decode()
     return packing.pack(read_table(spark, root, "documents"), definition, END_ID).drop("ids")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL by the site rules, or else by its looks."""
+    judged = url_filter.judge(read_table(spark, root, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page.page_id", "host", "path", "rule", "verdict", "blocked_score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    found = extraction.main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.scan(read_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
