@@ -78,7 +78,7 @@ def _letters(text: str, classes: np.ndarray) -> np.ndarray:
     return found[letter | np.concatenate(([False], letter[:-1]))]
 
 
-def train(samples: list[tuple[str, str]], max_letters: int = 120, letters: int = 60_000) -> Parser:
+def train(samples: list[tuple[str, str]], max_letters: int = 120, letters: int = 30_000) -> Parser:
     """Build the parser from (language, text) samples.
 
     At most ``letters`` letters are used per language. The ``max_letters``
