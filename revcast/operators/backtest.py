@@ -1,9 +1,8 @@
 """Holdout backtest of Holt linear and Holt-Winters on every series.
 
-The last ``test_months`` of each series are held out. Holt (fitted start)
-predicts them as JVM arithmetic; Holt-Winters is grid-fitted on the training
-months in one ``mapInPandas`` pass, which also carries the months and the
-Holt predictions through, so no join is needed afterwards. No zero skip and
+The last ``test_months`` of each series are held out. Holt (fitted start) and
+Holt-Winters (grid-fitted) predict them in one ``mapInPandas`` pass, which also
+carries the months through, so no join is needed afterwards. No zero skip and
 no clamp apply here. A series with a NULL or NaN month scores NULL.
 """
 
@@ -13,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revcast.functions import values as V
 from revcast.operators import holt, holt_winters, kernels
@@ -52,20 +52,12 @@ def run_backtest(panel: SeriesPanel, test_months: int = 3, period: int = 7,
     of the panel (besides keys and months) that travel with the result."""
     extra = tuple(extra)
     n = len(panel.months)
-    train = panel.slice_months(0, n - test_months)
-    states = holt.with_holt_states(train, alpha, beta, start="estimated")
-    valid = panel.valid()
-    holt_pred = [F.when(valid, c).alias(f"hl_{h}")
-                 for h, c in enumerate(holt.forecast_columns(F.col("level"), F.col("trend"), test_months), 1)]
-    base = states.select(*panel.keys, *extra, *panel.month_cols, valid.alias("_valid"), *holt_pred)
-    carry = [*panel.keys, *extra, *panel.month_cols, "_valid", *[f"hl_{h}" for h in range(1, test_months + 1)]]
-    fit_panel = SeriesPanel(base, panel.keys, train.months)
-    fn = kernels.grid_fit_batches(carry, holt_winters.kernel_months(len(train.months)), period,
-                                  kernels.smoothing_grid(), test_months)
-    fitted = holt_winters.run_kernel(fit_panel, fn, holt_winters.GRID_FIELDS, carry=carry)
-    hw = [F.when(F.col("_valid"), F.col("forecast")[h - 1]).alias(f"hw_{h}")
-          for h in range(1, test_months + 1)]
-    frame = fitted.select(*carry, *hw)
+    carry = [*panel.keys, *extra, *panel.month_cols]
+    fn = kernels.backtest_batches(carry, holt_winters.kernel_months(n), test_months, period, kernels.smoothing_grid(),
+                                  kernels.holt_linear_map(n - test_months, alpha, beta, start="estimated"))
+    fields = [T.StructField("valid", T.BooleanType()), *[T.StructField(f"{m}_{h}", T.DoubleType())
+                                                         for m in ("hl", "hw") for h in range(1, test_months + 1)]]
+    frame = holt_winters.run_kernel(panel, fn, fields, carry=carry).withColumnRenamed("valid", "_valid")
     return Backtest(frame, panel, test_months, extra)
 
 

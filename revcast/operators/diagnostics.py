@@ -76,24 +76,8 @@ def adf_lag0(panel: SeriesPanel) -> DataFrame:
     constant series, a singular fit or SSR = 0. A series with a NULL or NaN
     month gets NULL for both tau and nobs.
     """
-    cols = panel.month_cols
-    n = len(cols)
-    x = [_q(cols[t - 1]) for t in range(1, n)]
-    d = [f"({_q(cols[t])} - {_q(cols[t - 1])})" for t in range(1, n)]
-    nobs = n - 1
-    valid = " AND ".join(f"({_q(c)} IS NOT NULL AND NOT isnan({_q(c)}))" for c in cols)
-    s1 = panel.frame.selectExpr(*[_q(k) for k in panel.keys], *[_q(c) for c in cols], f"{valid} AS _valid",
-                                f"{_sum_sql(x)} / {float(nobs)!r}D AS _xm", f"{_sum_sql(d)} / {float(nobs)!r}D AS _dm")
-    xc = [f"({xi} - _xm)" for xi in x]
-    dc = [f"({di} - _dm)" for di in d]
-    s2 = s1.selectExpr("*", f"{_sum_sql([f'{a} * {a}' for a in xc])} AS _sxx",
-                       f"{_sum_sql([f'{a} * {b}' for a, b in zip(xc, dc)])} AS _sxy")
-    s3 = s2.selectExpr("*", "CASE WHEN _sxx != 0.0D THEN _sxy / _sxx END AS _slope")
-    ssr = _sum_sql([f"({b} - _slope * {a}) * ({b} - _slope * {a})" for a, b in zip(xc, dc)])
-    s4 = s3.selectExpr("*", f"{ssr} AS _ssr")
-    tau = (f"CASE WHEN _valid AND _sxx != 0.0D AND _ssr != 0.0D "
-           f"THEN _slope / sqrt(_ssr / {float(nobs - 2)!r}D / _sxx) END AS tau")
-    return s4.selectExpr(*[_q(k) for k in panel.keys], tau, f"CASE WHEN _valid THEN CAST({nobs} AS INT) END AS nobs")
+    fn = kernels.dickey_fuller_batches(list(panel.keys), holt_winters.kernel_months(len(panel.months)))
+    return holt_winters.run_kernel(panel, fn, [ADF_FIELDS[0], ADF_FIELDS[3]])
 
 
 ADF_FIELDS = [

@@ -24,11 +24,14 @@ def resolve(df: DataFrame, dims: dict[str, DataFrame], product: str = "product",
             region: str = "region") -> DataFrame:
     """Adds ``product_id`` and ``bu_region_id``; unmatched rows drop (inner joins)."""
     products = dims["dim_product"].select(F.col("product_id"), F.col("product_name").alias("_pname"))
-    names = bridge_names(dims).select("bu_region_id", F.col("bu_name").alias("_bname"),
-                                      F.col("region_name").alias("_rname"))
+    # One join per small table, each of known size, so that none of them shuffles ``df``.
+    units = dims["dim_bu"].select(F.col("bu_id").alias("_bu_id"), F.col("bu_name").alias("_bname"))
+    regions = dims["dim_region"].select(F.col("region_id").alias("_region_id"), F.col("region_name").alias("_rname"))
+    bridge = dims["dim_bu_region"].select("bu_region_id", F.col("bu_id").alias("_b"), F.col("region_id").alias("_r"))
     out = df.join(products, df[product] == products["_pname"], "inner")
-    out = out.join(names, (out[bu] == names["_bname"]) & (out[region] == names["_rname"]), "inner")
-    return out.drop("_pname", "_bname", "_rname")
+    out = out.join(units, out[bu] == units["_bname"], "inner").join(regions, out[region] == regions["_rname"], "inner")
+    out = out.join(bridge, (F.col("_bu_id") == F.col("_b")) & (F.col("_region_id") == F.col("_r")), "inner")
+    return out.drop("_pname", "_bname", "_rname", "_bu_id", "_region_id", "_b", "_r")
 
 
 def with_resolution_flags(df: DataFrame, dims: dict[str, DataFrame], product: str = "product",

@@ -210,7 +210,9 @@ def grid_fit(values, m, grid, horizon, digits=10):
     level, trend, season, sse = holt_winters_pass(
         cols, level * ones, trend * ones, [s * ones for s in season], a, b, g, keep_errors=False)
     sse = np.broadcast_to(sse, (count, len(grid)))
-    best = np.argmin(round_significant(sse, digits), axis=1)
+    # What rounding leaves of an exact fit counts as 0, whatever the series' scale.
+    exact = sse <= 1e-20 * np.einsum("ij,ij->i", y, y)[:, None]
+    best = np.argmin(np.where(exact, 0.0, round_significant(sse, digits)), axis=1)
     rows = np.arange(count)
     fc = np.stack(holt_winters_forecast(level[rows, best], trend[rows, best],
                                         [s[rows, best] for s in season], horizon), axis=1)
@@ -398,6 +400,7 @@ def adf_test(values, max_lag=None):
             x, z = _adf_design(y, p, first)
             _, ssr, _ = _ols(x, z)
             nobs = z.shape[1]
+            ssr = np.where(ssr <= 1e-20 * np.einsum("ij,ij->i", y, y), 0.0, ssr)  # an exact fit, but for rounding
             aics.append(nobs * np.log(ssr / nobs) + 2 * (p + 2))
         aic = np.stack(aics, axis=1)
         aic = np.where(np.isnan(aic), np.inf, aic)
@@ -409,8 +412,7 @@ def adf_test(values, max_lag=None):
             x, z = _adf_design(y[rows], int(p), int(p) + 2)
             coef, ssr, pinv = _ols(x, z)
             nobs, k = z.shape[1], x.shape[2]
-            scale = np.max(np.abs(z), axis=1)
-            exact = ssr <= (1e-10 * scale) ** 2 * nobs
+            exact = ssr <= 1e-20 * np.einsum("ij,ij->i", y[rows], y[rows])
             ok = _full_rank(x) & ~exact
             sigma2 = ssr / (nobs - k)
             se = np.sqrt(sigma2 * np.einsum("nt,nt->n", pinv[:, 1, :], pinv[:, 1, :]))
@@ -473,6 +475,39 @@ def optimised_fit_batches(key_cols, month_cols, m, horizon, candidates=None):
     return run
 
 
+def dickey_fuller_batches(key_cols, month_cols):
+    """mapInPandas function: keys + months -> keys + tau and nobs of the test without lagged differences."""
+    def run(batches):
+        for pdf in batches:
+            values = _matrix(pdf, month_cols)
+            out = pdf[list(key_cols)].reset_index(drop=True)
+            out["tau"] = _nullable(adf_test(values, max_lag=0)["tau"])
+            out["nobs"] = pd.array(np.full(len(pdf), len(month_cols) - 1), dtype="Int32")
+            out.loc[~np.isfinite(values).all(axis=1), "nobs"] = pd.NA
+            yield out
+    return run
+
+
+def backtest_batches(carry, month_cols, test_months, period, grid, holt_train):
+    """mapInPandas function: carry + months -> carry + valid, hl_1.. and hw_1.., both methods' predictions
+    of the last ``test_months``; NULL for series with a NULL or NaN month."""
+    def run(batches):
+        steps = np.arange(1, test_months + 1)
+        for pdf in batches:
+            y = _matrix(pdf, month_cols)
+            valid = np.isfinite(y).all(axis=1)
+            train = np.where(valid[:, None], y, 0.0)[:, : y.shape[1] - test_months]
+            predicted = {"hl": (train @ holt_train["level"])[:, None] + steps * (train @ holt_train["trend"])[:, None],
+                         "hw": grid_fit(train, period, grid, test_months)["forecast"]}
+            out = pdf[list(carry)].reset_index(drop=True)
+            out["valid"] = valid
+            for name, values in predicted.items():
+                for h in range(test_months):
+                    out[f"{name}_{h + 1}"] = _nullable(np.where(valid, values[:, h], np.nan))
+            yield out
+    return run
+
+
 def adf_batches(key_cols, month_cols, max_lag=None):
     """mapInPandas function: keys + months -> keys + tau, pvalue, lags, nobs."""
     def run(batches):

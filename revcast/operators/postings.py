@@ -10,7 +10,6 @@ shuffle and the result does not depend on the order rows are read in.
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +31,6 @@ def with_month(postings: DataFrame, date_col: str = "posting_date", name: str =
     return postings.withColumn(name, month_start(F.col(date_col)))
 
 
-def monthly_cells(postings: DataFrame, keys=SERIES_KEYS, date_col: str = "posting_date",
-                  value_col: str = "revenue") -> DataFrame:
-    """``(keys, month, revenue)``: monthly sums; NULL revenue counts as nothing (0 if all NULL)."""
-    return (postings.groupBy(*keys, month_start(F.col(date_col)).alias("month"))
-            .agg(F.coalesce(F.sum(value_col), F.lit(0.0)).alias("revenue")))
-
-
 def series_wide(cells: DataFrame, months: list[date], keys=SERIES_KEYS, month_col: str = "month",
                 value_col: str = "revenue") -> DataFrame:
     """One row per series: keys and one ``rev_YYYY_MM`` column per month (0 where empty).
@@ -72,13 +64,6 @@ def late_postings(postings: DataFrame, min_days: int = 30) -> DataFrame:
     return late.dropDuplicates(["posting_id", "loaded_at"])
 
 
-def group_month_revenue(latest: DataFrame, group_keys=("region", "bu")) -> DataFrame:
-    """Per group and month: kept revenue (NULLs skipped, 0 if none) and posting count."""
-    return (latest.groupBy(*group_keys, month_start(F.col("posting_date")).alias("month"))
-            .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
-                 F.count(F.lit(1)).alias("postings")))
-
-
 def monthly_fact(resolved: DataFrame) -> DataFrame:
     """``(master_account_id, product_id, bu_region_id, month, revenue)`` sums (NULL if all NULL)."""
     return (resolved.groupBy("master_account_id", "product_id", "bu_region_id",
@@ -86,29 +71,11 @@ def monthly_fact(resolved: DataFrame) -> DataFrame:
             .agg(F.sum("revenue").alias("revenue")))
 
 
-def approx_distinct_accounts(postings: DataFrame, group_keys=("region", "bu"), rsd: float = 0.01,
-                             exact_up_to: int = 64) -> DataFrame:
-    """Estimated distinct accounts per group and month, exact for small groups.
-
-    One pass builds a HyperLogLog sketch per group (checkpointed: the
-    session's checkpoint folder must be set). A sketch can undercount
-    a handful of accounts by a hash collision, so groups whose estimate is at
-    most ``exact_up_to`` are counted exactly in a second pass restricted to
-    those groups (a semi-join on the small group list).
-    """
-    keyed = postings.select(*group_keys, month_start(F.col("posting_date")).alias("month"),
-                            "master_account_id")
-    keys = [*group_keys, "month"]
-    est = keyed.groupBy(*keys).agg(F.approx_count_distinct("master_account_id", rsd).alias("_est"))
-    # One row per group, read twice below: materialise it once.
-    est = est.checkpoint(eager=True)
-    small = est.where(F.col("_est") <= exact_up_to).select(*keys)
-    cond = [keyed[k].eqNullSafe(small[k]) for k in keys]
-    exact = (keyed.join(small, reduce(lambda a, b: a & b, cond), "left_semi")
-             .groupBy(*keys).agg(F.countDistinct("master_account_id").alias("_exact")))
-    joined = est.join(exact, reduce(lambda a, b: a & b, [est[k].eqNullSafe(exact[k]) for k in keys]), "left")
-    return joined.select(*[est[k] for k in keys],
-                         F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("accounts"))
+def approx_distinct_accounts(postings: DataFrame, group_keys=("region", "bu"), log_size: int = 14) -> DataFrame:
+    """Estimated distinct accounts per group and month, from one sketch of ``2^log_size`` cells per group."""
+    return (postings.groupBy(*group_keys, month_start(F.col("posting_date")).alias("month"))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("master_account_id", log_size)), F.lit(0))
+                 .cast("bigint").alias("accounts")))
 
 
 def posting_quantiles(latest: DataFrame, by: str = "bu", quantiles=(0.5, 0.9), accuracy: int = 10000) -> DataFrame:

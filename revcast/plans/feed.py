@@ -12,7 +12,7 @@ from revcast.functions.months import MonthColumn, month_label
 from revcast.operators import dimensions, postings
 from revcast.operators.series import SeriesPanel
 from revcast.plans import feed_store, inputs, planning
-from revcast.sources.feed import read_postings, stream_postings
+from revcast.sources.feed import read_postings, stream_table
 from revcast.streaming import feed_stream
 
 
@@ -46,13 +46,13 @@ def late_postings(spark: SparkSession, root: str, min_days: int = 30) -> DataFra
 
 def approx_distinct_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct paying accounts per region, business unit and month."""
-    session.checkpoint_root(spark)
     return postings.approx_distinct_accounts(_postings(spark, root))
 
 
 def approx_posting_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile posting amount per business unit."""
-    return postings.posting_quantiles(postings_latest(spark, root))
+    return postings.posting_quantiles(
+        postings.latest_versions(_postings(spark, root).select("posting_id", "loaded_at", "bu", "revenue")))
 
 
 def resolve_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +90,7 @@ def forecast_from_postings(spark: SparkSession, root: str) -> DataFrame:
 # -- streams -------------------------------------------------------------------
 
 def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_postings(spark, root.rstrip("/"), "revenue_postings.parquet")
+    return stream_table(spark, catalog.table_path(root, "revenue_postings"))
 
 
 def stream_dedupe_postings(spark: SparkSession, root: str) -> DataFrame:

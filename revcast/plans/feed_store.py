@@ -7,21 +7,16 @@ Layout under the store folder:
   month and a hash bucket of ``posting_id``;
 * one folder per derived table (monthly fact, group-month totals, series
   cells), partitioned by month and a hash bucket of the table's key;
-* ``_log/batch=<id>``: the keys a batch touches, written before any table
-  changes, so a replayed batch (after a crash or a stream restart) finds
-  the same work;
-* ``_staging/<run>``: this run's intermediate output, removed at the end.
+* ``_merges/<run>``: what a merge will write, complete before any table
+  changes, so that a merge that was stopped midway is finished by the next one.
 
 A merge keeps, per ``posting_id``, the version with the greatest
 ``loaded_at`` among the stored and the incoming rows. Derived rows are
 recomputed exactly for the keys the batch touches (its own rows and the
 versions it replaces), and only the partitions holding those keys are
-rewritten. Merging is idempotent and order-free: the same feed, merged again
-or in batches in any order, leaves the same tables.
-
-Known limit: a partition whose every row moves away (a correction that
-changes a posting's month or names) keeps its old rows, since partition
-overwrite only replaces partitions that receive rows.
+rewritten; one whose rows have all moved away is emptied. Merging is
+idempotent and order-free: the same feed, merged again or in batches in any
+order, leaves the same tables. One merge runs at a time.
 """
 
 from __future__ import annotations
@@ -185,96 +180,94 @@ class PostingStore:
         """Merge a batch of feed rows (any order, repeats allowed) into the store."""
         spark = self.spark
         run = uuid.uuid4().hex[:12]
-        staging = self._path(f"_staging/{run}")
-        batch_key = str(batch_id) if batch_id is not None else f"run-{run}"
+        self._finish_stopped_merges()
         incoming = postings.latest_versions(batch.select(*POSTINGS_SCHEMA.names))
         incoming = incoming.withColumn("month", F.trunc("posting_date", "MM")) \
             .withColumn("bucket", _bucket(["posting_id"], self.buckets))
-        state = self._read("postings", STATE_SCHEMA)
         if self.dims is not None:
-            self.quarantine(batch, batch_key)
-        try:
-            if state is None:
-                # First load: nothing to replace, no partition to merge with.
-                spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write \
-                    .mode("overwrite").json(self._path("_settings"))
-                self._write(_with_schema_types(incoming, STATE_SCHEMA), "postings", dynamic=False)
-                for d in self.derived.values():
-                    self._rebuild(d)
-                return
-            incoming.write.parquet(f"{staging}/incoming")
-            incoming = spark.read.schema(STATE_SCHEMA).parquet(f"{staging}/incoming")
-            log_path = self._path(f"_log/batch={batch_key}")
-            made_log = False
-            if not files.exists(spark, f"{log_path}/state/_SUCCESS"):
-                self._write_log(incoming, state, log_path)
-                made_log = True
-            self._merge_state(incoming, state, log_path, staging)
+            self.quarantine(batch, str(batch_id) if batch_id is not None else f"run-{run}")
+        state = self._read("postings", STATE_SCHEMA)
+        if state is None:
+            # First load: nothing to replace, no partition to merge with.
+            spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write \
+                .mode("overwrite").json(self._path("_settings"))
+            self._write(_with_schema_types(incoming, STATE_SCHEMA), "postings")
             for d in self.derived.values():
-                if self._read(d.name, self._full_schema(d)) is None:
-                    self._rebuild(d)
-                else:
-                    self._merge_derived(d, log_path, staging)
-            if made_log:
-                files.remove_own(spark, log_path)
+                self._rebuild(d)
+            return
+        plan = self._path(f"_merges/{run}")
+        try:
+            self._stage(files.store_once(_with_schema_types(incoming, STATE_SCHEMA), f"{plan}/incoming"), state, plan)
+            files.create_marker(spark, f"{plan}/_staged")
+            self._apply(plan)
+            files.create_marker(spark, f"{plan}/_applied")
         finally:
-            files.remove_own(spark, staging)
+            # A merge that began to change tables keeps its plan until it is complete.
+            if not files.exists(spark, f"{plan}/_staged") or files.exists(spark, f"{plan}/_applied"):
+                files.remove_own(spark, plan)
+
+    def _finish_stopped_merges(self) -> None:
+        for run in files.folder_names(self.spark, self._path("_merges")):
+            plan = self._path(f"_merges/{run}")
+            if files.exists(self.spark, f"{plan}/_staged") and not files.exists(self.spark, f"{plan}/_applied"):
+                self._apply(plan)
+                files.create_marker(self.spark, f"{plan}/_applied")
 
     @staticmethod
     def _full_schema(d: Derived) -> T.StructType:
         return T.StructType(d.schema.fields + [T.StructField("bucket", T.IntegerType())])
 
-    def _write(self, df: DataFrame, name: str, dynamic: bool = True, path: str | None = None) -> None:
-        """Write partitioned by (month, bucket); one task per partition, so one file each."""
-        writer = df.repartition("month", "bucket").write.mode("overwrite").partitionBy("month", "bucket")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path or self._path(name))
+    def _write(self, df: DataFrame, name: str) -> None:
+        """Write a whole table by (month, bucket); small partitions get one file, large ones several."""
+        df.hint("rebalance", "month", "bucket").write.mode("overwrite").partitionBy("month", "bucket") \
+            .parquet(self._path(name))
 
     def _rebuild(self, d: Derived) -> None:
         """Compute a derived table from all stored postings."""
         state = self._read("postings", STATE_SCHEMA)
         rows = d.aggregate(d.project(state.select(*POSTINGS_SCHEMA.names, "month")))
         rows = rows.withColumn("bucket", _bucket(d.keys, self.buckets))
-        self._write(_with_schema_types(rows, self._full_schema(d)), d.name, dynamic=False)
+        self._write(_with_schema_types(rows, self._full_schema(d)), d.name)
 
-    def _write_log(self, incoming: DataFrame, state: DataFrame, log_path: str) -> None:
-        """Record the touched state partitions and derived keys of this batch."""
+    def _stage(self, incoming: DataFrame, state: DataFrame, plan: str) -> None:
+        """Write the new rows of every partition that the batch touches, and the list of those partitions."""
         replaced = state.join(incoming.select("posting_id"), "posting_id", "left_semi")
-        touched_rows = incoming.unionByName(replaced)
+        touched = files.store_once(incoming.unionByName(replaced), f"{plan}/touched")
+        parts = files.store_once(touched.select("month", "bucket").distinct(), f"{plan}/postings/parts")
+        stored = self._of_months(state, parts)
+        latest = postings.latest_versions(stored.join(parts, ["month", "bucket"], "left_semi").unionByName(incoming))
+        latest = files.store_once(_with_schema_types(latest, STATE_SCHEMA), f"{plan}/postings/rows")
         for d in self.derived.values():
-            keys = d.project(touched_rows.select(*POSTINGS_SCHEMA.names, "month")).select(*d.keys).distinct()
-            keys.write.mode("overwrite").parquet(f"{log_path}/{d.name}")
-        touched_rows.select("month", "bucket").distinct().write.mode("overwrite").parquet(f"{log_path}/state")
-
-    def _overwrite(self, df: DataFrame, name: str, staging: str, schema: T.StructType) -> None:
-        """Stage ``df``, then replace the partitions it covers in table ``name``."""
-        stage = f"{staging}/{name}"
-        df.write.mode("overwrite").parquet(stage)
-        self._write(self.spark.read.schema(schema).parquet(stage), name)
-
-    def _merge_state(self, incoming: DataFrame, state: DataFrame, log_path: str, staging: str) -> None:
-        parts = self.spark.read.parquet(f"{log_path}/state").select("month", "bucket")
-        months = [r["month"] for r in parts.select("month").distinct().collect()]
-        stored = state.where(F.col("month").isin(months)).join(parts, ["month", "bucket"], "left_semi")
-        latest = postings.latest_versions(stored.unionByName(incoming))
-        self._overwrite(_with_schema_types(latest, STATE_SCHEMA), "postings", staging, STATE_SCHEMA)
-
-    def _merge_derived(self, d: Derived, log_path: str, staging: str) -> None:
-        spark = self.spark
-        touched = spark.read.parquet(f"{log_path}/{d.name}")
-        month_list = [r["month"] for r in touched.select("month").distinct().collect()]
-        if not month_list:
-            return
-        state = self._read("postings", STATE_SCHEMA).where(F.col("month").isin(month_list))
-        projected = d.project(state.select(*POSTINGS_SCHEMA.names, "month"))
-        fresh = d.aggregate(projected.join(touched, _null_safe(projected, touched, d.keys), "left_semi"))
-        fresh = fresh.withColumn("bucket", _bucket(d.keys, self.buckets))
-        full_schema = self._full_schema(d)
-        stored = self._read(d.name, full_schema)
-        touched_again = spark.read.parquet(f"{log_path}/{d.name}")
-        parts = touched_again.withColumn("bucket", _bucket(d.keys, self.buckets)).select("month", "bucket").distinct()
-        kept = (stored.where(F.col("month").isin(month_list)).join(parts, ["month", "bucket"], "left_semi"))
-        kept = kept.join(touched_again, _null_safe(kept, touched_again, d.keys), "left_anti")
-        merged = kept.unionByName(fresh.select(*full_schema.names))
-        self._overwrite(_with_schema_types(merged, full_schema), d.name, staging, full_schema)
+            derived = self._read(d.name, self._full_schema(d))
+            if derived is None:
+                continue
+            keys = d.project(touched.select(*POSTINGS_SCHEMA.names, "month")).select(*d.keys).distinct()
+            keys = files.store_once(keys.withColumn("bucket", _bucket(d.keys, self.buckets)), f"{plan}/{d.name}/keys")
+            parts_of = files.store_once(keys.select("month", "bucket").distinct(), f"{plan}/{d.name}/parts")
+            # The postings as they will be: the new rows, and the partitions that stay.
+            current = self._of_months(state, keys).join(parts, ["month", "bucket"], "left_anti").unionByName(latest)
+            projected = d.project(current.select(*POSTINGS_SCHEMA.names, "month"))
+            fresh = d.aggregate(projected.join(keys, _null_safe(projected, keys, d.keys), "left_semi"))
+            fresh = fresh.withColumn("bucket", _bucket(d.keys, self.buckets))
+            kept = self._of_months(derived, keys).join(parts_of, ["month", "bucket"], "left_semi")
+            kept = kept.join(keys, _null_safe(kept, keys, d.keys), "left_anti")
+            names = self._full_schema(d).names
+            _with_schema_types(kept.select(*names).unionByName(fresh.select(*names)), self._full_schema(d)) \
+                .write.parquet(f"{plan}/{d.name}/rows")
+
+    @staticmethod
+    def _of_months(table: DataFrame, touched: DataFrame) -> DataFrame:
+        """Rows of the touched months, so that other months' partitions are never read."""
+        return table.where(F.col("month").isin([r["month"] for r in touched.select("month").distinct().collect()]))
+
+    def _apply(self, plan: str) -> None:
+        """Replace the touched partitions by the staged rows; doing it twice changes nothing."""
+        for name, schema in {"postings": STATE_SCHEMA,
+                             **{d.name: self._full_schema(d) for d in self.derived.values()}}.items():
+            if files.exists(self.spark, f"{plan}/{name}/rows"):
+                parts = self.spark.read.parquet(f"{plan}/{name}/parts").select("month", "bucket").collect()
+                files.replace_partitions(self.spark.read.schema(schema).parquet(f"{plan}/{name}/rows"), self._path(name),
+                                         ("month", "bucket"), [tuple(r) for r in parts])
+        for d in self.derived.values():
+            if self._read(d.name, self._full_schema(d)) is None:
+                self._rebuild(d)

@@ -7,9 +7,9 @@ rather than one per month. The 24 months then become fact rows:
 NULL and NaN revenue kept. The fact table is partitioned by ``date``.
 
 ``mode="replace"`` makes a re-run safe: every month the load covers is
-replaced in one job commit (dynamic partition overwrite), so earlier runs,
-complete or stopped midway, leave no doubled or partial rows in those
-months, and months the load does not cover are untouched.
+replaced (dynamic partition overwrite), and emptied if the load has no rows
+for it, so earlier runs, complete or stopped midway, leave no doubled or
+partial rows in those months. Other months are untouched.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from revcast.catalog import FACT_SCHEMA
 from revcast.functions import values as V
 from revcast.operators import dimensions
 from revcast.operators.series import long_rows
+from revcast.sources import files
 from revcast.sources.history import check_history_schema
 
 
@@ -39,13 +40,12 @@ def ingest_rows(history: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return rows.select(*FACT_SCHEMA.names)
 
 
-def write_fact(rows: DataFrame, fact_path: str, mode: str = "append") -> None:
-    """Append to, or replace the covered months of, the fact table at ``fact_path``."""
-    writer = rows.write.partitionBy("date")
+def write_fact(rows: DataFrame, fact_path: str, mode: str = "append", months=()) -> None:
+    """Append to the fact table at ``fact_path``, or replace the months that ``rows`` or ``months`` name."""
     if mode == "append":
-        writer.mode("append").parquet(fact_path)
+        rows.hint("rebalance", "date").write.partitionBy("date").mode("append").parquet(fact_path)
     elif mode == "replace":
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(fact_path)
+        files.replace_partitions(rows, fact_path, ("date",), [(m,) for m in months])
     else:
         raise ValueError(f"unknown write mode {mode!r}; use 'append' or 'replace'")
 
@@ -57,7 +57,8 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 def ingest_history(spark: SparkSession, history: DataFrame, dims: dict[str, DataFrame], fact_path: str,
                    mode: str = "append") -> None:
     """The ingest job: resolve, unpivot and write the history's fact rows."""
-    write_fact(ingest_rows(history, dims), fact_path, mode)
+    months = [m.month for m in check_history_schema(history)[1]]
+    write_fact(ingest_rows(history, dims), fact_path, mode, months)
 
 
 def monthly_totals_by_name(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,17 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POSTINGS_SCHEMA).parquet(path)
 
 
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Read the feed stored at ``path`` as a stream, be it one Parquet file or a folder of them.
+
+    A micro-batch takes at most ``max_files_per_trigger`` files, so a backlog
+    is worked off in steps.
+    """
+    # A pattern that matches this path only makes the stream accept a single file too.
+    return (spark.readStream.schema(POSTINGS_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def stream_postings(spark: SparkSession, folder: str, file_pattern: str = "*",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet files landing in ``folder`` as a stream.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -21,3 +23,38 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose presence states that a step is complete."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p).close()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, sorted; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def store_once(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` and read it back, so that the planner knows its true size."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, by: tuple[str, ...], covered: Iterable[tuple]) -> None:
+    """Replace partitions of the table at ``path``: those with rows, and all that ``covered`` names.
+
+    Covered partitions that receive no rows are left empty. ``covered`` should
+    be short (months, or months and buckets). Running it again gives the same table.
+    """
+    spark = rows.sparkSession
+    (rows.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by)
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    filled = {tuple(r) for r in rows.select(*by).distinct().collect()}
+    nothing = spark.createDataFrame([], rows.drop(*by).schema)
+    for part in set(covered) - filled:
+        folder = "/".join(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in zip(by, part))
+        if exists(spark, f"{path}/{folder}"):
+            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")

@@ -4,10 +4,10 @@ The stream is read with the feed's declared schema. Each micro-batch is
 merged into a ``PostingStore`` with ``foreachBatch``: the merge keeps the
 latest version per posting, so re-deliveries add nothing, a correction
 replaces the version it supersedes and an older version arriving late
-changes nothing. Because a merge is idempotent and the store logs the work of
-a batch before changing any table, a batch replayed after a stop (Spark
-re-runs the last uncommitted batch from the checkpoint) counts no posting
-twice and loses none. No watermark drops late rows: lateness against the
+changes nothing. Because a merge is idempotent and the store finishes a merge
+that was stopped before it starts another, a batch replayed after a stop
+(Spark re-runs the last uncommitted batch from the checkpoint) counts no
+posting twice and loses none. No watermark drops late rows: lateness against the
 posting date is irrelevant to the merge.
 """
 
