@@ -102,13 +102,14 @@ def train(samples: list[tuple[str, str]], max_letters: int = 120, letters: int =
     tables, starts, weights = [np.zeros(0, np.int32)], [], []
     for text in joined.values():
         parsed = _letters(text, classes)[:letters]
-        table = _automaton(parsed, other + 1)
-        start, base = table[0].copy(), sum(map(len, tables))
-        # A missing transition ends the phrase; the letter then starts the next one at the root.
-        broken = table == 0
+        table = np.vstack((_automaton(parsed, other + 1), np.zeros((1, other + 1), np.int32)))
+        outside, base = len(table) - 1, sum(map(len, tables))
+        # A missing transition ends the phrase, and the letter starts the next one at the root. The last state
+        # has no transitions: every parse begins there, and letters that the sample lacks lead back to it.
+        start, broken = np.where(table[0] == 0, outside, table[0]), table == 0
         table = np.where(broken, start[None, :], table) * (other + 1) + base
         tables.append((table | np.where(broken, BREAK, 0)).astype(np.int32).ravel())
-        starts.append(base)
+        starts.append(outside * (other + 1) + base)
         weights.append(np.log2(max(len(parsed), 2)))
     return Parser(list(joined), classes, np.concatenate(tables), np.array(starts, np.int32), np.array(weights))
 
@@ -128,7 +129,7 @@ def _phrases(parser: Parser, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(-length, kind="stable")
     steps, length, owner = np.ascontiguousarray(grid[order].T), length[order], owner[order]
     state = np.repeat(parser.starts[:, None], len(owner), axis=1)
-    count = np.ones(state.shape, np.int64)
+    count = np.zeros(state.shape, np.int64)
     active = np.searchsorted(-length, -np.arange(BLOCK), side="left")
     for k in range(BLOCK):
         n = active[k]

@@ -74,7 +74,9 @@ def host_verdicts(failures: DataFrame, trusted_below: float = 0.05, rejected_abo
     ``failures`` has a ``host`` and a boolean ``failed`` per document; rows
     without a host take no part. The beta prior has the mean of the hosts'
     rates and, by the method of moments, their spread beyond what sampling
-    alone explains. Verdicts: ``trusted``, ``mixed`` or ``rejected``.
+    alone explains. Verdicts: ``trusted``, ``mixed`` or ``rejected``; a host is
+    rejected only if its rate is above the limit by twice its ``doubt``, the
+    rate's standard deviation.
     """
     hosts = (failures.where("host is not null").groupBy("host")
              .agg(F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")))
@@ -87,9 +89,10 @@ def host_verdicts(failures: DataFrame, trusted_below: float = 0.05, rejected_abo
     prior = spread.select("mean", F.when(noise > 0, F.greatest(noise / left - 1, F.lit(2.0)))
                           .otherwise(2.0).alias("weight"))
     shrunk = (F.col("n_failed") + F.col("mean") * F.col("weight")) / (F.col("n_docs") + F.col("weight"))
+    doubt = F.sqrt(shrunk * (1 - shrunk) / (F.col("n_docs") + F.col("weight") + 1))
     return (hosts.join(F.broadcast(prior))  # the prior is one row
-            .select("host", "n_docs", "n_failed", shrunk.alias("rate"))
-            .withColumn("verdict", F.when(F.col("rate") > rejected_above, "rejected")
+            .select("host", "n_docs", "n_failed", shrunk.alias("rate"), doubt.alias("doubt"))
+            .withColumn("verdict", F.when(F.col("rate") - 2 * F.col("doubt") > rejected_above, "rejected")
                         .when(F.col("rate") < trusted_below, "trusted").otherwise("mixed")))
 
 
