@@ -71,7 +71,10 @@ class Pieces:
         scores = -SMOOTHING * np.log(ranks + 100)
         self.fallback = scores.min() - 2.0
         for size in range(1, max((len(p) for p, _, _ in normal), default=0) + 1):
-            rows = [(p, i, s) for (p, i, _), s in zip(normal, scores) if len(p) == size]
+            # Beginnings of longer pieces are listed too (id -1), so that a search can end where no piece goes on.
+            listed = dict.fromkeys((p[:size] for p, _, _ in normal if len(p) > size), (-1, 0.0))
+            listed.update((p, (i, s)) for (p, i, _), s in zip(normal, scores) if len(p) == size)
+            rows = [(p, i, s) for p, (i, s) in listed.items()]
             keys = np.zeros(len(rows), np.uint64)
             codes = np.array([[ord(c) for c in p] for p, _, _ in rows], np.uint64).reshape(len(rows), size)
             for column in codes.T:
@@ -95,8 +98,9 @@ class Lattice:
         ends = np.cumsum(sizes)
         self.start = ends - sizes
         left = np.repeat(ends, sizes) - np.arange(len(codes))
-        place, keys, found = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
-        single = np.zeros(len(codes), bool)
+        bare = place = np.arange(len(codes))
+        keys, found = np.zeros(len(codes), np.uint64), []
+        count = np.zeros(len(codes), np.int64)  # edges found at each place so far
         for size, (known, ids, scores) in enumerate(pieces.tables, 1):
             fits = left[place] >= size
             place, keys = place[fits], keys[fits]
@@ -104,32 +108,41 @@ class Lattice:
             if not len(known) or not len(place):
                 continue
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            hit = known[at] == keys
-            found.append((place[hit], np.full(hit.sum(), size), ids[at[hit]], scores[at[hit]]))
+            begun = known[at] == keys
+            place, keys, at = place[begun], keys[begun], at[begun]
+            whole = ids[at] >= 0
+            ends_at, at = place[whole], at[whole]
+            found.append((ends_at, np.full(len(at), size), ids[at], scores[at], count[ends_at]))
+            count[ends_at] += 1
             if size == 1:
-                single[place[hit]] = True
-        bare = np.flatnonzero(~single)  # spelled by bytes; the character stands in for them until the end
+                bare = np.flatnonzero(count == 0)
+        # Characters without a piece are spelled by bytes; the character stands in for them until the end.
         found.append((bare, np.ones(len(bare), np.int64), pieces.n + codes[bare].astype(np.int64),
-                      np.full(len(bare), pieces.fallback)))
-        place, size, self.id, score = map(np.concatenate, zip(*found))
-        order = np.lexsort((place, left[place]))
-        place, size, self.id, score = place[order], size[order], self.id[order], score[order]
-        self.next = np.where(size == left[place], -1, place + size)
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        self.first = np.zeros(len(codes), np.int64)
-        self.first[place[first]] = first
+                      np.full(len(bare), pieces.fallback), count[bare]))
+        count[bare] += 1
+        # Places nearest to their word's end come first, with all edges of a place together.
+        places = np.argsort(left.astype(np.uint8), kind="stable")
+        counts = count[places]
+        bounds = np.concatenate(([0], np.cumsum(counts)))
+        first = bounds[:-1]
+        self.first = np.empty(len(codes), np.int64)
+        self.first[places] = first
+        self.next, self.id, score = np.empty(bounds[-1], np.int64), np.empty(bounds[-1], np.int64), np.empty(bounds[-1])
+        for place, size, ids, scores, nth in found:
+            at = self.first[place] + nth
+            self.next[at] = np.where(size == left[place], -1, place + size)
+            self.id[at], score[at] = ids, scores
         total = np.zeros(len(codes) + 1)  # log of the summed weight from a place to its word's end; 0 at the end
-        levels = np.append(np.searchsorted(left[place[first]], np.arange(1, sizes.max(initial=0) + 2)), len(first))
-        bounds = np.append(first, len(place))
+        levels = np.searchsorted(left[places], np.arange(1, sizes.max(initial=0) + 2))
         for a, b in zip(levels[:-1], levels[1:]):
             if a < b:
                 span = slice(bounds[a], bounds[b])
                 score[span] += total[self.next[span]]
-                total[place[first[a:b]]] = np.logaddexp.reduceat(score[span], first[a:b] - bounds[a])
-        self.log_p = np.minimum(score - total[place], 0.0)
-        share = np.cumsum(np.exp(self.log_p))
-        counts = np.diff(bounds)
-        self.upto = share - np.repeat(share[first] - np.exp(self.log_p[first]), counts)
+                total[places[a:b]] = np.logaddexp.reduceat(score[span], first[a:b] - bounds[a])
+        self.log_p = np.minimum(score - np.repeat(total[places], counts), 0.0)
+        chance = np.exp(self.log_p)
+        share = np.cumsum(chance)
+        self.upto = share - np.repeat(share[first] - chance[first], counts)
         self.last = bounds[1:] - 1
         self.upto[self.last] = 2.0
         # Of each edge, the first and last edge at its place.
