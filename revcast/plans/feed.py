@@ -4,7 +4,6 @@ the upsert into the monthly fact table, and planning from the feed."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revcast import catalog, session
 from revcast.catalog import HISTORY_MONTHS, SERIES_KEYS
