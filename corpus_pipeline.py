@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group."""
+    """The document with the smallest doc_id of each near-duplicate group (rows that share that doc_id all stay)."""
     groups = simhash.near_duplicates(docs)
     first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
     return docs.join(first, "doc_id", "left_semi")
