@@ -31,7 +31,7 @@ SPACE = "▁"
 #: Words and line breaks; longer runs are cut, and no piece spans a cut.
 _UNITS = re.compile(f"\n|{SPACE}?[^{SPACE}\n]{{1,40}}|{SPACE}")
 #: Characters handled at once, which bounds a task's memory.
-CHUNK = 6_000_000
+CHUNK = 4_000_000
 #: Power to which piece probabilities are raised; smaller values sample more unusual segmentations.
 SMOOTHING = 0.3
 _BASE = np.uint64(0x100000001B3)
@@ -80,7 +80,7 @@ class Pieces:
             for column in codes.T:
                 keys = keys * _BASE + column + np.uint64(1)
             order = np.argsort(keys)
-            self.tables.append((keys[order], np.array([r[1] for r in rows], np.int64)[order],
+            self.tables.append((keys[order], np.array([r[1] for r in rows], np.int32)[order],
                                 np.array([r[2] for r in rows])[order]))
 
     def decode(self, ids: np.ndarray) -> str:
@@ -94,13 +94,13 @@ class Lattice:
 
     def __init__(self, words: list[str], pieces: Pieces):
         sizes = np.array([len(w) for w in words], np.int64)
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         ends = np.cumsum(sizes)
         self.start = ends - sizes
-        left = np.repeat(ends, sizes) - np.arange(len(codes))
-        bare = place = np.arange(len(codes))
+        left = (np.repeat(ends, sizes) - np.arange(len(codes))).astype(np.uint8)
+        bare = place = np.arange(len(codes), dtype=np.int32)
         keys, found = np.zeros(len(codes), np.uint64), []
-        count = np.zeros(len(codes), np.int64)  # edges found at each place so far
+        count = np.zeros(len(codes), np.uint8)  # edges found at each place so far
         for size, (known, ids, scores) in enumerate(pieces.tables, 1):
             fits = left[place] >= size
             place, keys = place[fits], keys[fits]
@@ -112,26 +112,26 @@ class Lattice:
             place, keys, at = place[begun], keys[begun], at[begun]
             whole = ids[at] >= 0
             ends_at, at = place[whole], at[whole]
-            found.append((ends_at, np.full(len(at), size), ids[at], scores[at], count[ends_at]))
+            found.append((ends_at, size, ids[at], scores[at], count[ends_at]))
             count[ends_at] += 1
             if size == 1:
                 bare = np.flatnonzero(count == 0)
         # Characters without a piece are spelled by bytes; the character stands in for them until the end.
-        found.append((bare, np.ones(len(bare), np.int64), pieces.n + codes[bare].astype(np.int64),
-                      np.full(len(bare), pieces.fallback), count[bare]))
+        found.append((bare, 1, pieces.n + codes[bare].astype(np.int32), pieces.fallback, count[bare]))
         count[bare] += 1
         # Places nearest to their word's end come first, with all edges of a place together.
-        places = np.argsort(left.astype(np.uint8), kind="stable")
-        counts = count[places]
-        bounds = np.concatenate(([0], np.cumsum(counts)))
+        places = np.argsort(left, kind="stable")
+        counts = count[places].astype(np.int32)
+        bounds = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
         first = bounds[:-1]
-        self.first = np.empty(len(codes), np.int64)
+        self.first = np.empty(len(codes), np.int32)
         self.first[places] = first
-        self.next, self.id, score = np.empty(bounds[-1], np.int64), np.empty(bounds[-1], np.int64), np.empty(bounds[-1])
+        self.next, self.id, score = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.int32), np.empty(bounds[-1])
         for place, size, ids, scores, nth in found:
             at = self.first[place] + nth
             self.next[at] = np.where(size == left[place], -1, place + size)
             self.id[at], score[at] = ids, scores
+        del found, keys
         total = np.zeros(len(codes) + 1)  # log of the summed weight from a place to its word's end; 0 at the end
         levels = np.searchsorted(left[places], np.arange(1, sizes.max(initial=0) + 2))
         for a, b in zip(levels[:-1], levels[1:]):
@@ -165,7 +165,7 @@ class Lattice:
         counts = np.zeros(len(words), np.int64)
         for active, _ in steps:
             counts[active] += 1
-        begin, path = np.cumsum(counts) - counts, np.zeros(counts.sum(), np.int64)
+        begin, path = np.cumsum(counts) - counts, np.zeros(counts.sum(), np.int32)
         for k, (active, edge) in enumerate(steps):
             path[begin[active] + k] = edge
         return path, counts
@@ -283,9 +283,9 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
         pieces = _pieces(held.value)
         for texts, seeds in batches:
             texts, seeds = [t if isinstance(t, str) else None for t in texts], seeds.to_numpy().view(np.uint64)
-            out, at = [], 0
+            at = 0
             while at < len(texts):
-                end, size = at, 0
+                out, end, size = [], at, 0
                 while end < len(texts) and (end == at or size + len(texts[end] or "") <= CHUNK):
                     size += len(texts[end] or "")
                     end += 1
@@ -295,7 +295,7 @@ def sampled_segmentations(docs: DataFrame, model: bytes, key: str = "doc_id", te
                                  "decoded": pieces.decode(ids) == (text or "")}
                                 for n, (ids, log_p, score, inclusion) in enumerate(rows, 1)])
                 at = end
-            yield pd.Series(out, dtype=object)
+                yield pd.Series(out, dtype=object)  # a part of the batch at a time, as ids take much room
 
     seed = F.xxhash64(F.col(f"doc.`{key}`"), F.lit("segmentation"))
     found = docs.select(as_row(docs)).withColumn("found", F.explode(samples(F.col(f"doc.`{text}`"), seed)))
