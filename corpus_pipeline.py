@@ -32,7 +32,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     """The document with the smallest doc_id of each near-duplicate group (rows that share that doc_id all stay)."""
     groups = simhash.near_duplicates(docs)
     first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(first, "doc_id", "left_semi")
+    # The ids grow with the documents, so they are never broadcast; a hash join spares sorting the texts.
+    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi")
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
