@@ -7,9 +7,9 @@ negative T flips signs and the group still adds up to G.
 
 Group totals are a partial aggregation down to one row per group, joined
 back to the series. A window over the group would put every series of a
-group into one task, which a dominant group cannot afford. The totals table
-has one row per group, so the planner broadcasts it once its measured size
-allows and shuffle-joins it otherwise.
+group into one task, which a dominant group cannot afford. The totals,
+one row per group, are stored first: the planner then sees their true size
+and broadcasts them instead of shuffling the series.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revcast import session
 from revcast.catalog import GOAL_COLUMN, GOAL_KEYS
 from revcast.functions import values as V
 
@@ -53,17 +54,22 @@ def group_totals(series: DataFrame, total_col: str, group_keys=GOAL_KEYS, name:
     return series.groupBy(*group_keys).agg(F.sum(total_col).alias(name), F.count(F.lit(1)).alias("series"))
 
 
+def join_groups(series: DataFrame, per_group: DataFrame, group_keys=GOAL_KEYS) -> DataFrame:
+    """Adds the other columns of ``per_group`` to the series of each group; NULL keys match."""
+    small = session.stored(per_group, "group-totals")
+    renamed = small.select(*[F.col(k).alias(f"_g_{k}") for k in group_keys],
+                           *[c for c in small.columns if c not in group_keys])
+    cond = reduce(lambda a, b: a & b, [series[k].eqNullSafe(renamed[f"_g_{k}"]) for k in group_keys])
+    return series.join(renamed, cond, "left").drop(*[f"_g_{k}" for k in group_keys])
+
+
 def with_group_totals(series: DataFrame, total_col: str, group_keys=GOAL_KEYS,
                       goals: DataFrame | None = None, amount: str = GOAL_COLUMN) -> DataFrame:
     """Adds ``group_total`` (and ``goal`` when goals are given) to every series row."""
     totals = group_totals(series, total_col, group_keys).drop("series")
     if goals is not None:
         totals = attach_goals(totals, goals, group_keys, amount)
-    renamed = totals.select(*[F.col(k).alias(f"_g_{k}") for k in group_keys],
-                            *[c for c in totals.columns if c not in group_keys])
-    cond = reduce(lambda a, b: a & b, [series[k].eqNullSafe(renamed[f"_g_{k}"]) for k in group_keys])
-    joined = series.join(renamed, cond, "left")
-    return joined.drop(*[f"_g_{k}" for k in group_keys])
+    return join_groups(series, totals, group_keys)
 
 
 def group_share(series: DataFrame, total_col: str, group_keys=GOAL_KEYS) -> DataFrame:

@@ -108,3 +108,28 @@ def holt_forecast_long(panel: SeriesPanel, horizon=DEFAULT_HORIZON, alpha=DEFAUL
     wide, months = holt_forecast_wide(panel, horizon, alpha, beta, start, zero_skip)
     items = [(m, f"f{h}") for h, m in enumerate(months, 1)]
     return long_rows(wide, list(panel.keys), items, value_name="forecast")
+
+
+def forecast_intervals(panel: SeriesPanel, horizon=DEFAULT_HORIZON, alpha=DEFAULT_ALPHA, beta=DEFAULT_BETA,
+                       z: float = 1.959964) -> DataFrame:
+    """Keys, month, forecast, its range ``lower`` to ``upper`` and ``stderr``; by default a 95% range.
+
+    The error variance of h months ahead is that of one month times
+    ``1 + sum((alpha + alpha * beta * j)^2, j = 1..h-1)``. The one-month
+    variance is the in-sample squared error over the months less the two
+    fitted start values.
+    """
+    from revcast.operators.series import long_rows
+
+    states = with_holt_states(panel, alpha, beta, with_sse=True)
+    root = f"sqrt(sse / {float(len(panel.months) - 2)!r}D)"
+    items, more, spread = [], {"lower": [], "upper": [], "stderr": []}, 1.0
+    for h, month in enumerate(horizon_months(list(panel.months), horizon), 1):
+        forecast, stderr = f"(level + {float(h)!r}D * trend)", f"(_root * {V.sql_double(spread ** 0.5)})"
+        items.append((month, forecast))
+        more["lower"].append(f"{forecast} - {V.sql_double(z)} * {stderr}")
+        more["upper"].append(f"{forecast} + {V.sql_double(z)} * {stderr}")
+        more["stderr"].append(stderr)
+        spread += (alpha + alpha * beta * h) ** 2
+    rooted = states.selectExpr(*[V.sql_ident(k) for k in panel.keys], "level", "trend", f"{root} AS _root")
+    return long_rows(rooted, list(panel.keys), items, value_name="forecast", extra=more)

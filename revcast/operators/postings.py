@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.catalog import SERIES_KEYS
@@ -111,3 +111,33 @@ def corrections(postings: DataFrame, group_keys=("region", "bu")) -> DataFrame:
         F.sum(F.when(F.col("_corrected"), 1).otherwise(0)).cast("bigint").alias("corrected"),
         F.sum("_first").alias("first_revenue"), F.sum("_latest").alias("latest_revenue"))
     return out.withColumn("restated", F.col("latest_revenue") - F.col("first_revenue"))
+
+
+def completeness(postings: DataFrame) -> DataFrame:
+    """Each month's revenue as known at the end of every month in which some of it was loaded.
+
+    Months and load months are in UTC; NULL and NaN revenue counts as 0. A
+    posting adds its revenue in the month it is loaded and takes it back in the
+    month a later version is. Those changes are summed per month and load month
+    with map-side combine, and only these few sums are added up in order.
+    """
+    loaded = F.expr("trunc(date_from_unix_date(cast(unix_micros(loaded_at) div 86400000000 AS int)), 'MM')")
+    known = (postings.select("posting_id", "loaded_at", month_start(F.col("posting_date")).alias("month"),
+                             V.zero_if_missing("revenue").alias("revenue"), loaded.alias("load_month"))
+             .groupBy("posting_id", "load_month")
+             .agg(F.max_by(F.struct("month", "revenue"), "loaded_at").alias("v"), F.collect_set("month").alias("months")))
+    replaced = F.lead("load_month").over(Window.partitionBy("posting_id").orderBy("load_month"))
+    changes = known.withColumn("replaced", replaced).selectExpr("""inline(concat(
+        array(named_struct('month', v.month, 'load_month', load_month, 'change', v.revenue, 'seen', true),
+              named_struct('month', v.month, 'load_month', replaced, 'change', -v.revenue, 'seen', false)),
+        transform(months, m -> named_struct('month', m, 'load_month', load_month, 'change', 0.0D, 'seen', true))))""")
+    sums = (changes.where("load_month IS NOT NULL").groupBy("month", "load_month")
+            .agg(F.sum("change").alias("change"), F.max("seen").alias("seen")))
+    month = Window.partitionBy("month")
+    so_far = month.orderBy("load_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    final = F.col("final_revenue")
+    return (sums.withColumn("known_revenue", F.sum("change").over(so_far))
+            .withColumn("final_revenue", F.sum("change").over(month)).where("seen")
+            .select("month", "load_month", F.months_between("load_month", "month").cast("int").alias("months_after"),
+                    "known_revenue", "final_revenue",
+                    F.when(F.abs(final) > 0.005, F.col("known_revenue") / final).alias("completeness")))

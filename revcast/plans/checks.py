@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast import catalog
+from revcast import catalog, session
 from revcast.catalog import GOAL_COLUMN, GOAL_KEYS, SERIES_KEYS
 from revcast.functions.values import zero_if_missing
 from revcast.functions.months import find_month_columns
-from revcast.operators import quality
+from revcast.operators import quality, standardise
 from revcast.operators.series import long_rows
 from revcast.plans import inputs
 from revcast.sources import sql
@@ -83,3 +83,16 @@ def goal_growth_check(spark: SparkSession, root: str, months: int = 12) -> DataF
     joined = per_group.join(goals, list(GOAL_KEYS), "full")
     growth = F.when(F.col("last_year_revenue") > 0, F.col("goal") / F.col("last_year_revenue") - 1)
     return joined.select(*GOAL_KEYS, "goal", "last_year_revenue", growth.alias("growth"))
+
+
+def standardise_history(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned history, one row per series, as written for the planning jobs.
+
+    The rows set aside are written beside it, with the reason.
+    """
+    raw = catalog.read_table(spark, root, "account_history")
+    clean, aside = standardise.standardise(raw, find_month_columns(raw.columns), catalog.dimensions(spark, root))
+    out = session.work_dir(spark, "standardise_history")
+    aside.write.parquet(f"{out}/set_aside.parquet")
+    clean.write.parquet(f"{out}/account_history.parquet")
+    return spark.read.schema(clean.schema).parquet(f"{out}/account_history.parquet")

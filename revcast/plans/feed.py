@@ -77,13 +77,17 @@ def postings_upsert(spark: SparkSession, root: str) -> DataFrame:
     return store.table("monthly_fact")
 
 
+def plan_from_postings(spark: SparkSession, rows: DataFrame, goals: DataFrame, job: str) -> DataFrame:
+    """The goal-adjusted plan from feed rows: monthly series, Holt forecasts floored at 0, goals allocated."""
+    months = [MonthColumn(month_label(m), m) for m in HISTORY_MONTHS]
+    wide = postings.series_wide(postings.with_month(postings.latest_versions(rows)), list(HISTORY_MONTHS))
+    return planning.forecast_revenue(spark, SeriesPanel(wide, SERIES_KEYS, tuple(months)), goals,
+                                     session.work_dir(spark, job), method="Holt-Linear", clamp=True)[1]
+
+
 def forecast_from_postings(spark: SparkSession, root: str) -> DataFrame:
     """Plan from the feed: monthly series, Holt forecasts floored at 0, goals allocated."""
-    months = [MonthColumn(month_label(m), m) for m in HISTORY_MONTHS]
-    panel = SeriesPanel(feed_series_wide(spark, root), SERIES_KEYS, tuple(months))
-    out = session.work_dir(spark, "forecast_from_postings")
-    return planning.forecast_revenue(spark, panel, inputs.goals(spark, root), out,
-                                     method="Holt-Linear", clamp=True)[1]
+    return plan_from_postings(spark, _postings(spark, root), inputs.goals(spark, root), "forecast_from_postings")
 
 
 # -- streams -------------------------------------------------------------------

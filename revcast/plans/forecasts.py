@@ -49,6 +49,11 @@ def holt_forecast(spark: SparkSession, root: str) -> DataFrame:
     return holt.holt_forecast_long(inputs.history_series(spark, root), HORIZON, start="estimated")
 
 
+def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Holt forecasts per series and month with their 95% range."""
+    return holt.forecast_intervals(inputs.history_series(spark, root), HORIZON)
+
+
 def holt_forecast_simple(spark: SparkSession, root: str) -> DataFrame:
     """Holt forecasts with the start taken from the first two months."""
     return holt.holt_forecast_long(inputs.history_series(spark, root), HORIZON, start="simple",

@@ -118,6 +118,15 @@ def forecast_allocate_hw_unclamped(spark: SparkSession, root: str) -> DataFrame:
     return run_planning(spark, root, "forecast_allocate_hw_unclamped", "Holt-Winters", False)[1]
 
 
+def planning_csv_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The default planning run's two CSV reports, read back: 'forecast' and 'adjusted'."""
+    written = forecast_revenue(spark, inputs.history_series(spark, root), inputs.goals(spark, root),
+                               session.work_dir(spark, "planning_csv_reports"), report_format="csv")
+    forecast, adjusted = [frame.select(F.lit(name).alias("report"), "*")
+                          for name, frame in zip(("forecast", "adjusted"), written)]
+    return forecast.unionByName(adjusted)
+
+
 def _forecast_report(spark: SparkSession, root: str, job: str, method: str) -> DataFrame:
     panel = inputs.history_series(spark, root)
     keys = list(panel.keys)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for. AQE re-plans joins at run time (small
 #: sides become broadcast joins only once their measured size is known),
@@ -64,3 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` to a new work folder and read it back, so that it is computed
+    once and the planner knows its true size."""
+    folder = work_dir(frame.sparkSession, job)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -15,10 +15,12 @@ CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: An empty field is NULL and a quoted empty field an empty string; that takes a NULL mark other than "".
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST", "multiLine": "true",
+                    "nullValue": "\x01null"}
 
 
 def sort_report(df: DataFrame, keys) -> DataFrame:
@@ -44,6 +46,5 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv", sort_keys=None,
 def read_report(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
     """Read a report written by ``write_report`` back with its schema."""
     if fmt == "csv":
-        return (spark.read.schema(schema).options(header="true", quote='"', escape='"', mode="FAILFAST")
-                .csv(path))
+        return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     return spark.read.schema(schema).parquet(path)
