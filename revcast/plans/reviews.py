@@ -109,7 +109,7 @@ def reconcile_history_feed(spark: SparkSession, root: str, tolerance: float = 0.
     both = booked.unionByName(posted, allowMissingColumns=True).groupBy(*SERIES_KEYS).agg(
         F.max("in_history").alias("in_history"), F.max("in_feed").alias("in_feed"),
         *[F.expr(f"coalesce(sum({c}), 0.0D)").alias(c) for c in [*labels, *[f"posted_{c}" for c in labels]]])
-    # Stored, as planning a filter above this many expressions takes far longer than the work itself.
+    # Stored once, so that filters on the result see plain columns.
     found = session.stored(both, "reconcile-history-feed").withColumn("found_in", F.expr(
         "CASE WHEN in_history AND in_feed THEN 'both' WHEN in_history THEN 'history' ELSE 'feed' END"))
     rows = long_rows(found, [*SERIES_KEYS, "found_in"], list(zip(HISTORY_MONTHS, labels)), value_name="booked",
