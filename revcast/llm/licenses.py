@@ -1,10 +1,10 @@
 """License notices in documents, found through a positional index of rare words.
 
-Every license template is indexed by word and position. For each text, the
-licence words that are rarest in the corpus are looked up, and places where
-several of them stand at the distances the template has are candidates. A
-candidate counts if enough of the template's weight stands there and its key
-phrase is complete.
+Every license template is indexed by the word of its key phrase that is rarest
+in the corpus, and that word's position. Each place of such a word in a text is
+a candidate for its templates. A candidate counts if the key phrase is complete
+and enough of the template's weight stands there. As no template counts without
+its key phrase, this finds every notice of a text, however many it holds.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass
 class TemplateIndex:
-    """Templates, the positions of their words, and the weight (IDF) of each word."""
+    """Templates, the position of each one's rarest key word, and the weight (IDF) of each word."""
 
     weights: dict[bytes, float]
     templates: list[tuple[str, list[bytes], int, int]] = field(default_factory=list)
@@ -66,23 +66,16 @@ class TemplateIndex:
             words, key = text.encode().split(), phrase.encode().split()
             at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
             self.templates.append((label, words, at, at + len(key)))
-            for i, word in enumerate(words):
-                self.postings[word].append((k, i))
+            rarest = max(range(at, at + len(key)), key=lambda i: self.weights.get(words[i], 0.0))
+            self.postings[words[rarest]].append((k, rarest))
 
-    def matches(self, words: list[bytes], rare: int = 8, least: float = 0.6) -> dict[str, float]:
+    def matches(self, words: list[bytes], least: float = 0.6) -> dict[str, float]:
         """Labels found and the share of their template's weight that stands in place."""
-        places = defaultdict(list)
-        for i, word in enumerate(words):
-            if word in self.postings:
-                places[word].append(i)
-        votes: Counter = Counter()
-        for word in sorted(places, key=lambda w: (-self.weights.get(w, 0.0), w))[:rare]:
-            for k, at in self.postings[word]:
-                votes.update((k, i - at) for i in places[word])
+        candidates = [(k, i - at) for i, word in enumerate(words) if word in self.postings for k, at in self.postings[word]]
         found: dict[str, float] = {}
-        for (k, start), n in votes.items():
+        for k, start in candidates:
             label, template, first, last = self.templates[k]
-            if n < 2 or start + first < 0 or words[start + first:start + last] != template[first:last]:
+            if start + first < 0 or words[start + first:start + last] != template[first:last]:
                 continue
             total = sum(self.weights.get(w, 0.0) for w in template)
             there = sum(self.weights.get(w, 0.0) for i, w in enumerate(template)

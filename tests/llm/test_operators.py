@@ -236,3 +236,12 @@ def test_license_notices(spark, odd, none):
     assert (rows[3].n_base, rows[3].first_word, rows[3].labels) == (0, None, "mit") and rows[3].score > 0.9
     assert rows[4].labels == "" and rows[5].base_labels == "apache,gpl"
     assert licenses.scan(odd).count() == len(ODD) and licenses.scan(none).count() == 0
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    texts = {label: text for label, text, _ in licenses.TEMPLATES}
+    pairs = [(a, b) for a in texts for b in texts if a < b]
+    docs = spark.createDataFrame([(i, f"{texts[a]}. Parts: {texts[b]}.") for i, (a, b) in enumerate(pairs)]
+                                 + [(len(pairs), " and ".join(texts.values()))], "doc_id long, text string")
+    for row in licenses.scan(docs).collect():
+        assert set(pairs[row.doc.doc_id] if row.doc.doc_id < len(pairs) else texts) <= set(row.labels.split(","))
