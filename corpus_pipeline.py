@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revcast.llm import language, packing, privacy, quality, simhash
 from revcast.llm.queries import END_ID, labelled_documents, read_tokenizer, surrogate_key
-from revcast.llm.storage import read_table, stored
+from revcast.llm.storage import as_row, read_table, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,11 +29,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group (rows that share that doc_id all stay)."""
-    groups = simhash.near_duplicates(docs)
-    first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    # The ids grow with the documents, so they are never broadcast; a hash join spares sorting the texts.
-    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi")
+    """One row of each near-duplicate group: the one with the smallest doc_id, and the first such row if several have it.
+
+    Rows are told apart by a number of their own, so missing and repeated ids neither lose a group nor keep copies.
+    """
+    rows = stored(docs.select(as_row(docs), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(order.alias("order"), "doc.text"), key="order")
+    first = stored(groups.where("order.row = component_id.row").select("order.row"), "kept-documents")
+    # The row numbers grow with the documents, so they are never broadcast; a hash join spares sorting the texts.
+    return rows.join(first.hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

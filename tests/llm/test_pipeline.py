@@ -17,3 +17,13 @@ def test_stages_keep_the_columns_of_documents(spark, data_dir):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert packed.select("doc_id").distinct().count() == n
     assert corpus_pipeline.run(spark, root).count() == packed.count()
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made up for the test: missing and repeated ids.
+    texts = ["the quick brown fox jumps over a lazy dog", "seven ships sailed south before the storm came",
+             "bread needs flour water salt and some patience", "no other row says what this one says"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (4, texts[2]), (4, texts[2]), (None, texts[2]), (4, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, (None, None, 4, 4)))
