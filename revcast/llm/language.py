@@ -167,15 +167,20 @@ def predict(parser: Parser, texts: list[str | None]) -> tuple[list[str], np.ndar
 def sample_labelled(labelled: DataFrame, texts: int = 150, chars: int = 1500) -> list[tuple[str, str]]:
     """A bounded training sample: for each ``lang``, ``chars`` characters of up to ``texts`` texts.
 
-    Texts are chosen by the hash of their row, so the sample is the same in
-    every run. Where a text is longer, the hash also sets where the piece starts.
+    Texts are chosen by their hash, so the sample is the same in every run, and
+    copies of a text count once. Where a text is longer, the hash also sets
+    where the piece starts.
     """
-    row = F.xxhash64(*labelled.columns)
-    start = F.pmod(row, F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
-    pieces = (labelled.where("lang is not null and text is not null")
-              .select("lang", row.alias("row"), F.substring(F.col("text"), start.cast("int"), F.lit(chars)).alias("text")))
-    ranked = pieces.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("row", "text")))
-    return [(r.lang, r.text) for r in ranked.where(F.col("n") <= texts).select("lang", "text").collect()]
+    hashed = labelled.where("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("lang", "text").alias("hash"))
+    ranked = hashed.select("lang", "hash").distinct().withColumn(
+        "n", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    chosen = ranked.where(F.col("n") <= texts).select("lang", "hash")  # a few rows for each language
+    start = F.pmod("hash", F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
+    pieces = hashed.join(F.broadcast(chosen), ["lang", "hash"]).select(
+        "lang", "hash", F.substring(F.col("text"), start.cast("int"), F.lit(chars)).alias("text"))
+    rows = pieces.groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("lang", "hash").collect()
+    return [(r.lang, r.text) for r in rows]
 
 
 def identify(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:

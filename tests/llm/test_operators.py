@@ -245,3 +245,9 @@ def test_every_notice_of_a_text_is_found(spark):
                                  + [(len(pairs), " and ".join(texts.values()))], "doc_id long, text string")
     for row in licenses.scan(docs).collect():
         assert set(pairs[row.doc.doc_id] if row.doc.doc_id < len(pairs) else texts) <= set(row.labels.split(","))
+
+
+def test_copies_take_one_place_in_the_language_sample(spark):
+    rows = [("en", f"copied text {k}") for k in range(8) for _ in range(40)] + [("en", f"text {i}") for i in range(40)]
+    sample = language.sample_labelled(spark.createDataFrame(rows, "lang string, text string"), texts=30)
+    assert len(sample) == len(set(sample)) == 30
