@@ -49,7 +49,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: Every entity holds one of these, and few texts do, so the patterns run on those texts only.
-HINT = f"[0-9@]|{_TITLE}"
+HINT = f"[0-9@]|A[KS]IA|(?:sk|pk|ghp|xox[bp])[-_]|[a-f]{{32}}|[A-F]{{32}}|{_TITLE}"
 
 #: Symbols that may stand for each other; upper case follows lower case, so case never changes a surrogate.
 DIGITS = ("0123456789",)

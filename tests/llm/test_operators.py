@@ -251,3 +251,11 @@ def test_copies_take_one_place_in_the_language_sample(spark):
     rows = [("en", f"copied text {k}") for k in range(8) for _ in range(40)] + [("en", f"text {i}") for i in range(40)]
     sample = language.sample_labelled(spark.createDataFrame(rows, "lang string, text string"), texts=30)
     assert len(sample) == len(set(sample)) == 30
+
+
+def test_access_keys_without_a_digit_are_replaced(spark):
+    # Made-up keys of letters only.
+    keys = ["AKIA" + "QWERTYUIOPASDFGH", "ghp_" + "abcdefghijklmnopqrstuvwx", "sk-" + "abcdefghijklmnopqrstuvwx", "abcdef" * 6]
+    docs = spark.createDataFrame([(i, f"the key is {k} here") for i, k in enumerate(keys)], "doc_id long, text string")
+    rows = privacy.replace_entities(docs, "k").orderBy("doc.doc_id").collect()
+    assert [r.entities for r in rows] == [[k] for k in keys] and not any(k in r.new_text for k, r in zip(keys, rows))
