@@ -9,7 +9,8 @@ A surrogate is a keyed permutation of the entity within its form: one half of
 its symbols is shifted by a keyed hash of the other half, then the other way
 round. That can be undone with the key, so two entities of one form never get
 the same surrogate, and one entity gets the same surrogate in every document,
-however it is punctuated. ``shared_surrogates`` checks that on a corpus.
+however it is punctuated. ``shared_surrogates`` checks that on a corpus. Where a text
+names a person again without the title, the names get the same surrogates there.
 Everything is DataFrame expressions; no Python runs on the executors.
 """
 
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 from revcast.llm.storage import as_row, let
 
-#: Titles that introduce a person's name, by gender.
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "г-н")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "г-жа")
+#: Titles that introduce a person's name.
+TITLES = ("Mr", "Mister", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Sir", "господин", "г-н",
+          "Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "Dame",
+          "госпожа", "г-жа", "Mx", "Dr", "Dra", "Doctor", "Doctora", "Docteur", "Doktor", "Prof", "Professor", "Professeur",
+          "Profesor", "Profesora", "Rev", "Reverend", "доктор", "профессор")
 #: Given names that are exchanged within their list: one list per gender and script.
 GIVEN_NAMES = (
     ("James", "John", "Robert", "Michael", "David", "Thomas", "Daniel", "Paul", "Peter", "Martin", "Lukas", "Jonas",
@@ -32,7 +35,15 @@ GIVEN_NAMES = (
     ("Иван", "Пётр", "Сергей", "Алексей", "Дмитрий", "Николай", "Михаил", "Андрей"),
     ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина", "Татьяна", "Светлана"),
 )
-_TITLE = f"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\\.?\\s"
+_FIRST = "".join(sorted({title[0] for title in TITLES}))  # looked for first, as most places have none of them
+_TITLE = f"(?=[{_FIRST}])(?:{'|'.join(TITLES)})\\.?[\\s\\xa0]+"
+_LETTER = "[\\p{L}\\p{M}]"
+#: Small words before a name's capital.
+_SMALL = ("(?:(?:van|von|vom|zu|zum|zur|der|den|ter|ten|de|del|della|di|da|dos|du|la|las|los|le|bin|ibn|al|el|y)[ \\xa0])*"
+          "(?:[dl]['’])?")
+#: One name with its small words, hyphens and apostrophes, and the initials before it.
+_NAME = (f"(?:\\p{{Lu}}\\.(?:-|[\\s\\xa0])?(?={_SMALL}\\p{{Lu}}))*+"
+         f"{_SMALL}\\p{{Lu}}{_LETTER}*(?:[-'’]\\p{{Lu}}{_LETTER}+)*+")
 _OCTET = "(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)"
 #: Entity types, in the order in which they are tried at each place in a text.
 PATTERNS = {
@@ -45,9 +56,12 @@ PATTERNS = {
     "phone": "(?:\\+\\d{1,3}[ .-]?(?:\\(\\d{1,4}\\)|\\d{1,4})(?:[ .-]?\\d{2,4}){2,4}"
              "|(?<!\\d)(?:\\(\\d{3}\\) ?|\\d{3}[ .-])\\d{3}[ .-]\\d{4})(?!\\d)",
     "national_id": "(?<!\\d)\\d{3}-\\d{2}-\\d{4}(?!\\d)",
-    "person": f"(?<!\\p{{L}}){_TITLE}\\p{{Lu}}\\p{{L}}+(?:\\s\\p{{Lu}}\\p{{L}}+)?",
+    # A line may end behind the first name; further names stand in the same line.
+    "person": f"(?<!\\p{{L}})(?:{_TITLE})+{_NAME}(?:[\\s\\xa0]{_NAME})?"
+              f"(?:[ \\xa0]{_NAME})*",
 }
 ANY = "|".join(PATTERNS.values())
+_ONE_NAME = f"(?<!{_LETTER})\\p{{Lu}}{_LETTER}*"
 #: Every entity holds one of these, and few texts do, so the patterns run on those texts only.
 HINT = f"[0-9@]|A[KS]IA|(?:sk|pk|ghp|xox[bp])[-_]|[a-f]{{32}}|[A-F]{{32}}|{_TITLE}"
 
@@ -119,19 +133,42 @@ def _card(entity: Column, key: str) -> Column:
     return last
 
 
+def _names(entity: Column, key: str) -> Column:
+    """Each name of a person, ``old``, with its surrogate ``new``, in order; the small words between names aren't listed."""
+    names = F.regexp_replace(entity, f"^(?:{_TITLE})+", "")
+    family = F.regexp_extract(names, f"{_LETTER}+$", 0)
+    given = F.regexp_extract(names, f"^(\\p{{Lu}}{_LETTER}+)[\\s\\xa0]", 1)
+    step = F.conv(F.substr(F.sha2(F.concat(F.lit(f"{key}/given/"), F.lower(family)), 256), F.lit(1), F.lit(7)), 16, 10)
+
+    def new(name: Column, last: Column) -> Column:
+        ending = F.when((name == given) & ~last, F.right(name, F.lit(1))).otherwise("")  # it often tells the gender
+        changed = F.concat(let(F.substr(name, F.lit(1), F.length(name) - F.length(ending)),
+                               lambda n: _exchanged(n, NAME_LETTERS, key)), ending)
+        for pool in GIVEN_NAMES:
+            names_of = F.array(*map(F.lit, pool))
+            at = F.array_position(names_of, name).cast("int")
+            changed = F.when((at > 0) & ~last, F.get(names_of, F.pmod(
+                at + F.pmod(step.cast("int"), F.lit(len(pool) - 1)), F.lit(len(pool))))).otherwise(changed)
+        return changed
+
+    return let(F.regexp_extract_all(names, F.lit(_ONE_NAME), F.lit(0)), lambda all_: F.transform(
+        all_, lambda name, i: F.struct(name.alias("old"), new(name, i == F.size(all_) - 1).alias("new"))))
+
+
 def _person(entity: Column, key: str) -> Column:
-    title, names = F.regexp_extract(entity, f"^{_TITLE}", 0), F.regexp_replace(entity, f"^{_TITLE}", "")
-    family, given = F.regexp_extract(names, "\\p{L}+$", 0), F.regexp_extract(names, "^(\\p{L}+)\\s", 1)
-    new = F.concat(_exchanged(F.substr(given, F.lit(1), F.length(given) - 1),
-                              NAME_LETTERS, key), F.right(given, F.lit(1)))  # the ending often tells the gender
-    for pool in GIVEN_NAMES:
-        names_of = F.array(*map(F.lit, pool))
-        step = F.conv(F.substr(F.sha2(F.concat(F.lit(f"{key}/given/"), F.lower(family)), 256), F.lit(1), F.lit(7)), 16, 10)
-        at = F.array_position(names_of, given).cast("int")
-        new = F.when(at > 0, F.get(names_of, F.pmod(at + F.pmod(step.cast("int"), F.lit(len(pool) - 1)),
-                                                    F.lit(len(pool))))).otherwise(new)
-    gap = F.when(given == "", "").otherwise(F.regexp_extract(names, "\\s", 0))
-    return F.concat(title, F.when(given == "", "").otherwise(new), gap, _exchanged(family, NAME_LETTERS, key))
+    title = F.regexp_extract(entity, f"^(?:{_TITLE})+", 0)
+    gaps = F.split(F.regexp_replace(entity, f"^(?:{_TITLE})+", ""), _ONE_NAME, -1)
+    return F.concat(title, F.array_join(F.zip_with(
+        gaps, _names(entity, key), lambda gap, name: F.concat(gap, F.coalesce(name["new"], F.lit("")))), ""))
+
+
+def _mentions(body: Column, key: str) -> Column:
+    """The names, ``old`` and ``new``, that stand for a person anywhere in a text that introduces them by title."""
+    persons = F.filter(F.regexp_extract_all(body, F.lit(ANY), F.lit(0)), lambda e: e.rlike(f"^(?:{PATTERNS['person']})$"))
+    names = F.filter(F.flatten(F.transform(persons, lambda e: _names(e, key))), lambda n: F.length(n["old"]) > 1)
+    capitals = lambda all_: F.transform(all_, lambda n: F.struct(F.upper(n["old"]).alias("old"), F.upper(n["new"]).alias("new")))
+    return F.when(body.rlike(_TITLE), let(names, lambda all_: F.concat(all_, capitals(all_)))).otherwise(
+        F.array().cast("array<struct<old:string,new:string>>"))
 
 
 def surrogate(entity: Column, key: str) -> Column:
@@ -159,19 +196,29 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     ``key`` is the secret that fixes the surrogates. Returns ``doc`` (the
     input row), the arrays ``entities`` and ``surrogates`` in text order, and
     ``new_text``: null for a null text, the text itself if nothing was found.
+    Names that a text repeats without a title are replaced, but not listed.
     """
     body = F.col(f"doc.`{text}`")
     none = F.array().cast("array<string>")
 
-    def replaced(entities: Column) -> Column:
-        new = F.transform(entities, lambda e: surrogate(e, key))
-        whole = lambda names: F.array_join(F.zip_with(
-            F.split(body, ANY, -1), names, lambda gap, name: F.concat(gap, F.coalesce(name, F.lit("")))), "")
-        return let(new, lambda names: F.struct(
-            entities.alias("entities"), names.alias("surrogates"),
-            F.when(F.size(entities) == 0, body).otherwise(whole(names)).alias("new_text")))
+    def replaced(mentions: Column) -> Column:
+        again = F.array_join(F.array_distinct(mentions["old"]), "|")
+        pattern = F.when(F.size(mentions) == 0, F.lit(ANY)).otherwise(
+            F.concat(F.lit(f"{ANY}|(?<!{_LETTER})(?:"), again, F.lit(f")(?!{_LETTER})")))
+        same = lambda e: F.get(mentions["new"], F.array_position(mentions["old"], e).cast("int") - 1)
+        whole = lambda sought, found: F.array_join(F.zip_with(
+            F.split(body, sought, -1), found, lambda gap, e: F.concat(gap, F.coalesce(e["new"], F.lit("")))), "")
+
+        def rebuilt(sought: Column) -> Column:
+            each = F.transform(F.regexp_extract_all(body, sought, F.lit(0)), lambda e: let(same(e), lambda name: F.struct(
+                e.alias("old"), F.coalesce(name, surrogate(e, key)).alias("new"), name.isNull().alias("listed"))))
+            return let(each, lambda found: let(F.filter(found, lambda e: e["listed"]), lambda listed: F.struct(
+                listed["old"].alias("entities"), listed["new"].alias("surrogates"),
+                F.when(F.size(found) == 0, body).otherwise(whole(sought, found)).alias("new_text"))))
+
+        return let(pattern, rebuilt)
 
-    found = F.when(body.rlike(HINT), let(F.regexp_extract_all(body, F.lit(ANY), F.lit(0)), replaced)).otherwise(
+    found = F.when(body.rlike(HINT), let(_mentions(body, key), replaced)).otherwise(
         F.struct(none.alias("entities"), none.alias("surrogates"), body.alias("new_text")))
     return docs.select(as_row(docs)).withColumn("found", found).select("doc", "found.*")
 

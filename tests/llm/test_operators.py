@@ -253,6 +253,22 @@ def test_copies_take_one_place_in_the_language_sample(spark):
     assert len(sample) == len(set(sample)) == 30
 
 
+def test_names_are_replaced_wherever_a_text_repeats_them(spark):
+    # Invented people.
+    texts = ["Mr John Smith came. Smith said that SMITH and John's dog left; Smithson and a smith stayed.",
+             "Dr Anna Smith met Mr. J. Smith, Mrs Smith-Jones and Prof. Dr. Vincent F. van Gogh O'Neil.\nJones agreed.",
+             "Herr Smith"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, two, three = privacy.replace_entities(docs, "k").orderBy("doc.doc_id").collect()
+    given, family = one.surrogates[0].split()[1:]
+    assert three.new_text == f"Herr {family}" and family != "Smith" and given != "John"
+    assert one.new_text == (f"Mr {given} {family} came. {family} said that {family.upper()} and {given}'s dog left; "
+                            "Smithson and a smith stayed.")
+    assert one.entities == ["Mr John Smith"] and len(two.entities) == 4
+    assert not re.search("Anna|Smith|Jones|Vincent|Gogh|Neil", two.new_text) and " van " in two.new_text
+    assert two.new_text.endswith(f"{two.surrogates[2].split('-')[1]} agreed.")
+
+
 def test_access_keys_without_a_digit_are_replaced(spark):
     # Made-up keys of letters only.
     keys = ["AKIA" + "QWERTYUIOPASDFGH", "ghp_" + "abcdefghijklmnopqrstuvwx", "sk-" + "abcdefghijklmnopqrstuvwx", "abcdef" * 6]
