@@ -1,8 +1,9 @@
 """Packing documents into training sequences with lexically related neighbours.
 
-Documents are tokenised once and stored. Full windows of a long document
-become sequences of their own. What is left of each document is packed shard
-by shard: a BM25 inverted index over the shard's remainders returns the unused
+Documents are tokenised once, stored, and put in order of their weightiest
+terms, so that related ones come together wherever they are stored. Full windows
+of a long document become sequences of their own. What is left of each document
+is packed shard by shard: a BM25 inverted index over the shard's remainders returns the unused
 ones most like a seed document, and they fill its window in that order. The
 last one is cut to fit, so windows have no padding; what a shard has left at
 its end goes into sequences whose lengths are powers of two.
@@ -115,6 +116,16 @@ def document_frequencies(tokens: DataFrame) -> tuple[int, np.ndarray]:
     return int(counts[-1]), counts[:-1]
 
 
+def leading_terms(ids: np.ndarray, idf: np.ndarray, mean: float, n: int = 3) -> bytes:
+    """The ``n`` terms with the highest BM25 weights in a document, as big-endian 16-bit ids; terms without ``idf`` don't count."""
+    ids = np.sort(ids)
+    at = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+    terms, times = ids[at], np.diff(at, append=len(ids))
+    weights = idf[terms] * times / (times + 1.2 * (0.25 + 0.75 * len(ids) / mean))
+    best = np.argsort(-weights, kind="stable")[:n]
+    return terms[best[weights[best] > 0]].astype(">u2").tobytes()
+
+
 class Index:
     """BM25 inverted index over the token ids of a shard's documents."""
 
@@ -196,10 +207,22 @@ def pack(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", tex
     kind = docs.select(F.col(f"`{key}`").alias("key")).schema["key"].dataType
     tokens = stored(tokenised(docs, definition, end_id, key, text), "packing-tokens")
     total, counts = document_frequencies(tokens)
-    idf = docs.sparkSession.sparkContext.broadcast(np.log1p((total - counts + 0.5) / (counts + 0.5)))
+    weights = np.log1p((total - counts + 0.5) / (counts + 0.5))
+    idf = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast(np.where(counts > 1, weights, 0.0))  # a lone term relates nothing
+    mean = tokens.agg(F.avg(F.length("ids") / 2)).first()[0] or 1.0
+
+    @F.pandas_udf("binary")
+    def leading(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([leading_terms(np.frombuffer(ids, "<u2"), shared.value, mean) for ids in batch], dtype=object)
+
+    # The row number tells equal documents apart, so a large group of them is dealt over several tasks.
+    ordered = (tokens.withColumn("terms", leading("ids")).withColumn("row", F.monotonically_increasing_id())
+               .repartitionByRange("terms", "row").sortWithinPartitions("terms", "row").select("key", "ids"))
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Numbers are the same when a lost task runs again, as its input is a stored file split.
+        # Numbers are the same when a lost task runs again, as its input has the same rows in the same order.
         number = TaskContext.get().partitionId() << 40
 
         def rows(keys: list, ids: list[np.ndarray]) -> pd.DataFrame:
@@ -238,5 +261,5 @@ def pack(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", tex
         if ids:
             yield rows(keys, ids)
 
-    packed = tokens.mapInPandas(pieces, PIECES.format(key=f"key {kind.simpleString()}"))
+    packed = ordered.mapInPandas(pieces, PIECES.format(key=f"key {kind.simpleString()}"))
     return packed.withColumnRenamed("key", key)

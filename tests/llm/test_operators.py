@@ -275,3 +275,16 @@ def test_access_keys_without_a_digit_are_replaced(spark):
     docs = spark.createDataFrame([(i, f"the key is {k} here") for i, k in enumerate(keys)], "doc_id long, text string")
     rows = privacy.replace_entities(docs, "k").orderBy("doc.doc_id").collect()
     assert [r.entities for r in rows] == [[k] for k in keys] and not any(k in r.new_text for k, r in zip(keys, rows))
+
+
+def test_related_documents_are_packed_together_wherever_they_are_stored(spark):
+    definition = read_tokenizer("word_bpe_49k.json").decode()
+    tokenizer = Tokenizer.from_str(definition)
+    words = [w for w in sorted(tokenizer.get_vocab()) if w.isascii() and w.isalpha() and w.islower() and len(w) > 3
+             and len(tokenizer.encode(w, add_special_tokens=False).ids) == 1][:2500]
+    n = len(words)
+    docs = spark.createDataFrame([(i, " ".join([words[i % n]] * 7)) for i in range(2 * n)], "doc_id long, text string")
+    sequences = {}
+    for r in packing.pack(docs.coalesce(1), definition, 2, window=16).collect():  # a window holds two documents
+        sequences.setdefault(r.sequence_id, set()).add(r.doc_id % n)
+    assert n > 2000 and sum(len(s) == 1 for s in sequences.values()) > 0.95 * n
