@@ -1,8 +1,8 @@
 """The operators applied to the corpus tables: functions of ``(spark, tables_folder)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding) as
-``<name>.parquet``. Tokenizer files are read from the folder that the
+``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and
+``benchmark`` (item_id, text) as ``<name>.parquet``. Tokenizer files are read from the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.llm import (extraction, language, licenses, packing, privacy, quality, segmentation, simhash, url_filter,
-                         vector_search)
+from revcast.llm import (extraction, language, lexical_search, licenses, packing, privacy, quality, segmentation,
+                         shingle_join, simhash, url_filter, vector_search)
 from revcast.llm.storage import read_table
 
 #: End token of packed documents.
@@ -112,3 +112,13 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """License notices in every document."""
     return licenses.scan(read_table(spark, root, "documents").select("doc_id", "text")).select(
         "doc.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents most like each benchmark item by their terms, to find leaked test passages."""
+    return lexical_search.best_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=20)
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document by the similarity of its five-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, root, "documents"), words=5, percent=80)
