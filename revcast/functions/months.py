@@ -79,11 +79,6 @@ def month_label_column(month: Column) -> Column:
     return F.date_format(month, "'rev_'yyyy_MM")
 
 
-def label_month_column(label: Column) -> Column:
-    """Spark column: ``rev_YYYY_M[M]`` label -> month date."""
-    return F.to_date(F.regexp_replace(F.lower(label), "^rev_", ""), "yyyy_M")
-
-
 def month_start(day: Column) -> Column:
     """Spark column: first day of the month of a date."""
     return F.trunc(day, "MM")

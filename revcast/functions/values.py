@@ -90,10 +90,6 @@ def linear_combination(weights: Sequence[float], cols: Sequence[str]) -> Column:
     return F.expr(linear_sql(weights, cols))
 
 
-def sum_of_squares(names: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"{sql_ident(n)} * {sql_ident(n)}" for n in names))
-
-
 def total_sql(names: Sequence[str]) -> Column:
     """Row-wise sum of named columns, in order, as one parsed expression."""
     return F.expr(" + ".join(sql_ident(n) for n in names))

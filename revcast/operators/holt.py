@@ -10,8 +10,11 @@ whole-stage code generation, no Python and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,3 +136,54 @@ def forecast_intervals(panel: SeriesPanel, horizon=DEFAULT_HORIZON, alpha=DEFAUL
         spread += (alpha + alpha * beta * h) ** 2
     rooted = states.selectExpr(*[V.sql_ident(k) for k in panel.keys], "level", "trend", f"{root} AS _root")
     return long_rows(rooted, list(panel.keys), items, value_name="forecast", extra=more)
+
+
+def outliers(panel: SeriesPanel, alpha=DEFAULT_ALPHA, beta=DEFAULT_BETA, width: float = 3.0, least: float = 0.01) -> DataFrame:
+    """Keys, month, revenue, expected and score of the months that break with their series' own course.
+
+    ``expected`` is the forecast from the months before. The score is the
+    distance from it in standard errors; months further off than ``width`` of
+    them, and at least ``least``, are returned. All-zero series and series with
+    a NULL or NaN month are left out.
+    """
+    from revcast.operators.series import long_rows
+
+    n = len(panel.months)
+    fitted = _with_states(panel, alpha, beta, "estimated", with_sse=True)
+    fitted = fitted.selectExpr("*", f"sqrt(_sse / {float(n - 2)!r}D) AS _s")
+    # Months within the range become NULL in the generator, which keeps the filter below free of the model.
+    far = [f"if(_valid AND NOT _zero AND abs(_e{t}) > {float(width)!r}D * _s AND abs(_e{t}) >= {float(least)!r}D, _e{t}, NULL)"
+           for t in range(n)]
+    rows = long_rows(fitted, [*panel.keys, "_s"], [(m.month, V.sql_ident(m.name)) for m in panel.months],
+                     value_name="revenue", extra={"error": far})
+    return rows.where("error IS NOT NULL").select(
+        *panel.keys, "month", "revenue", (F.col("revenue") - F.col("error")).alias("expected"),
+        (F.col("error") / F.col("_s")).alias("score"))
+
+
+def weight_errors(panel: SeriesPanel, cutoffs: list[int], weights: list[tuple[float, float]], test_months: int = 3) -> DataFrame:
+    """How well each pair of ``weights`` (alpha, beta) forecasts all series: cutoff, pair, series and total_error.
+
+    For every cut-off, a number of months, the start is fitted anew to the
+    months up to it and the next ``test_months`` are predicted. Series with a
+    NULL or NaN month among these aren't scored. A series' error is the root of
+    its mean squared miss. Errors are added up batch by batch in the tasks.
+    """
+    maps = []
+    for n in cutoffs:
+        for pair, (alpha, beta) in enumerate(weights):
+            lin = kernels.holt_linear_map(n, alpha, beta)
+            maps.append((n, pair, np.stack([lin["level"] + h * lin["trend"] for h in range(1, test_months + 1)], axis=1)))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            y, rows = batch.to_numpy(dtype=np.float64), []
+            for n, pair, forecast in maps:
+                known = y[~np.isnan(y[:, :n + test_months]).any(axis=1)]
+                miss = known[:, :n] @ forecast - known[:, n:n + test_months]
+                rows.append((n, pair, len(known), np.sqrt((miss ** 2).mean(axis=1)).sum()))
+            yield pd.DataFrame(rows, columns=["cutoff", "pair", "series", "total_error"])
+
+    months = panel.frame.select(*[F.col(V.sql_ident(c)) for c in panel.month_cols])
+    return (months.mapInPandas(score, "cutoff int, pair int, series long, total_error double")
+            .groupBy("cutoff", "pair").agg(F.sum("series").alias("series"), F.sum("total_error").alias("total_error")))

@@ -116,12 +116,12 @@ def optimised_fit(panel: SeriesPanel, period=DEFAULT_PERIOD, horizon=DEFAULT_HOR
     from the reported weights and start.
 
     The fit costs about 2 ms of CPU per series, far more than moving the
-    series, so they are spread over ``partitions`` tasks (default four per
-    core) rather than the few large partitions a size-based plan would
-    choose; lost tasks then also redo little work.
+    series, so they are spread over ``partitions`` tasks (default the
+    session's shuffle partitions) rather than the few large partitions a
+    size-based plan would choose; lost tasks then also redo little work.
     """
     spark = panel.frame.sparkSession
-    partitions = partitions or 4 * spark.sparkContext.defaultParallelism
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = panel.with_frame(panel.frame.repartition(partitions))
     candidates = kernels.optimised_candidates(len(panel.months), period, horizon)
     fn = kernels.optimised_fit_batches(list(panel.keys), kernel_months(len(panel.months)), period, horizon,

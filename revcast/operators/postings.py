@@ -64,13 +64,6 @@ def late_postings(postings: DataFrame, min_days: int = 30) -> DataFrame:
     return late.dropDuplicates(["posting_id", "loaded_at"])
 
 
-def monthly_fact(resolved: DataFrame) -> DataFrame:
-    """``(master_account_id, product_id, bu_region_id, month, revenue)`` sums (NULL if all NULL)."""
-    return (resolved.groupBy("master_account_id", "product_id", "bu_region_id",
-                             month_start(F.col("posting_date")).alias("month"))
-            .agg(F.sum("revenue").alias("revenue")))
-
-
 def approx_distinct_accounts(postings: DataFrame, group_keys=("region", "bu"), log_size: int = 14) -> DataFrame:
     """Estimated distinct accounts per group and month, from one sketch of ``2^log_size`` cells per group."""
     return (postings.groupBy(*group_keys, month_start(F.col("posting_date")).alias("month"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revcast.functions import values as V
 from revcast.functions.months import MonthColumn
-from revcast.operators.dimensions import with_resolution_flags
+from revcast.operators import dimensions
 from revcast.operators.series import merge_series
 
 ident = V.sql_ident
@@ -83,7 +83,7 @@ def history_validation(history: DataFrame, keys, months: list[MonthColumn], dims
     cols = [m.name for m in months]
     copies = distinct_rows(history.select(*dict.fromkeys([*keys, *history.columns])))
     counts = _cell_counts(cols)
-    flagged = with_resolution_flags(copies, dims)
+    flagged = dimensions.with_outcome(copies, dims)
     n = F.col("_copies")
     null_key = F.expr(" OR ".join(f"{ident(k)} IS NULL" for k in keys))
     rows = flagged.agg(
@@ -91,8 +91,8 @@ def history_validation(history: DataFrame, keys, months: list[MonthColumn], dims
         F.sum(counts["null_cells"] * n).alias("null_cell"),
         F.sum(counts["nan_cells"] * n).alias("nan_cell"),
         F.sum(counts["negative_cells"] * n).alias("negative_cell"),
-        F.sum(F.when(~F.col("_product_ok"), n).otherwise(0)).alias("unmatched_product"),
-        F.sum(F.when(~F.col("_pair_ok"), n).otherwise(0)).alias("unmatched_bu_region"),
+        F.sum(F.when(F.size("product_ids") == 0, n).otherwise(0)).alias("unmatched_product"),
+        F.sum(F.when(F.size("bu_region_ids") == 0, n).otherwise(0)).alias("unmatched_bu_region"),
         F.sum(n - 1).alias("repeat_row"),
     )
     # Per series: total rows, and whether every merged month is exactly 0

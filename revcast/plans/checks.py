@@ -9,7 +9,7 @@ from revcast import catalog, session
 from revcast.catalog import GOAL_COLUMN, GOAL_KEYS, SERIES_KEYS
 from revcast.functions.values import zero_if_missing
 from revcast.functions.months import find_month_columns
-from revcast.operators import quality, standardise
+from revcast.operators import holt, quality, standardise
 from revcast.operators.series import long_rows
 from revcast.plans import inputs
 from revcast.sources import sql
@@ -96,3 +96,8 @@ def standardise_history(spark: SparkSession, root: str) -> DataFrame:
     aside.write.parquet(f"{out}/set_aside.parquet")
     clean.write.parquet(f"{out}/account_history.parquet")
     return spark.read.schema(clean.schema).parquet(f"{out}/account_history.parquet")
+
+
+def revenue_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Months whose revenue is far from what their series led to expect."""
+    return holt.outliers(inputs.history_series(spark, root))

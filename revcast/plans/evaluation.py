@@ -8,11 +8,11 @@ Holt-Winters with period 7.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revcast.catalog import BACKTEST_KEYS
-from revcast.operators import backtest, diagnostics
+from revcast.operators import backtest, diagnostics, holt
 from revcast.operators import series as S
 from revcast.plans import inputs
 
@@ -138,3 +138,18 @@ def backtest_horizon_error(spark: SparkSession, root: str) -> DataFrame:
         F.count(err).alias("series"), F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias"))
     return per_month.select("method", "month", ahead.alias("months_ahead"), "series", "rmse", "mae", "bias")
+
+
+def tune_holt_weights(spark: SparkSession, root: str) -> DataFrame:
+    """How well all pairs of Holt's weights forecast three quarters of the last year, and the best pair of each."""
+    panel = inputs.history_series(spark, root, BACKTEST_KEYS)
+    weights = [(a / 10, b / 10) for a in range(1, 10) for b in range(1, 10)]
+    # The last training month of each test.
+    tests = {n: panel.months[n - 1].month for n in (len(panel.months) - 9, len(panel.months) - 6, len(panel.months) - 3)}
+    errors = holt.weight_errors(panel, list(tests), weights)
+    names = spark.createDataFrame([(n, pair, month, a, b) for n, month in tests.items() for pair, (a, b) in enumerate(weights)],
+                                  "cutoff int, pair int, month date, alpha double, beta double")
+    first = F.row_number().over(Window.partitionBy("month").orderBy("total_error", "alpha", "beta")) == 1
+    return errors.join(names, ["cutoff", "pair"]).select(
+        F.col("month").alias("cutoff"), F.col("alpha").cast("decimal(2,1)").alias("alpha"),
+        F.col("beta").cast("decimal(2,1)").alias("beta"), "series", "total_error", first.alias("best"))

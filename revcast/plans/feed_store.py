@@ -7,6 +7,7 @@ Layout under the store folder:
   month and a hash bucket of ``posting_id``;
 * one folder per derived table (monthly fact, group-month totals, series
   cells), partitioned by month and a hash bucket of the table's key;
+* ``quarantine``: feed rows whose names find no ids, with the reason;
 * ``_merges/<run>``: what a merge will write, complete before any table
   changes, so that a merge that was stopped midway is finished by the next one.
 
@@ -164,11 +165,22 @@ class PostingStore:
         """
         if self.dims is None:
             raise ValueError("the store has no dimension tables to resolve names with")
-        bad = dimensions.unresolved(batch.select(*POSTINGS_SCHEMA.names), self.dims) \
-            .select("posting_id", "loaded_at", "region", "bu", "product", "reason")
-        bad.write.mode("overwrite").parquet(self._path(f"quarantine/batch={batch_key}"))
+        self._set_aside(dimensions.with_outcome(batch.select(*POSTINGS_SCHEMA.names), self.dims), batch_key)
         return self.quarantined()
 
+    def _set_aside(self, looked_up: DataFrame, batch_key: str) -> None:
+        bad = looked_up.where(F.col("outcome") != dimensions.LOADED) \
+            .select("posting_id", "loaded_at", "region", "bu", "product", F.col("outcome").alias("reason"))
+        bad.write.mode("overwrite").parquet(self._path(f"quarantine/batch={batch_key}"))
+
+    def _split(self, batch: DataFrame, batch_key: str, folder: str) -> DataFrame:
+        """The batch, read once: its rows are stored by the outcome of their lookups, and those without ids set aside."""
+        looked_up = dimensions.with_outcome(batch, self.dims).select(*batch.columns, "outcome")
+        looked_up.write.partitionBy("outcome").parquet(folder)
+        split = self.spark.read.schema(looked_up.schema).parquet(folder)
+        self._set_aside(split, batch_key)
+        return split.select(*batch.columns)
+
     def quarantined(self) -> DataFrame:
         schema = T.StructType([POSTINGS_SCHEMA["posting_id"], POSTINGS_SCHEMA["loaded_at"], POSTINGS_SCHEMA["region"],
                                POSTINGS_SCHEMA["bu"], POSTINGS_SCHEMA["product"], T.StructField("reason", T.StringType())])
@@ -181,11 +193,21 @@ class PostingStore:
         spark = self.spark
         run = uuid.uuid4().hex[:12]
         self._finish_stopped_merges()
-        incoming = postings.latest_versions(batch.select(*POSTINGS_SCHEMA.names))
+        rows = batch.select(*POSTINGS_SCHEMA.names)
+        if self.dims is None:
+            self._merge(rows, run)
+            return
+        split = self._path(f"_batches/{run}")
+        try:
+            self._merge(self._split(rows, str(batch_id) if batch_id is not None else f"run-{run}", split), run)
+        finally:
+            files.remove_own(spark, split)
+
+    def _merge(self, rows: DataFrame, run: str) -> None:
+        spark = self.spark
+        incoming = postings.latest_versions(rows)
         incoming = incoming.withColumn("month", F.trunc("posting_date", "MM")) \
             .withColumn("bucket", _bucket(["posting_id"], self.buckets))
-        if self.dims is not None:
-            self.quarantine(batch, str(batch_id) if batch_id is not None else f"run-{run}")
         state = self._read("postings", STATE_SCHEMA)
         if state is None:
             # First load: nothing to replace, no partition to merge with.

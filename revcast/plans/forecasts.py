@@ -144,14 +144,13 @@ def forecast_chart_series(spark: SparkSession, root: str) -> DataFrame:
     """History line ('Train') and unclamped Holt line ('Holt-Linear') per series."""
     panel = inputs.history_series(spark, root)
     keys = list(panel.keys)
-    train = S.long_rows(panel.frame, keys, [(m.month, V.sql_ident(m.name)) for m in panel.months],
-                        extra={"line": ["'Train'"] * len(panel.months)})
     wide, months = holt.holt_forecast_wide(panel, HORIZON, zero_skip=False)
-    fitted = wide.where(panel.valid() & ~panel.all_zero())
-    fc = S.long_rows(fitted, keys, [(m, f"f{h}") for h, m in enumerate(months, 1)],
-                     extra={"line": ["'Holt-Linear'"] * HORIZON})
-    cols = [*keys, "line", "month", "value"]
-    return train.select(*cols).unionByName(fc.select(*cols))
+    wide = wide.withColumn("_fitted", panel.valid() & ~panel.all_zero())
+    # One generator writes both lines, so the history is read and merged once.
+    lines = S.long_rows(wide, [*keys, "_fitted"],
+                        [(m.month, V.sql_ident(m.name)) for m in panel.months] + [(m, f"f{h}") for h, m in enumerate(months, 1)],
+                        extra={"line": ["'Train'"] * len(panel.months) + ["'Holt-Linear'"] * HORIZON})
+    return lines.where("_fitted OR line = 'Train'").select(*keys, "line", "month", "value")
 
 
 def forecast_best_method(spark: SparkSession, root: str, test_months: int = 3) -> DataFrame:

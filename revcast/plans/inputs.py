@@ -8,12 +8,12 @@ from revcast import catalog
 from revcast.catalog import SERIES_KEYS
 from revcast.operators.series import SeriesPanel, merge_series
 from revcast.sources.goals import load_goals
-from revcast.sources.history import load_history
+from revcast.sources.history import load_history, read_history
 
 
 def history_rows(spark: SparkSession, root: str, keys=SERIES_KEYS):
-    """Keys and month columns of the stored history, after the schema check."""
-    return load_history(catalog.read_raw(spark, root, "account_history"), keys)
+    """Keys and month columns of the stored history, read with its declared schema."""
+    return load_history(read_history(spark, catalog.table_path(root, "account_history"), keys), keys)
 
 
 def history_series(spark: SparkSession, root: str, keys=SERIES_KEYS,

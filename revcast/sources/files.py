@@ -50,11 +50,13 @@ def replace_partitions(rows: DataFrame, path: str, by: tuple[str, ...], covered:
     be short (months, or months and buckets). Running it again gives the same table.
     """
     spark = rows.sparkSession
+    folders = [f"{path}/" + "/".join(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in zip(by, part))
+               for part in covered]
+    before = {folder: folder_names(spark, folder) for folder in folders}
     (rows.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by)
      .option("partitionOverwriteMode", "dynamic").parquet(path))
-    filled = {tuple(r) for r in rows.select(*by).distinct().collect()}
     nothing = spark.createDataFrame([], rows.drop(*by).schema)
-    for part in set(covered) - filled:
-        folder = "/".join(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in zip(by, part))
-        if exists(spark, f"{path}/{folder}"):
-            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+    for folder, names in before.items():
+        # New files have new names, so a partition with its old ones received no rows.
+        if names and folder_names(spark, folder) == names:
+            nothing.write.mode("overwrite").parquet(folder)
