@@ -16,6 +16,8 @@ Everything is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,19 +37,33 @@ GIVEN_NAMES = (
     ("Иван", "Пётр", "Сергей", "Алексей", "Дмитрий", "Николай", "Михаил", "Андрей"),
     ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина", "Татьяна", "Светлана"),
 )
+#: Words behind a title that make it something else: a senior's job, a contest, an office, a building.
+NO_NAMES = (
+    "Account", "Accountant", "Accounts", "Administrator", "Advisor", "America", "Analyst", "Architect", "Assistant", "Associate",
+    "Backend", "Business", "Cathedral", "Consultant", "Contest", "Coordinator", "Counsel", "Data", "Database", "Designer",
+    "Developer", "Director", "Earth", "Editor", "Engineer", "Engineering", "Executive", "Finance", "Financial", "Frontend",
+    "Hardware", "International", "Lead", "Leader", "Lecturer", "Legal", "Management", "Manager", "Marketing", "Member", "Network",
+    "Nurse", "Officer", "Operations", "Partner", "Principal", "Product", "Program", "Programmer", "Project", "Quality", "Recruiter",
+    "Research", "Researcher", "Sales", "Science", "Scientist", "Security", "Software", "Solutions", "Specialist", "Staff", "Strategy",
+    "Supervisor", "Support", "System", "Systems", "Teacher", "Team", "Technical", "Technician", "Teen", "Tester", "USA", "Universe",
+    "University", "Vice", "Web", "World", "Writer")
 _FIRST = "".join(sorted({title[0] for title in TITLES}))  # looked for first, as most places have none of them
-_TITLE = f"(?=[{_FIRST}])(?:{'|'.join(TITLES)})\\.?[\\s\\xa0]+"
+_TITLE = (f"(?=[{_FIRST}])(?<!Notre[\\s\\xa0-])(?:{'|'.join(TITLES)})\\.?[\\s\\xa0]++"
+          f"(?!(?:{'|'.join(NO_NAMES)})(?![\\p{{L}}\\p{{M}}]))")
 _LETTER = "[\\p{L}\\p{M}]"
 #: Small words before a name's capital.
-_SMALL = ("(?:(?:van|von|vom|zu|zum|zur|der|den|ter|ten|de|del|della|di|da|dos|du|la|las|los|le|bin|ibn|al|el|y)[ \\xa0])*"
+_SMALL = ("(?:(?:van|von|vom|zu|zum|zur|der|den|ter|ten|de|del|della|di|da|dos|du|la|las|los|le|bin|ibn|al|el|y)[ \\xa0])*+"
           "(?:[dl]['’])?")
 #: One name with its small words, hyphens and apostrophes, and the initials before it.
 _NAME = (f"(?:\\p{{Lu}}\\.(?:-|[\\s\\xa0])?(?={_SMALL}\\p{{Lu}}))*+"
          f"{_SMALL}\\p{{Lu}}{_LETTER}*(?:[-'’]\\p{{Lu}}{_LETTER}+)*+")
 _OCTET = "(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)"
-#: Entity types, in the order in which they are tried at each place in a text.
+#: Entity types, in the order in which they are tried at each place in a text. Groups that may repeat without bound
+#: keep what they took (``*+``): going back over it would need a stack as deep as a text is long.
 PATTERNS = {
-    "email": "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)*\\.[A-Za-z]{2,}",
+    # A name of over a hundred parts is taken whole, as it leaves no stack for finding where it should end.
+    "email": "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:(?:\\.[A-Za-z0-9-]++){100}(?:\\.[A-Za-z0-9-]++)*+"
+             "|(?:\\.[A-Za-z0-9-]+){0,99}\\.[A-Za-z]{2,})",
     "ip": f"(?<![\\d.])(?:{_OCTET}\\.){{3}}{_OCTET}(?!\\.?\\d)",
     "secret": "(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
     "access_key": "(?<![0-9A-Za-z])(?:A[KS]IA[0-9A-Z]{16}|(?:sk|pk|ghp|xox[bp])[-_][0-9A-Za-z_-]{20,})(?![0-9A-Za-z])",
@@ -57,14 +73,16 @@ PATTERNS = {
              "|(?<!\\d)(?:\\(\\d{3}\\) ?|\\d{3}[ .-])\\d{3}[ .-]\\d{4})(?!\\d)",
     "national_id": "(?<!\\d)\\d{3}-\\d{2}-\\d{4}(?!\\d)",
     # A line may end behind the first name; further names stand in the same line.
-    "person": f"(?<!\\p{{L}})(?:{_TITLE})+{_NAME}(?:[\\s\\xa0]{_NAME})?"
-              f"(?:[ \\xa0]{_NAME})*",
+    "person": f"(?<!\\p{{L}})(?:{_TITLE})++{_NAME}(?:[\\s\\xa0]{_NAME})?+"
+              f"(?:[ \\xa0]{_NAME})*+",
 }
 ANY = "|".join(PATTERNS.values())
 _ONE_NAME = f"(?<!{_LETTER})\\p{{Lu}}{_LETTER}*"
 #: Every entity holds one of these, and few texts do, so the patterns run on those texts only.
 HINT = f"[0-9@]|A[KS]IA|(?:sk|pk|ghp|xox[bp])[-_]|[a-f]{{32}}|[A-F]{{32}}|{_TITLE}"
 
+#: Characters beyond which an entity's alphabets are only turned; a permutation takes time with the square of its length.
+LONG = 1_000
 #: Symbols that may stand for each other; upper case follows lower case, so case never changes a surrogate.
 DIGITS = ("0123456789",)
 HEX = (*DIGITS, "abcdef", "ABCDEF")
@@ -89,6 +107,12 @@ def _permuted(values: Column, sizes: Column, key: str) -> Column:
     return let(let(values, lambda v: _shift(v, sizes, key, 1, 0)), lambda v: _shift(v, sizes, key, 2, 1))
 
 
+def _turned(text: Column, alphabets: tuple[str, ...], key: str) -> Column:
+    """``text`` with every alphabet turned by a step that the key fixes, which suits texts of any length."""
+    steps = [1 + int(hashlib.sha256(f"{key}/{a.lower()}".encode()).hexdigest(), 16) % (len(a) - 1) for a in alphabets]
+    return F.translate(text, "".join(alphabets), "".join(a[step:] + a[:step] for a, step in zip(alphabets, steps)))
+
+
 def _exchanged(text: Column, alphabets: tuple[str, ...], key: str) -> Column:
     """``text`` with each symbol exchanged for one of its alphabet; other characters stay."""
     def place(c: Column) -> Column:
@@ -112,7 +136,8 @@ def _exchanged(text: Column, alphabets: tuple[str, ...], key: str) -> Column:
             .otherwise(F.struct(F.concat(acc["out"], F.substr(F.get(sets, s["p"]["a"]), F.get(values, acc["k"]) + 1, F.lit(1)))
                                 .alias("out"), (acc["k"] + 1).alias("k"))))["out"])
 
-    return F.when(F.length(text) == 0, text).otherwise(let(placed, rebuilt))
+    return F.when(F.length(text) == 0, text).when(F.length(text) > LONG, _turned(text, alphabets, key)).otherwise(
+        let(placed, rebuilt))
 
 
 def _check_sum(digits: Column) -> Column:
@@ -135,7 +160,7 @@ def _card(entity: Column, key: str) -> Column:
 
 def _names(entity: Column, key: str) -> Column:
     """Each name of a person, ``old``, with its surrogate ``new``, in order; the small words between names aren't listed."""
-    names = F.regexp_replace(entity, f"^(?:{_TITLE})+", "")
+    names = F.regexp_replace(entity, f"^(?:{_TITLE})++", "")
     family = F.regexp_extract(names, f"{_LETTER}+$", 0)
     given = F.regexp_extract(names, f"^(\\p{{Lu}}{_LETTER}+)[\\s\\xa0]", 1)
     step = F.conv(F.substr(F.sha2(F.concat(F.lit(f"{key}/given/"), F.lower(family)), 256), F.lit(1), F.lit(7)), 16, 10)
@@ -156,8 +181,8 @@ def _names(entity: Column, key: str) -> Column:
 
 
 def _person(entity: Column, key: str) -> Column:
-    title = F.regexp_extract(entity, f"^(?:{_TITLE})+", 0)
-    gaps = F.split(F.regexp_replace(entity, f"^(?:{_TITLE})+", ""), _ONE_NAME, -1)
+    title = F.regexp_extract(entity, f"^(?:{_TITLE})++", 0)
+    gaps = F.split(F.regexp_replace(entity, f"^(?:{_TITLE})++", ""), _ONE_NAME, -1)
     return F.concat(title, F.array_join(F.zip_with(
         gaps, _names(entity, key), lambda gap, name: F.concat(gap, F.coalesce(name["new"], F.lit("")))), ""))
 

@@ -288,3 +288,25 @@ def test_related_documents_are_packed_together_wherever_they_are_stored(spark):
     for r in packing.pack(docs.coalesce(1), definition, 2, window=16).collect():  # a window holds two documents
         sequences.setdefault(r.sequence_id, set()).add(r.doc_id % n)
     assert n > 2000 and sum(len(s) == 1 for s in sequences.values()) > 0.95 * n
+
+
+def test_ordinary_words_behind_a_title_stay(spark):
+    texts = ["We hire a Sr Software Engineer. The Software team builds Software.", "Notre Dame Cathedral and Notre-Dame University",
+             "Miss Universe met Miss World", "Sr. Data Scientist, Sr Vice President", "a doctor, the professor and a miss",
+             "Dr. No", "Sra. World"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = privacy.replace_entities(docs, "k").orderBy("doc.doc_id").collect()
+    assert [r.new_text for r in rows[:5]] == texts[:5]
+    assert rows[5].entities == ["Dr. No"] and rows[6].entities == []
+
+
+def test_very_long_entities_need_no_stack(spark):
+    # Made-up texts that repeat what a pattern may repeat.
+    names = " ".join(["Anders", "Bert", "Cem"][i % 3] + "abcdefgh"[i % 8] for i in range(3_000))
+    texts = [f"Mr {names}", "x@" + "label." * 30_000 + "org", "Mr " * 20_000 + "Smith", "Mr " + "de la " * 20_000 + "Cruz",
+             "Dr " + "A. " * 20_000 + "Smith", "Dr Smith" + "-Jones" * 20_000, "1.2.3." * 20_000, "12 34-" * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = privacy.replace_entities(docs, "k").orderBy("doc.doc_id").collect()
+    assert [len(r.entities) for r in rows[:6]] == [1] * 6
+    assert not set(names.split()) & set(rows[0].new_text.split()) and "Smith" not in rows[2].new_text
+    assert all(len(r.new_text) == len(text) for r, text in zip(rows[1:], texts[1:]))
