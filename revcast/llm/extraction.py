@@ -28,7 +28,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("button head iframe math noscript object option script select style svg template textarea title".split())
+HIDDEN = frozenset("button datalist head iframe math noscript object option script select style svg template textarea title".split())
 MAIN_TAGS = frozenset(("article", "main"))
 OTHER_TAGS = frozenset("aside dialog footer form header menu nav".split())
 #: Words in class, id and role that tell what a node is for.
@@ -52,7 +52,9 @@ class Page(HTMLParser):
         self.tag, self.parent, self.words = ["html"], [-1], [frozenset()]
         self.text: dict[int, str] = {}
         self.links: dict[int, int] = {}
-        self.open, self.run, self.linked, self.in_link, self.hidden = [0], [], 0, False, []
+        # Hidden elements that are open, each with the number of blocks around it.
+        self.hidden: list[tuple[str, int]] = []
+        self.open, self.run, self.linked, self.in_link = [0], [], 0, False
         self.feed(html)
         self.close()
         self._end_run()
@@ -71,9 +73,9 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in HIDDEN:
-            self.hidden.append(tag)
+            self.hidden.append((tag, len(self.open)))
         elif tag in BLOCKS:
-            self.hidden = [h for h in self.hidden if h != "head"]  # a head that was never closed ends here
+            self.hidden = [h for h in self.hidden if h[0] != "head"]  # a head that was never closed ends here
             self._end_run()
             while len(self.open) > 1 and self.tag[self.open[-1]] == "p":
                 self.open.pop()
@@ -91,13 +93,16 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in HIDDEN:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag):]
+            names = [name for name, _ in self.hidden]
+            if tag in names:
+                del self.hidden[names.index(tag):]
         elif tag in BLOCKS:
             self._end_run()
             for k in range(len(self.open) - 1, 0, -1):
                 if self.tag[self.open[k]] == tag:
                     del self.open[k:]
+                    # Hidden elements without an end tag end with the block that holds them.
+                    self.hidden = [h for h in self.hidden if h[1] <= k]
                     break
         elif tag == "a":
             self.in_link = False
@@ -161,7 +166,7 @@ class Page(HTMLParser):
 
 
 def train(pages: DataFrame, html: str = "html", sample: int = 400) -> trees.Scorer | None:
-    """Trees fitted to the nodes of at most ``sample`` pages, chosen by hash; None if none marks its main text."""
+    """Trees fitted to the nodes of at most ``sample`` pages that mark their main text, chosen by hash; None if none does."""
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for number, source in enumerate(batch["html"]):
@@ -172,7 +177,8 @@ def train(pages: DataFrame, html: str = "html", sample: int = 400) -> trees.Scor
                         rows[:, TAG_FEATURES] = 0
                     yield pd.DataFrame({"label": labels, "row": pd.Series(rows.tolist(), dtype=object)})
 
-    chosen = (pages.select(F.col(f"`{html}`").cast("string").alias("html")).where("html is not null")
+    chosen = (pages.select(F.col(f"`{html}`").cast("string").alias("html"))
+              .where(F.col("html").rlike(f"(?i)<(?:{'|'.join(sorted(MAIN_TAGS))})[\\s/>]"))
               .withColumn("order", F.xxhash64("html")).orderBy("order").limit(sample))
     examples = stored(chosen.select("html").mapInPandas(nodes, "label double, row array<double>"), "page-nodes")
     if examples.select("label").distinct().count() < 2:
@@ -184,8 +190,8 @@ def main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Main text of every page: ``page`` (the input row) and ``text``.
 
     White space within a block becomes one space, and blocks are joined by one
-    space in page order. Null and empty pages give an empty text. If no page of
-    the training sample marks its main text, all visible text is kept.
+    space in page order. Null and empty pages give an empty text. If no page
+    marks its main text, all visible text is kept.
     """
     scorer = pages.sparkSession.sparkContext.broadcast(train(pages, html))
 

@@ -39,7 +39,6 @@ class WordTokenizer:
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         if self.tokenizer.get_vocab_size() > 1 << 16 or end_id >= 1 << 16:
             raise ValueError("token ids must fit 16 bits")
         self.model, self.end = self.tokenizer.model, end_id.to_bytes(2, "little")

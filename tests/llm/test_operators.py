@@ -136,6 +136,8 @@ def test_packing_keeps_every_token(spark, odd, none):
     definition = read_tokenizer("word_bpe_49k.json").decode()
     exact = Tokenizer.from_str(definition)
     texts = [r[1] for r in ODD] + ["Don't stop, ÉCOLE... it's 42|7 <b>x</b> straße, naïve! Ünï.", "a\x1fb c\xa0d"]
+    marks = [t.content for t in exact.get_added_tokens_decoder().values()]
+    texts += [f"hello {m} x" for m in marks] + [f"a{m}b{m}" for m in marks] + [" ".join(marks)]
     for text in texts:
         ids = exact.encode(text or "", add_special_tokens=False).ids + [2]
         assert np.frombuffer(packing.WordTokenizer(definition, 2).encode(text), "<u2").tolist() == ids
@@ -310,3 +312,19 @@ def test_very_long_entities_need_no_stack(spark):
     assert [len(r.entities) for r in rows[:6]] == [1] * 6
     assert not set(names.split()) & set(rows[0].new_text.split()) and "Smith" not in rows[2].new_text
     assert all(len(r.new_text) == len(text) for r, text in zip(rows[1:], texts[1:]))
+
+
+def test_hidden_elements_without_an_end_tag(spark):
+    lists = "<datalist><option>A<option>B</datalist>", "<div><button>Menu</div>", "<select><option>A<option>B</select>"
+    body = PAGE.format(open="{0}<article>", close="</article>", n=1)
+    pages = spark.createDataFrame([(i, body.replace("{0}", part)) for i, part in enumerate(["", *lists] * 5)], "page_id long, html string")
+    assert {r.text for r in extraction.main_text(pages).collect()} == {
+        "Head 1 Some text & more of it, number 1. And a second paragraph, long enough."}
+
+
+def test_few_marked_pages_among_many_teach_the_trees(spark):
+    pages = [(i, PAGE.format(open="<div>", close="</div>", n=i)) for i in range(3_000)]
+    pages += [(9_000 + i, PAGE.format(open="<article>", close="</article>", n=i)) for i in range(3)]
+    found = extraction.main_text(spark.createDataFrame(pages, "page_id long, html string")).where("page.page_id >= 9000")
+    assert {r.text for r in found.collect()} == {
+        f"Head {n} Some text & more of it, number {n}. And a second paragraph, long enough." for n in range(3)}
