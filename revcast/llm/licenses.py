@@ -1,49 +1,29 @@
 """License notices in documents, found through a positional index of rare words.
 
-Every license template is indexed by the word of its key phrase that is rarest
-in the corpus, and that word's position. Each place of such a word in a text is
-a candidate for its templates. A candidate counts if the key phrase is complete
-and enough of the template's weight stands there. As no template counts without
-its key phrase, this finds every notice of a text, however many it holds.
+The templates are paragraphs of licenses. Each is indexed by its rarest words
+in the corpus with their positions. All places of such words in a text are
+looked up, and postings that agree on where a template would begin are
+intersected: two of them make a candidate. It counts if its key phrase is
+complete and enough of the template's weight stands in place. The index holds
+so many words of a template that no match can have fewer than two of them, so
+every notice of a text is found, however many it holds.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revcast.llm.license_texts import TEMPLATES
 from revcast.llm.storage import as_row
 
 #: Phrases that name a license wherever they stand, and the license's label.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: Wording of common notices: label, words, and the key phrase that must be complete.
-TEMPLATES = (
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-            "public license as published by the free software foundation", "gnu general public license"),
-    ("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
-    ("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license"),
-    ("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
-               "with the license", "apache license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-            "documentation files the software to deal in the software without restriction",
-     "permission is hereby granted free of charge"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
-            "the following conditions are met", "redistribution and use in source and binary forms"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
-            "granted", "permission to use copy modify and or distribute"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
-     "creative commons attribution 4"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
-)
 #: A-Z become a-z and all other ASCII characters but digits and letters separate words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -53,34 +33,47 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORDS).split()
 
 
-@dataclass
 class TemplateIndex:
-    """Templates, the position of each one's rarest key word, and the weight (IDF) of each word."""
+    """The rarest words of each template with their positions, by the weight (IDF) of each word."""
 
-    weights: dict[bytes, float]
-    templates: list[tuple[str, list[bytes], int, int]] = field(default_factory=list)
-    postings: dict[bytes, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
-
-    def __post_init__(self):
+    def __init__(self, weights: dict[bytes, float], least: float = 0.6):
+        """A template matches where at least the share ``least`` of its weight stands in place."""
+        self.weights, self.least = weights, least
+        self.templates: list[tuple[str, list[bytes], int, int, float]] = []
+        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for k, (label, text, phrase) in enumerate(TEMPLATES):
             words, key = text.encode().split(), phrase.encode().split()
-            at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-            self.templates.append((label, words, at, at + len(key)))
-            rarest = max(range(at, at + len(key)), key=lambda i: self.weights.get(words[i], 0.0))
-            self.postings[words[rarest]].append((k, rarest))
-
-    def matches(self, words: list[bytes], least: float = 0.6) -> dict[str, float]:
+            first = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+            self.templates.append((label, words, first, first + len(key), sum(weights.get(w, 0.0) for w in words)))
+            for at in self._rare(words):
+                self.postings[words[at]].append((k, at))
+        #: The rarest word of every phrase: a text without any of them has no notice.
+        phrases = [phrase for _, _, phrase in TEMPLATES] + list(PHRASES)
+        self.telling = {max(phrase.encode().split(), key=lambda w: weights.get(w, 0.0)) for phrase in phrases}
+
+    def _rare(self, words: list[bytes]) -> list[int]:
+        """Positions of the rarest words, so many that the others with one of them are too light for a match."""
+        weight = [self.weights.get(w, 0.0) for w in words]
+        order = sorted(range(len(words)), key=lambda i: -weight[i])
+        left = sum(weight)
+        most, enough = weight[order[0]], self.least * left
+        for n, at in enumerate(order):
+            if n > 1 and left + most < enough:
+                return order[:n]
+            left -= weight[at]
+        return order
+
+    def matches(self, words: list[bytes]) -> dict[str, float]:
         """Labels found and the share of their template's weight that stands in place."""
-        candidates = [(k, i - at) for i, word in enumerate(words) if word in self.postings for k, at in self.postings[word]]
+        votes = Counter((k, i - at) for i, word in enumerate(words) if word in self.postings for k, at in self.postings[word])
         found: dict[str, float] = {}
-        for k, start in candidates:
-            label, template, first, last = self.templates[k]
-            if start + first < 0 or words[start + first:start + last] != template[first:last]:
+        for (k, start), agreeing in votes.items():
+            label, template, first, last, total = self.templates[k]
+            if agreeing < 2 or start + first < 0 or words[start + first:start + last] != template[first:last]:
                 continue
-            total = sum(self.weights.get(w, 0.0) for w in template)
             there = sum(self.weights.get(w, 0.0) for i, w in enumerate(template)
                         if 0 <= start + i < len(words) and words[start + i] == w)
-            if there >= least * total:
+            if there >= self.least * total:
                 found[label] = max(found.get(label, 0.0), min(there / total, 1.0) if total else 1.0)
         return found
 
@@ -101,7 +94,7 @@ def phrase_places(words: list[bytes]) -> dict[str, list[int]]:
 
 def word_weights(docs: DataFrame, text: str = "text") -> dict[bytes, float]:
     """IDF over all documents of each word in the templates; only those few counts reach the driver."""
-    vocabulary = {w for _, words, _ in TEMPLATES for w in words.encode().split()}
+    vocabulary = {w for words in [*PHRASES, *(words for _, words, _ in TEMPLATES)] for w in words.encode().split()}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter = Counter()
@@ -128,8 +121,6 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     and score 0.
     """
     index = docs.sparkSession.sparkContext.broadcast(word_weights(docs, text))
-    #: A template can only match where its key phrase is, so texts without any of these words need no search.
-    telling = {b"license", b"granted", b"redistribution", b"distribute", b"creative", b"cc"}
 
     @F.pandas_udf("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
                   "score double")
@@ -139,7 +130,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
             out = []
             for t in batch:
                 words = words_of(t if isinstance(t, str) else None)
-                if telling.isdisjoint(words):
+                if templates.telling.isdisjoint(words):
                     out.append((len(words), 0, None, None, "", "", 0.0))
                     continue
                 found, matched = phrase_places(words), templates.matches(words)

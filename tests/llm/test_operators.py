@@ -328,3 +328,23 @@ def test_few_marked_pages_among_many_teach_the_trees(spark):
     found = extraction.main_text(spark.createDataFrame(pages, "page_id long, html string")).where("page.page_id >= 9000")
     assert {r.text for r in found.collect()} == {
         f"Head {n} Some text & more of it, number {n}. And a second paragraph, long enough." for n in range(3)}
+
+
+def test_index_finds_every_match_of_a_full_scan():
+    """Texts of template parts, changed here and there, against trying every template at every place."""
+    rng, words = random.Random(8), sorted({w for _, text, _ in licenses.TEMPLATES for w in text.encode().split()})
+    index = licenses.TemplateIndex({w: rng.choice([0.0, 0.3, 2.0, 7.0]) for w in words})
+    for _ in range(150):
+        text = []
+        for _, template, _ in rng.choices(licenses.TEMPLATES, k=3):
+            part = template.encode().split()
+            part = part[rng.randint(0, 4):len(part) - rng.randint(0, 4)]
+            text += [w if rng.random() < 0.95 else rng.choice(words) for w in part] + rng.choices(words, k=rng.randint(0, 5))
+        found = {}
+        for label, template, first, last, total in index.templates:
+            for start in range(-len(template), len(text)):
+                there = [i for i, w in enumerate(template) if 0 <= start + i < len(text) and text[start + i] == w]
+                share = sum(index.weights[template[i]] for i in there)
+                if set(range(first, last)) <= set(there) and share >= 0.6 * total:
+                    found[label] = max(found.get(label, 0.0), min(share / total, 1.0) if total else 1.0)
+        assert index.matches(text) == pytest.approx(found)
