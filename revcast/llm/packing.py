@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from revcast.llm.storage import stored
 
 #: Words whose ids a task remembers; the memory is emptied when it is full.
-KNOWN_WORDS = 450_000
+KNOWN_WORDS = 150_000
 #: Remainders and tokens that share one inverted index; both bound a task's memory.
 SHARD_DOCS, SHARD_TOKENS = 2_000, 8_000_000
 PIECES = ("{key}, start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, "
