@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from revcast.llm.storage import as_row
 
+#: Slices, by hash, in which a language's texts are ranked before all of it is.
+SLICES = 64
 UNDETERMINED = "und"
 #: Letters are parsed in blocks of this length, all blocks of a batch side by side.
 BLOCK = 256
@@ -173,11 +175,13 @@ def sample_labelled(labelled: DataFrame, texts: int = 150, chars: int = 1500) ->
     """
     hashed = labelled.where("lang is not null and text is not null").select(
         "lang", "text", F.xxhash64("lang", "text").alias("hash"))
-    ranked = hashed.select("lang", "hash").distinct().withColumn(
-        "n", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
-    chosen = ranked.where(F.col("n") <= texts).select("lang", "hash")  # a few rows for each language
+    chosen = hashed.select("lang", "hash", F.pmod("hash", F.lit(SLICES)).alias("slice")).distinct()
+    # The first of each slice, then of these few rows, so that no task ranks a whole language.
+    for group in (["lang", "slice"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        chosen = chosen.withColumn("n", place).where(F.col("n") <= texts).drop("n")
     start = F.pmod("hash", F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
-    pieces = hashed.join(F.broadcast(chosen), ["lang", "hash"]).select(
+    pieces = hashed.join(F.broadcast(chosen.drop("slice")), ["lang", "hash"]).select(
         "lang", "hash", F.substring(F.col("text"), start.cast("int"), F.lit(chars)).alias("text"))
     rows = pieces.groupBy("lang", "hash").agg(F.min("text").alias("text")).orderBy("lang", "hash").collect()
     return [(r.lang, r.text) for r in rows]

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.session import work_dir
+from revcast.session import stored
+
+__all__ = ["as_row", "let", "read_table", "stored"]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -13,18 +15,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(frame: DataFrame, job: str) -> DataFrame:
-    """Write ``frame`` once to a new shared folder and read it back.
-
-    Later steps then neither repeat its work nor lose it with an executor,
-    and the planner knows its true size when it chooses a join.
-    """
-    spark = frame.sparkSession
-    folder = work_dir(spark, job)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
-
-
 def as_row(frame: DataFrame, name: str = "doc") -> Column:
     """The whole input row as one struct column, so that added columns can't clash with its names."""
     return F.struct(*[F.col(f"`{c}`") for c in frame.columns]).alias(name)
