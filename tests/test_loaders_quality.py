@@ -67,9 +67,9 @@ def test_history_csv_export_reads_back_exactly(spark, scratch_dir):
 def test_goals_csv_with_quoted_whole_numbers(spark, scratch_dir):
     path = f"{scratch_dir}/goals.csv"
     with open(path, "wb") as f:
-        f.write(b'\xef\xbb\xbf"region","bu","rev_2018_to_be_allocated"\r\n"AAA","BU_A","15000000"\r\n"BBB","BU_B",')
+        f.write(b'\xef\xbb\xbf"region","bu","rev_2018_to_be_allocated"\r\n"Uplands","Lamps","15000000"\r\n"Harbour","Ropes",')
     rows = read_goals_csv(spark, path).collect()
-    assert [tuple(r) for r in rows] == [("AAA", "BU_A", 15000000.0), ("BBB", "BU_B", None)]
+    assert [tuple(r) for r in rows] == [("Uplands", "Lamps", 15000000.0), ("Harbour", "Ropes", None)]
 
 
 def test_report_round_trip_keeps_doubles(spark, scratch_dir):
