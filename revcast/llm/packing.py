@@ -15,6 +15,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 
 from revcast.llm.storage import stored
 
-#: Words whose ids a task remembers; the memory is emptied when it is full.
+#: Words whose ids a worker remembers. When the memory is full, the words it met last, mostly rare ones, make room.
 KNOWN_WORDS = 150_000
 #: Remainders and tokens that share one inverted index; both bound a task's memory.
 SHARD_DOCS, SHARD_TOKENS = 2_000, 8_000_000
@@ -43,36 +44,39 @@ class WordTokenizer:
             raise ValueError("token ids must fit 16 bits")
         self.model, self.end = self.tokenizer.model, end_id.to_bytes(2, "little")
         self.known: dict[str, bytes] = {}
-        self.marks = {m: [token.id for token in self.model.tokenize(m)] for m in ("", *",.;:!?")}
+        self.marks = {m: self._packed(self.model.tokenize(m)) for m in ("", *",.;:!?")}
         # Byte-level vocabularies write unprintable bytes as the characters from 256 on.
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self.shown = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in shown)}
 
+    @staticmethod
+    def _packed(tokens: list) -> bytes:
+        return struct.pack(f"<{len(tokens)}H", *[token.id for token in tokens])
+
     def _word(self, word: str) -> bytes:
         """Ids of one word. Plain western words, most of all new ones, go straight to the model."""
-        stem, mark = (word[:-1], word[-1]) if word[-1:] in self.marks else (word, "")
+        stem, mark = (word[:-1], word[-1]) if word[-1] in self.marks else (word, "")
         if stem.isalpha() and (stem.isascii() or max(stem) <= "\xff"):
             low = stem.lower()
-            tokens = self.model.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(self.shown))
-            ids = [token.id for token in tokens] + self.marks[mark]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = self.known.get(low)  # often known without the mark or the capital letter
+            if ids is None:
+                ids = self._packed(self.model.tokenize(
+                    low if low.isascii() else low.encode().decode("latin-1").translate(self.shown)))
+            return ids + self.marks[mark]
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}H", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian 16-bit ids of ``text`` and the end id; a null text counts as empty."""
-        words = (text or "").split()
-        if any(c in (text or "") for c in "\x1c\x1d\x1e\x1f"):  # str.split drops these, the tokenizer doesn't
-            words = text.split(" ")
+        text = text or ""
+        words = text.split()
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split drops these, the tokenizer doesn't
+            words = [word for word in text.split(" ") if word]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS * 4 // 5))
         known = self.known
-        try:
-            return b"".join(map(known.__getitem__, words)) + self.end
-        except KeyError:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._word(word)
+        for word in set(words).difference(known):
+            known[word] = self._word(word)
         return b"".join(map(known.__getitem__, words)) + self.end
 
 
@@ -98,12 +102,13 @@ def tokenised(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id"
 def document_frequencies(tokens: DataFrame) -> tuple[int, np.ndarray]:
     """Number of documents, and of those that hold each token id; at most 65,536 counts reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((1 << 16) + 1, np.int64)
+        found, last = np.zeros((1 << 16) + 1, np.int64), np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                seen = np.zeros(1 << 16, bool)
-                seen[np.frombuffer(ids.as_buffer(), "<u2")] = True
-                found[:-1] += seen
+            for data in batch.column(0):
+                ids = np.frombuffer(data.as_buffer(), "<u2")
+                place = np.arange(len(ids))
+                last[ids] = place
+                found[ids[last[ids] == place]] += 1  # each id counts once, at its last place
             found[-1] += batch.num_rows
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["id", "n"])
@@ -216,8 +221,10 @@ def pack(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", tex
         for batch in batches:
             yield pd.Series([leading_terms(np.frombuffer(ids, "<u2"), shared.value, mean) for ids in batch], dtype=object)
 
+    # Dealing out by range reads its input twice, so the terms are stored first.
+    related = stored(tokens.withColumn("terms", leading("ids")), "packing-terms")
     # The row number tells equal documents apart, so a large group of them is dealt over several tasks.
-    ordered = (tokens.withColumn("terms", leading("ids")).withColumn("row", F.monotonically_increasing_id())
+    ordered = (related.withColumn("row", F.monotonically_increasing_id())
                .repartitionByRange("terms", "row").sortWithinPartitions("terms", "row").select("key", "ids"))
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
