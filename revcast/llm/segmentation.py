@@ -3,21 +3,24 @@
 A text has many segmentations into the pieces of a SentencePiece model. This
 samples ``k`` different ones, each text's by its own key, as if drawn one by
 one without replacement (Gumbel top-k). The set of all segmentations that
-share their first pieces has a perturbed score, the maximum of its members',
-which can be drawn without listing them. A best-first search over these sets
-reaches the ``k`` highest segmentations: it follows the best set down to one
-segmentation and queues what it passes on the way.
+leave a given one within some span has a perturbed score, the maximum of its
+members', which can be drawn without listing them. A best-first search over
+these sets reaches the ``k`` highest segmentations: it takes the best one of
+the best set and queues what is left of that set, in up to three parts.
 
 Pieces never span a space, so texts are cut into words first, and the lattice
-of each distinct word of a batch is built once.
+of each distinct word of a batch is built once. Long runs without a space are
+cut as well, but only between characters that no piece holds side by side.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -28,8 +31,10 @@ from pyspark.sql import functions as F
 from revcast.llm.storage import as_row
 
 SPACE = "▁"
-#: Words and line breaks; longer runs are cut, and no piece spans a cut.
-_UNITS = re.compile(f"\n|{SPACE}?[^{SPACE}\n]{{1,40}}|{SPACE}")
+#: Words and line breaks.
+_UNITS = re.compile(f"\n|{SPACE}?[^{SPACE}\n]+|{SPACE}")
+#: Characters from which on a word is cut where no piece spans.
+LONG_WORD = 40
 #: Characters handled at once, which bounds a task's memory.
 CHUNK = 4_000_000
 #: Power to which piece probabilities are raised; smaller values sample more unusual segmentations.
@@ -50,6 +55,16 @@ def _uniform(seed: np.ndarray, counter: np.ndarray) -> np.ndarray:
     return ((_mixed(seed ^ _mixed(counter)) >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
+def _numbers(seed: np.uint64) -> Iterator[float]:
+    """Endless numbers between 0 and 1 for the search in one text."""
+    for block in count():
+        yield from _uniform(seed, np.arange(32, dtype=np.uint64) + np.uint64((1 << 61) + (block << 5))).tolist()
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
 class Pieces:
     """The pieces of a model by length, with probabilities that fall with their rank in the vocabulary."""
 
@@ -65,7 +80,8 @@ class Pieces:
                 self.spelled[i] = piece.replace(SPACE, " ").encode()
                 if SPACE not in piece[1:]:
                     normal.append((piece, i, processor.get_score(i)))
-        self.bytes = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.bytes = np.array([processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        self.pairs = np.unique(np.concatenate([self._pairs(p) for p, _, _ in normal] or [np.zeros(0, np.uint64)]))
         self.n, self.tables = n, []
         ranks = 1 - np.array([s for _, _, s in normal])
         scores = -SMOOTHING * np.log(ranks + 100)
@@ -83,6 +99,40 @@ class Pieces:
             self.tables.append((keys[order], np.array([r[1] for r in rows], np.int32)[order],
                                 np.array([r[2] for r in rows])[order]))
 
+    @staticmethod
+    def _pairs(text: str) -> np.ndarray:
+        """Each two neighbouring characters as one number."""
+        codes = _codes(text).astype(np.uint64)
+        return codes[:-1] << np.uint64(32) | codes[1:]
+
+    def units(self, text: str) -> list[str]:
+        """The parts of a text that no piece spans."""
+        found = _UNITS.findall(SPACE + text.replace(" ", SPACE))
+        if max(map(len, found)) <= LONG_WORD:
+            return found
+        out = []
+        for unit in found:
+            if len(unit) > LONG_WORD:
+                cuts = [0, *(np.flatnonzero(~np.isin(self._pairs(unit), self.pairs)) + 1).tolist(), len(unit)]
+                out += [unit[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+            else:
+                out.append(unit)
+        return out
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """Ids with the bytes of characters that have no piece; numbers from ``n`` on stand for these characters."""
+        at = np.flatnonzero(ids >= self.n)
+        if not len(at):
+            return ids
+        text = (ids[at] - self.n).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        spelled = [self.bytes[list(c.encode("utf-8", "surrogatepass"))] for c in text]
+        sizes = np.fromiter(map(len, spelled), np.int64, len(at))
+        repeats = np.ones(len(ids), np.int64)
+        repeats[at] = sizes
+        out = np.repeat(ids, repeats)
+        out[out >= self.n] = np.concatenate(spelled)
+        return out
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation; SentencePiece's leading space is dropped."""
         text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
@@ -94,10 +144,10 @@ class Lattice:
 
     def __init__(self, words: list[str], pieces: Pieces):
         sizes = np.array([len(w) for w in words], np.int64)
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = _codes("".join(words))
         ends = np.cumsum(sizes)
         self.start = ends - sizes
-        left = (np.repeat(ends, sizes) - np.arange(len(codes))).astype(np.uint8)
+        left = (np.repeat(ends, sizes) - np.arange(len(codes))).astype(np.min_scalar_type(int(sizes.max(initial=0))))
         bare = place = np.arange(len(codes), dtype=np.int32)
         keys, found = np.zeros(len(codes), np.uint64), []
         count = np.zeros(len(codes), np.uint8)  # edges found at each place so far
@@ -145,8 +195,12 @@ class Lattice:
         self.upto = share - np.repeat(share[first] - chance[first], counts)
         self.last = bounds[1:] - 1
         self.upto[self.last] = 2.0
-        # Of each edge, the first and last edge at its place.
-        self.head, self.stop = np.repeat(first, counts), np.repeat(self.last, counts)
+
+    def others(self, edge: int, tried: tuple[int, ...]) -> list[int]:
+        """The edges at the place of ``edge``, without it and those ``tried``."""
+        at = int(np.searchsorted(self.last, edge))
+        first = int(self.last[at - 1]) + 1 if at else 0
+        return [e for e in range(first, int(self.last[at]) + 1) if e != edge and e not in tried]
 
     def walk(self, words: np.ndarray, seeds: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random segmentation of each word: its edges, all in order, and how many each word has."""
@@ -171,9 +225,10 @@ class Lattice:
         return path, counts
 
 
-def _truncated(location: np.ndarray, bound: float, draw: np.ndarray) -> np.ndarray:
-    """Gumbel numbers at ``location`` under the condition that they stay below ``bound``."""
-    return -np.logaddexp(-bound, -(location - np.log(-np.log(draw))))
+def _truncated(location: float, bound: float, draw: float) -> float:
+    """A Gumbel number at ``location`` under the condition that it stays below ``bound``."""
+    low, high = sorted((-bound, math.log(-math.log(draw)) - location))
+    return -(high + math.log1p(math.exp(low - high)))
 
 
 def _search(lattice: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], seed: np.uint64, k: int):
@@ -182,63 +237,68 @@ def _search(lattice: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], seed:
     ``walks`` holds a free segmentation of the whole text for each of the ``k``
     results, as edges and the number of edges before each word.
     """
-    tie, found, queue = 0, [], []
-    best = float(-np.log(-np.log(_uniform(np.array([seed]), np.array([1 << 62]))[0])))
-    heapq.heappush(queue, (-best, tie, None, 0, ()))
+    numbers, found, queue, tie = _numbers(seed), [], [], count()
+
+    def left(cost: np.ndarray, lo: int, hi: int, tried: tuple[int, ...]) -> float:
+        """Share of the segmentations alike up to ``lo`` that leave a path before ``hi``, but not by ``tried``."""
+        return -math.expm1(cost[lo] - cost[hi]) - sum(math.exp(lattice.log_p[e]) for e in tried)
+
+    def offer(bound: float, path: np.ndarray, cost: np.ndarray, lo: int, hi: int, tried: tuple[int, ...] = ()) -> None:
+        """Queue the segmentations that leave ``path`` at a place from ``lo`` to before ``hi``; at ``lo`` not by ``tried``."""
+        if tried and not lattice.others(path[lo], tried):
+            lo, tried = lo + 1, ()
+        if lo < hi and (share := left(cost, lo, hi, tried)) > 1e-12:
+            score = _truncated(math.log(share) - cost[lo], bound, next(numbers))
+            heapq.heappush(queue, (-score, next(tie), path, cost, lo, hi, tried))
+
+    heapq.heappush(queue, (math.log(-math.log(next(numbers))), next(tie), None, None, 0, 0, ()))
     while queue and len(found) < k:
-        score, _, base, at, tried = heapq.heappop(queue)
-        score, (free, starts) = -score, walks[len(found)]
-        if base is None:
-            path = free
-        else:
-            # Another piece than those tried at this place, then the rest of the word, then a free walk.
-            options = np.arange(lattice.head[base[at]], lattice.stop[base[at]] + 1)
-            options = options[~np.isin(options, tried)]
+        score, _, base, passed, lo, hi, tried = heapq.heappop(queue)
+        score, (free, starts), at, seen = -score, walks[len(found)], 0, ()
+        path = free
+        if base is not None:
+            # Where to leave the path: the cost up to a place says how many have left it by then.
+            places = lo + np.flatnonzero(np.diff(passed[lo:hi + 1]))
+            gone = sum(math.exp(lattice.log_p[e]) for e in tried) + next(numbers) * left(passed, lo, hi, tried)
+            cost = passed[lo] - math.log(max(1 - gone, 1e-300))
+            at = int(places[min(np.searchsorted(passed[places + 1], cost), len(places) - 1)])
+            seen = (*(tried if at == lo else ()), int(base[at]))
+            # Another piece there, then the rest of the word, then a free walk.
+            options = lattice.others(base[at], seen)
             share = np.cumsum(np.exp(lattice.log_p[options]))
-            draws = _uniform(np.full(64, seed), np.arange(64, dtype=np.uint64) + np.uint64((1 << 61) + (len(found) << 8)))
-            fresh = [int(options[min(np.searchsorted(share, draws[0] * share[-1]), len(options) - 1)])]
+            fresh = [options[min(int(np.searchsorted(share, next(numbers) * share[-1])), len(options) - 1)]]
             while (node := lattice.next[fresh[-1]]) >= 0:
-                edge = lattice.first[node]
-                while draws[len(fresh)] > lattice.upto[edge]:
+                edge, draw = int(lattice.first[node]), next(numbers)
+                while draw > lattice.upto[edge]:
                     edge += 1
-                fresh.append(int(edge))
-            done = int((lattice.next[base[:at]] < 0).sum())  # whole words before this one
-            path = np.concatenate([base[:at], fresh, free[starts[done + 1]:]])
-            tried = (*tried, fresh[0])
-        log_p = lattice.log_p[path]
-        before = np.cumsum(log_p) - log_p
-        found.append((path, float(log_p.sum()), score))
-        # What this path passed by: at each place from here on, all pieces but the one taken.
-        # After 60 nats a set's chance to win is below what a random number can show.
-        near = int(np.searchsorted(-before[at:], 60 - before[at], side="right"))
-        rest = 1 - np.exp(log_p[at:at + near])
-        if tried:
-            rest[0] = 1 - np.exp(lattice.log_p[list(tried)]).sum()
-        open_ = np.flatnonzero(rest > 1e-12)
-        draw = _uniform(np.full(len(open_), seed), open_.astype(np.uint64) + np.uint64((1 << 60) + (len(found) << 40)))
-        scores = _truncated(before[at:][open_] + np.log(rest[open_]), score, draw)
-        for j in np.argsort(-scores, kind="stable")[:k + 1 - len(found)]:
-            tie += 1
-            place = at + int(open_[j])
-            passed = tried if tried and place == at else (int(path[place]),)
-            heapq.heappush(queue, (-float(scores[j]), tie, path, place, passed))
+                fresh.append(edge)
+            done = int(np.count_nonzero(lattice.next[base[:at]] < 0))  # whole words before this one
+            path = np.concatenate([base[:at], np.array(fresh, np.int32), free[starts[done + 1]:]])
+        cost = np.zeros(len(path) + 1)
+        np.cumsum(-lattice.log_p[path], out=cost[1:])
+        found.append((path, -float(cost[-1]), score))
+        offer(score, path, cost, at, len(path), seen)
+        if base is not None:
+            offer(score, base, passed, lo, at, tried if at > lo else ())
+            offer(score, base, passed, at + 1, hi)
     return found, -queue[0][0] if queue else -np.inf
 
 
 def sample(texts: list[str | None], seeds: np.ndarray, pieces: Pieces, k: int) -> list[list[tuple]]:
     """For each text up to ``k`` samples: (ids, log probability, perturbed score, log inclusion probability)."""
-    units = [_UNITS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+    units = [pieces.units(t) if t else [] for t in texts]
     numbers, words = pd.factorize(np.array([u for part in units for u in part], dtype=object))
     if not len(words):
         return [[(np.zeros(0, np.int64), 0.0, 0.0, 0.0)] for _ in texts]
     lattice = Lattice(list(words), pieces)
     sizes = np.array([len(u) for u in units])
     ends = np.cumsum(sizes)
-    own = np.arange(len(numbers)) - np.repeat(ends - sizes, sizes)
+    # Each word draws by the place of its first character, so no two draws of a text share a number.
+    place = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words))[numbers])))
+    own = place[:-1] - np.repeat(place[ends - sizes], sizes)
     walks = []
     for j in range(k):
-        path, counts = lattice.walk(numbers, np.repeat(seeds, sizes), (own.astype(np.uint64) << np.uint64(8))
-                                    + np.uint64(j << 50))
+        path, counts = lattice.walk(numbers, np.repeat(seeds, sizes), own.astype(np.uint64) + np.uint64(j << 50))
         walks.append((path, np.concatenate(([0], np.cumsum(counts)))))
     out = []
     for text, (size, end, seed) in enumerate(zip(sizes, ends, seeds)):
@@ -249,12 +309,8 @@ def sample(texts: list[str | None], seeds: np.ndarray, pieces: Pieces, k: int) -
         found, bound = _search(lattice, mine, seed, k)
         rows = []
         for path, log_p, score in found:
-            ids = lattice.id[path]
-            for place in np.flatnonzero(ids >= pieces.n)[::-1]:
-                spelled = [pieces.bytes[b] for b in chr(ids[place] - pieces.n).encode("utf-8", "surrogatepass")]
-                ids = np.concatenate([ids[:place], spelled, ids[place + 1:]])
             gap = log_p - bound
-            rows.append((ids, log_p, score, gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 700)))))))
+            rows.append((pieces.spell(lattice.id[path]), log_p, score, gap if gap < -30 else float(np.log(-np.expm1(-np.exp(min(gap, 700)))))))
         out.append(rows)
     return out
 

@@ -198,6 +198,43 @@ def test_sampled_segmentations(spark, odd, none):
     assert segmentation.sampled_segmentations(none, model).count() == 0
 
 
+def test_inclusion_chances_of_samples():
+    """Weighted by its chance to be sampled, what is found adds up to all segmentations on average."""
+    pieces = segmentation.Pieces(read_tokenizer("piece_bpe_32k.model"))
+    seeds = segmentation._mixed(np.arange(20_000, dtype=np.uint64))
+    for text in ("to be", "hello"):
+        for k in (2, 4):
+            samples = segmentation.sample([text] * len(seeds), seeds, pieces, k)
+            assert all(len({ids.tobytes() for ids, *_ in rows}) == k for rows in samples)
+            mass = np.mean([sum(math.exp(log_p - inclusion) for _, log_p, _, inclusion in rows) for rows in samples])
+            assert abs(mass - 1) < 0.02
+
+
+def test_segmentations_span_long_runs():
+    pieces = segmentation.Pieces(read_tokenizer("piece_bpe_32k.model"))
+    word = "international" * 30
+    assert pieces.units(word) == [segmentation.SPACE + word]  # no place that every segmentation cuts
+    mixed = "國際é\U0001f600" * 5_000 + word
+    assert "".join(pieces.units(mixed)) == segmentation.SPACE + mixed and len(pieces.units(mixed)) > 5_000
+    ends = set()
+    for seed in range(40):
+        for ids, *_ in segmentation.sample([word, mixed], np.array([seed, seed + 99], np.uint64), pieces, 2)[0]:
+            assert pieces.decode(ids) == word
+            ends.add(40 in np.cumsum([len(pieces.spelled[i]) for i in ids]))
+    assert ends == {True, False}  # pieces may lie across any place
+    assert all(pieces.decode(ids) == mixed for ids, *_ in segmentation.sample([mixed], np.array([7], np.uint64), pieces, 2)[0])
+
+
+def test_words_leave_a_full_memory(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 20)
+    definition = read_tokenizer("word_bpe_49k.json").decode()
+    words, whole = packing.WordTokenizer(definition, 2), Tokenizer.from_str(definition)
+    for n in range(200):
+        text = f"The the, THE. tree{'abcdefghij'[n % 10]} Été{n}! île, don't <|endoftext|> {'xyz' * (n % 7)} \x1c {n}\n\n"
+        assert np.frombuffer(words.encode(text), "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids + [2]
+        assert len(words.known) < 50
+
+
 def test_url_rules_and_trees(spark):
     pages = [(i, f"http://{'cheap-pills-99' if i % 2 else 'news'}.example.org/{'x1-' * (i % 2) * 9}a{i}") for i in range(200)]
     pages += [(900, None), (901, "no scheme"), (902, "HTTP://WWW.Bad.Example.ORG/p?q=://"), (903, "http://x.bad.example.org")]
