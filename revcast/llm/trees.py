@@ -1,4 +1,4 @@
-"""Gradient-boosted trees: training on a bounded sample with Spark ML, and scoring inside Python tasks."""
+"""Gradient-boosted trees: training with Spark ML, and scoring inside Python tasks."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 
 
-def fit(sample: DataFrame, iterations: int = 8, depth: int = 4) -> GBTClassificationModel:
+def fit(examples: DataFrame, iterations: int = 8, depth: int = 4) -> GBTClassificationModel:
     """Fit trees to ``features`` (vector) and ``label`` (0.0 or 1.0)."""
-    return GBTClassifier(maxIter=iterations, maxDepth=depth, stepSize=0.3, seed=7).fit(sample)
+    return GBTClassifier(maxIter=iterations, maxDepth=depth, stepSize=0.3, seed=7).fit(examples)
 
 
 class Scorer:
