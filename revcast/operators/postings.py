@@ -3,8 +3,9 @@
 A posting may arrive several times: exact re-deliveries (identical rows) and
 corrections (same ``posting_id``, later ``loaded_at``). The valid version is
 the one with the greatest ``loaded_at``. Keeping it is an aggregation by
-``posting_id`` with map-side combine, so re-deliveries collapse before the
-shuffle and the result does not depend on the order rows are read in.
+``posting_id``, so the result does not depend on the order rows are read in.
+The rows are dealt out by ``posting_id`` first: few postings arrive twice, and
+combining before the shuffle would sort all rows that a task reads in memory.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from revcast.operators.series import long_rows
 def latest_versions(postings: DataFrame, id_col: str = "posting_id", order_col: str = "loaded_at") -> DataFrame:
     """One row per ``id_col``: the row with the greatest ``order_col``, columns unchanged."""
     others = [c for c in postings.columns if c != id_col]
-    latest = postings.groupBy(id_col).agg(F.max_by(F.struct(*others), order_col).alias("_v"))
+    latest = postings.repartition(id_col).groupBy(id_col).agg(F.max_by(F.struct(*others), order_col).alias("_v"))
     return latest.select(id_col, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
@@ -36,7 +37,8 @@ def series_wide(cells: DataFrame, months: list[date], keys=SERIES_KEYS, month_co
     """One row per series: keys and one ``rev_YYYY_MM`` column per month (0 where empty).
 
     ``cells`` may hold postings (with a month column) or pre-summed cells;
-    the sums are partial-aggregated before the shuffle on the keys.
+    the sums are partial-aggregated before the shuffle on the keys, unless the
+    cells are already dealt out by them.
     """
     q = V.sql_ident
     aggs = [F.expr(f"coalesce(sum(CASE WHEN {q(month_col)} = DATE'{m.isoformat()}' THEN {q(value_col)} END), 0.0D)")

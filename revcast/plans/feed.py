@@ -113,7 +113,8 @@ def stream_monthly_series(spark: SparkSession, root: str) -> DataFrame:
     """The per-account, per-product monthly series table kept current from the stream."""
     store = feed_stream.stream_store(spark, _feed_stream(spark, root), session.work_dir(spark, "stream_series"),
                                      [feed_store.series_cells_table()])
-    wide = postings.series_wide(store.table("series_cells"), list(HISTORY_MONTHS))
+    # A series has one cell a month, so combining cells before the shuffle would only fill the tasks' memory.
+    wide = postings.series_wide(store.table("series_cells").repartition(*SERIES_KEYS), list(HISTORY_MONTHS))
     return postings.series_long(wide, list(HISTORY_MONTHS))
 
 

@@ -91,7 +91,8 @@ def series_cells_table() -> Derived:
         return rows.select(*keys, "revenue")
 
     def aggregate(rows):
-        return rows.groupBy(*keys).agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+        # Nearly as many cells as postings: combining them before the shuffle would only fill the tasks' memory.
+        return rows.repartition(*keys).groupBy(*keys).agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
 
     schema = T.StructType([T.StructField("region", T.StringType()), T.StructField("bu", T.StringType()),
                            T.StructField("master_account_id", T.LongType()), T.StructField("product", T.StringType()),

@@ -163,3 +163,15 @@ def test_corrections_against_brute_force(spark):
         got = out[k]
         assert (got["postings"], got["corrected"], got["first_revenue"], got["latest_revenue"]) == (n, c, f, l)
         assert got["restated"] == l - f
+
+
+def test_rows_are_not_sorted_before_they_are_dealt_out(spark):
+    plan = postings.latest_versions(feed_df(spark))._jdf.queryExecution().executedPlan().toString()
+    after, exchange, before = plan.partition("Exchange")
+    assert "Aggregate" in after and exchange and "Aggregate" not in before and "Sort" not in before
+
+
+def test_series_cells_are_not_combined_before_they_are_dealt_out(spark):
+    cells = feed_store.series_cells_table().aggregate(postings.with_month(feed_df(spark)))
+    after, exchange, before = cells._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert "Aggregate" in after and exchange and "Aggregate" not in before
