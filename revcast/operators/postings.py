@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.catalog import SERIES_KEYS
@@ -28,22 +28,44 @@ def latest_versions(postings: DataFrame, id_col: str = "posting_id", order_col:
     return latest.select(id_col, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
+def known_and_latest(postings: DataFrame, known: Column, id_col: str = "posting_id",
+                     order_col: str = "loaded_at") -> DataFrame:
+    """The latest version of each posting among the rows where ``known`` holds, and among all rows.
+
+    Both come from one shuffle of the rows. ``is_known`` and ``is_latest`` tell
+    which of the two a row is; a version that is both comes once.
+    """
+    others = F.struct(*[c for c in postings.columns if c != id_col])
+    versions = postings.repartition(id_col).groupBy(id_col).agg(
+        F.max_by(others, F.when(known, F.col(order_col))).alias("k"), F.max_by(others, order_col).alias("l"))
+    rows = versions.selectExpr(id_col, f"""inline(CASE
+        WHEN k.{order_col} = l.{order_col} THEN array(struct(l AS v, true AS is_known, true AS is_latest))
+        WHEN k IS NULL THEN array(struct(l AS v, false AS is_known, true AS is_latest))
+        ELSE array(struct(k AS v, true AS is_known, false AS is_latest), struct(l AS v, false AS is_known, true AS is_latest))
+        END)""")
+    return rows.select(id_col, "v.*", "is_known", "is_latest")
+
+
 def with_month(postings: DataFrame, date_col: str = "posting_date", name: str = "month") -> DataFrame:
     return postings.withColumn(name, month_start(F.col(date_col)))
 
 
+def month_sums(months: list[date], month_col: str = "month", value_col: str = "revenue", prefix: str = "") -> list[Column]:
+    """One sum of ``value_col`` per month (0 where empty), named ``rev_YYYY_MM`` after ``prefix``."""
+    q = V.sql_ident
+    return [F.expr(f"coalesce(sum(CASE WHEN {q(month_col)} = DATE'{m.isoformat()}' THEN {q(value_col)} END), 0.0D)")
+            .alias(prefix + month_label(m)) for m in months]
+
+
 def series_wide(cells: DataFrame, months: list[date], keys=SERIES_KEYS, month_col: str = "month",
-                value_col: str = "revenue") -> DataFrame:
+                value_col: str = "revenue", extra_aggs: list[Column] = ()) -> DataFrame:
     """One row per series: keys and one ``rev_YYYY_MM`` column per month (0 where empty).
 
     ``cells`` may hold postings (with a month column) or pre-summed cells;
     the sums are partial-aggregated before the shuffle on the keys, unless the
-    cells are already dealt out by them.
+    cells are already dealt out by them. ``extra_aggs`` come after the months.
     """
-    q = V.sql_ident
-    aggs = [F.expr(f"coalesce(sum(CASE WHEN {q(month_col)} = DATE'{m.isoformat()}' THEN {q(value_col)} END), 0.0D)")
-            .alias(month_label(m)) for m in months]
-    return cells.groupBy(*keys).agg(*aggs)
+    return cells.groupBy(*keys).agg(*month_sums(months, month_col, value_col), *extra_aggs)
 
 
 def series_long(wide: DataFrame, months: list[date], keys=SERIES_KEYS) -> DataFrame:

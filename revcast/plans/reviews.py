@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from revcast import catalog, session
 from revcast.catalog import GOAL_KEYS, HISTORY_MONTHS, SERIES_KEYS
 from revcast.functions import values as V
-from revcast.functions.months import month_label, month_start
+from revcast.functions.months import MonthColumn, month_label, month_start
 from revcast.operators import allocation, postings
-from revcast.operators.series import long_rows, merge_series
-from revcast.plans import feed, inputs, planning
+from revcast.operators.series import SeriesPanel, long_rows, merge_series
+from revcast.plans import inputs, planning
 from revcast.sources.feed import read_postings
 
 
@@ -77,17 +77,34 @@ def allocation_backtest(spark: SparkSession, root: str) -> DataFrame:
 def plan_revision(spark: SparkSession, root: str, as_of: str = "2018-01-01 00:00:00Z") -> DataFrame:
     """Every series' yearly target planned from the postings loaded before ``as_of``, and from all of them.
 
-    A target is NULL where the series isn't in that plan.
+    A target is NULL where the series isn't in that plan. Both plans are made
+    side by side, from one pass over the feed: a series that isn't in a plan has
+    no revenue there, so it forecasts 0 and takes no part of a goal.
     """
     rows = read_postings(spark, catalog.table_path(root, "revenue_postings"))
+    versions = postings.known_and_latest(rows, F.col("loaded_at") < F.lit(as_of).cast("timestamp"))
+    # A version that is known and latest counts in both plans.
+    cells = postings.with_month(versions).select(
+        *SERIES_KEYS, "month", "is_known", "is_latest", F.when(F.col("is_known"), F.col("revenue")).alias("old"),
+        F.when(F.col("is_latest"), F.col("revenue")).alias("new"))
+    series = postings.series_wide(cells, HISTORY_MONTHS, value_col="new", extra_aggs=[
+        *postings.month_sums(HISTORY_MONTHS, value_col="old", prefix="old_"),
+        F.max("is_known").alias("in_old"), F.max("is_latest").alias("in_new")])
+    carried = ["in_old", "in_new"]
+    for plan, prefix in (("new", ""), ("old", "old_")):
+        months = tuple(MonthColumn(prefix + month_label(m), m) for m in HISTORY_MONTHS)
+        others = [f"old_{month_label(m)}" for m in HISTORY_MONTHS] if plan == "new" else []
+        forecast = planning.method_forecasts(SeriesPanel(series, SERIES_KEYS, months), carry=[*carried, *others])
+        series = forecast.select(*SERIES_KEYS, *carried, *others, V.total([f"f{h}" for h in range(1, 13)]).alias(f"{plan}_year"))
+        carried.append(f"{plan}_year")
+    # Shares of a goal are in proportion to the forecast, so a year's target follows from the year's forecast.
+    targets = session.stored(series, "plan-revision")
     goals = inputs.goals(spark, root)
-    plans = []
-    for name, known in (("old_target", rows.where(F.col("loaded_at") < F.lit(as_of).cast("timestamp"))),
-                        ("new_target", rows)):
-        plan = feed.plan_from_postings(spark, known, goals, f"plan-revision-{name}")
-        plans.append(plan.select(*SERIES_KEYS, V.total(plan.columns[len(SERIES_KEYS):]).alias(name)))
-    both = plans[0].unionByName(plans[1], allowMissingColumns=True)
-    return both.groupBy(*SERIES_KEYS).agg(F.sum("old_target").alias("old_target"), F.sum("new_target").alias("new_target"))
+    kept = [*SERIES_KEYS, *carried]
+    for plan in ("old", "new"):
+        targets = allocation.allocate(targets, goals, kept, [f"{plan}_year"], out_cols=[f"{plan}_target"])
+        kept.append(f"{plan}_target")
+    return targets.select(*SERIES_KEYS, *[F.when(F.col(f"in_{p}"), F.col(f"{p}_target")).alias(f"{p}_target") for p in ("old", "new")])
 
 
 def reconcile_history_feed(spark: SparkSession, root: str, tolerance: float = 0.005) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from revcast import catalog
+from revcast import catalog, session
 from revcast.plans import checks, feed, forecasts, planning, reviews
 from revcast.plans.sql import oracle_queries
 from tests.helpers import history_rows, panel_of
@@ -57,6 +58,34 @@ def test_plan_revision(spark, data_dir):
     assert now.count() == feed.forecast_from_postings(spark, root).count()
 
 
+def test_plan_revision_equals_two_plans(spark, scratch_dir, monkeypatch):
+    # Made-up feed: a correction that moves a posting to another series, one of the amount, a late posting, missing names.
+    day = lambda y, m: datetime(y, m, 9, tzinfo=timezone.utc)
+    rows = [(100 * k + m, k, "R", "B", "P", date(2016 + m // 12, m % 12 + 1, 3), float(k * 50 + m), day(2017, 6))
+            for k in (1, 2, 3) for m in range(24)]
+    rows += [(100, 1, "R", "B", "moved", date(2016, 1, 3), 70.0, day(2018, 2)), (205, 2, "R", "B", "P", date(2016, 6, 3), 9.0, day(2018, 3)),
+             (900, 4, "R", None, "late", date(2017, 12, 3), 5.0, day(2018, 4)), (100, 1, "R", "B", "P", date(2016, 1, 3), 50.0, day(2017, 6))]
+    rows += [(1000 + m, 5, "R", "B", "gone", date(2017, m, 3), 40.0, day(2017, 6)) for m in range(1, 13)]
+    rows += [(1000 + m, 5, "R", "B", None, date(2017, m, 3), 40.0, day(2018, 6)) for m in range(1, 13)]
+    known = spark.createDataFrame(rows, catalog.POSTINGS_SCHEMA)
+    goals = spark.createDataFrame([("R", "B", 1200.0)], catalog.GOALS_SCHEMA)
+    known.write.parquet(f"{scratch_dir}/revenue_postings.parquet")
+    goals.write.parquet(f"{scratch_dir}/revenue_goals.parquet")
+    written, stored = [], session.stored
+    monkeypatch.setattr(session, "stored", lambda frame, job: written.append(
+        frame._jdf.queryExecution().executedPlan().toString()) or stored(frame, job))
+    revised = reviews.plan_revision(spark, scratch_dir)
+    assert sum(plan.count("Exchange hashpartitioning(posting_id") for plan in written) == 1  # the feed is shuffled once
+    got = {tuple(r[k] for k in KEYS): (r.old_target, r.new_target) for r in revised.collect()}
+    plans = []
+    for part in (known.where("loaded_at < timestamp'2018-01-01 00:00:00Z'"), known):
+        plan = feed.plan_from_postings(spark, part, goals, "revision-test")
+        plans.append({tuple(r[k] for k in KEYS): sum(r[len(KEYS):]) for r in plan.collect()})
+    assert set(got) == set(plans[0]) | set(plans[1]) and len(got) == 7
+    for key, targets in got.items():
+        assert targets == tuple(pytest.approx(p[key]) if key in p else None for p in plans)
+
+
 def test_forecast_intervals(spark, data_dir):
     rows = [("R", "B", 1, "line", [10 + 2 * t for t in range(1, 25)]), ("R", "B", 1, "zero", [0] * 24),
             ("R", "B", 1, "gap", [None] + [1] * 23), ("R", "B", 1, "odd", [(7 * t) % 11 for t in range(24)])]
