@@ -205,5 +205,7 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFr
             found, scores = predict(parser.value, [None if t is None else str(t) for t in batch])
             yield pd.DataFrame({"lang_pred": pd.Series(found, dtype=object), "score": scores})
 
-    found = docs.select(as_row(docs)).withColumn("found", languages(F.col(f"doc.`{text}`")))
+    # A filter on the result would be moved below it and parse every text again, in a second Python worker per task,
+    # if the function counted as deterministic.
+    found = docs.select(as_row(docs)).withColumn("found", languages.asNondeterministic()(F.col(f"doc.`{text}`")))
     return found.select("doc", "found.lang_pred", "found.score")

@@ -19,6 +19,12 @@ def test_stages_keep_the_columns_of_documents(spark, data_dir):
     assert corpus_pipeline.run(spark, root).count() == packed.count()
 
 
+def test_each_text_is_parsed_once_for_its_language(spark):
+    docs = spark.createDataFrame([(1, "one two three", "en"), (2, "uno dos tres", None)], "doc_id long, text string, lang string")
+    found = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     # Made up for the test: missing and repeated ids.
     texts = ["the quick brown fox jumps over a lazy dog", "seven ships sailed south before the storm came",
