@@ -16,10 +16,12 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,12 @@ from tokenizers import Tokenizer
 
 from revcast.llm.storage import stored
 
-#: Words whose ids a worker remembers. When the memory is full, the words it met last, mostly rare ones, make room.
-KNOWN_WORDS = 150_000
+#: Words whose ids a worker remembers from one slice of texts to the next; those it met last, mostly rare ones, make room.
+KNOWN_WORDS = 50_000
+#: Runs of punctuation after words whose ids a worker remembers.
+KNOWN_MARKS = 5_000
+#: Bytes of text that are tokenised at once; bounds a task's memory.
+SLICE_BYTES = 1 << 24
 #: Remainders and tokens that share one inverted index; both bound a task's memory.
 SHARD_DOCS, SHARD_TOKENS = 2_000, 8_000_000
 PIECES = ("{key}, start long, length long, ids binary, ids_crc32 long, doc_tokens long, sequence_id long, "
@@ -44,40 +50,51 @@ class WordTokenizer:
             raise ValueError("token ids must fit 16 bits")
         self.model, self.end = self.tokenizer.model, end_id.to_bytes(2, "little")
         self.known: dict[str, bytes] = {}
-        self.marks = {m: self._packed(self.model.tokenize(m)) for m in ("", *",.;:!?")}
+        self.marks: dict[str, bytes] = {}
         # Byte-level vocabularies write unprintable bytes as the characters from 256 on.
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self.shown = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in shown)}
 
-    @staticmethod
-    def _packed(tokens: list) -> bytes:
-        return struct.pack(f"<{len(tokens)}H", *[token.id for token in tokens])
-
-    def _word(self, word: str) -> bytes:
-        """Ids of one word. Plain western words, most of all new ones, go straight to the model."""
-        stem, mark = (word[:-1], word[-1]) if word[-1] in self.marks else (word, "")
-        if stem.isalpha() and (stem.isascii() or max(stem) <= "\xff"):
-            low = stem.lower()
-            ids = self.known.get(low)  # often known without the mark or the capital letter
-            if ids is None:
-                ids = self._packed(self.model.tokenize(
-                    low if low.isascii() else low.encode().decode("latin-1").translate(self.shown)))
-            return ids + self.marks[mark]
+    def _whole(self, word: str) -> bytes:
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}H", *ids)
 
-    def encode(self, text: str | None) -> bytes:
-        """Little-endian 16-bit ids of ``text`` and the end id; a null text counts as empty."""
-        text = text or ""
-        words = text.split()
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # str.split drops these, the tokenizer doesn't
-            words = [word for word in text.split(" ") if word]
+    def _word(self, word: str) -> bytes:
+        """Ids of one word. Plain western words go straight to the model, and are remembered without marks and capitals."""
+        stem = word.rstrip(punctuation)
+        if not stem.isalpha() or not stem.isascii() and max(stem) > "\xff":
+            return self._whole(word)
+        low = stem.lower()
+        ids = self.known.get(low)
+        if ids is None:
+            tokens = self.model.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(self.shown))
+            ids = self.known[low] = struct.pack(f"<{len(tokens)}H", *[token.id for token in tokens])
+        if len(stem) == len(word):
+            return ids
+        mark = word[len(stem):]
+        if mark not in self.marks:
+            if len(self.marks) > KNOWN_MARKS:
+                self.marks.clear()
+            self.marks[mark] = self._whole(mark)
+        return ids + self.marks[mark]
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Little-endian 16-bit ids of each text and the end id; null texts count as empty."""
+        # Only ASCII white space parts words here; the tokenizer itself drops what else there is of it.
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        ids = pa.array([*map(self._word, words.dictionary.to_pylist()), self.end], pa.large_binary())
         if len(self.known) > KNOWN_WORDS:
             self.known = dict(islice(self.known.items(), KNOWN_WORDS * 4 // 5))
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words)) + self.end
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        # Each text's words and then the end id, all in a row: their bytes are those of the texts.
+        row = ids.take(pa.array(np.insert(words.indices.to_numpy(), ends, len(ids) - 1)))
+        at = np.frombuffer(row.buffers()[1], np.int64)[np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(at), row.buffers()[2]])
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of one text, as in ``encode_all``."""
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
 
 
 @lru_cache(maxsize=1)
@@ -90,13 +107,16 @@ def tokenised(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id"
     """Columns ``key`` and ``ids``: each document's tokens as little-endian 16-bit ids, ending with ``end_id``."""
     held = docs.sparkSession.sparkContext.broadcast(definition)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(held.value, end_id)
         for batch in batches:
-            yield pd.Series([tokenizer.encode(t if isinstance(t, str) else None) for t in batch], dtype=object)
+            part = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy().astype(np.int64)) // SLICE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+            ids = [tokenizer.encode_all(batch[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.concat_arrays(ids).cast(pa.binary())
 
-    return docs.select(F.col(f"`{key}`").alias("key"), encode(F.col(f"`{text}`")).alias("ids"))
+    return docs.select(F.col(f"`{key}`").alias("key"), encode(F.col(f"`{text}`").cast("string")).alias("ids"))
 
 
 def document_frequencies(tokens: DataFrame) -> tuple[int, np.ndarray]:

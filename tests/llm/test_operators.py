@@ -5,8 +5,10 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -235,6 +237,19 @@ def test_words_leave_a_full_memory(monkeypatch):
         assert len(words.known) < 50
 
 
+def test_forms_of_a_word_are_tokenised_once():
+    definition = read_tokenizer("word_bpe_49k.json").decode()
+    words, whole, asked = packing.WordTokenizer(definition, 2), Tokenizer.from_str(definition), []
+    model = words.model
+    words.model = SimpleNamespace(tokenize=lambda word: asked.append(word) or model.tokenize(word))
+    texts = ["Zebras, zebras. ZEBRAS?!", None, "", " zebras### (zebras) zebras\x85zebras's\n"]
+    found = [words.encode(text) for text in texts]
+    assert words.encode_all(pa.array(["left out", *texts])[1:]).to_pylist() == found
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [
+        whole.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
+    assert asked == ["zebras"]
+
+
 def test_url_rules_and_trees(spark):
     pages = [(i, f"http://{'cheap-pills-99' if i % 2 else 'news'}.example.org/{'x1-' * (i % 2) * 9}a{i}") for i in range(200)]
     pages += [(900, None), (901, "no scheme"), (902, "HTTP://WWW.Bad.Example.ORG/p?q=://"), (903, "http://x.bad.example.org")]
