@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from revcast.llm.storage import stored
+from revcast.llm.storage import stored, stored_meanwhile
 
 #: Words whose ids a worker remembers from one slice of texts to the next; those it met last, mostly rare ones, make room.
 KNOWN_WORDS = 50_000
@@ -92,6 +92,12 @@ class WordTokenizer:
         at = np.frombuffer(row.buffers()[1], np.int64)[np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))]
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(at), row.buffers()[2]])
 
+    def encode_slices(self, texts: pa.Array) -> pa.Array:
+        """``encode_all`` in slices of about ``SLICE_BYTES`` of text, as binary values."""
+        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([self.encode_all(texts[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]).cast(pa.binary())
+
     def encode(self, text: str | None) -> bytes:
         """Ids of one text, as in ``encode_all``."""
         return self.encode_all(pa.array([text], pa.string()))[0].as_py()
@@ -111,10 +117,9 @@ def tokenised(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id"
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(held.value, end_id)
         for batch in batches:
-            part = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy().astype(np.int64)) // SLICE_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
-            ids = [tokenizer.encode_all(batch[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.concat_arrays(ids).cast(pa.binary())
+            yield tokenizer.encode_slices(batch)
+            # Workers live on through later stages, and Arrow would keep what a batch took.
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(f"`{key}`").alias("key"), encode(F.col(f"`{text}`").cast("string")).alias("ids"))
 
@@ -229,20 +234,20 @@ def pack(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", tex
     if window & (window - 1):
         raise ValueError("window must be a power of two")
     kind = docs.select(F.col(f"`{key}`").alias("key")).schema["key"].dataType
-    tokens = stored(tokenised(docs, definition, end_id, key, text), "packing-tokens")
-    total, counts = document_frequencies(tokens)
-    weights = np.log1p((total - counts + 0.5) / (counts + 0.5))
-    idf = docs.sparkSession.sparkContext.broadcast(weights)
-    shared = docs.sparkSession.sparkContext.broadcast(np.where(counts > 1, weights, 0.0))  # a lone term relates nothing
-    mean = tokens.agg(F.avg(F.length("ids") / 2)).first()[0] or 1.0
-
-    @F.pandas_udf("binary")
-    def leading(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([leading_terms(np.frombuffer(ids, "<u2"), shared.value, mean) for ids in batch], dtype=object)
-
-    # Dealing out by range reads its input twice, so the terms are stored first.
-    related = stored(tokens.withColumn("terms", leading("ids")), "packing-terms")
+    with stored_meanwhile(tokenised(docs, definition, end_id, key, text), "packing-tokens") as tokens:
+        total, counts = document_frequencies(tokens)
+        weights = np.log1p((total - counts + 0.5) / (counts + 0.5))
+        idf = docs.sparkSession.sparkContext.broadcast(weights)
+        shared = docs.sparkSession.sparkContext.broadcast(np.where(counts > 1, weights, 0.0))  # a lone term relates nothing
+        mean = tokens.agg(F.avg(F.length("ids") / 2)).first()[0] or 1.0
+
+        @F.pandas_udf("binary")
+        def leading(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                yield pd.Series([leading_terms(np.frombuffer(ids, "<u2"), shared.value, mean) for ids in batch], dtype=object)
+
+        # Dealing out by range reads its input twice, so the terms are stored first.
+        related = stored(tokens.withColumn("terms", leading("ids")), "packing-terms")
     # The row number tells equal documents apart, so a large group of them is dealt over several tasks.
     ordered = (related.withColumn("row", F.monotonically_increasing_id())
                .repartitionByRange("terms", "row").sortWithinPartitions("terms", "row").select("key", "ids"))

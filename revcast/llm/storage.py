@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.session import stored
+from revcast.session import stored, work_dir
+from revcast.sources.files import remove_own, store_once
+
+__all__ = ["as_row", "let", "read_table", "stored", "stored_meanwhile"]
+
 
-__all__ = ["as_row", "let", "read_table", "stored"]
+@contextmanager
+def stored_meanwhile(frame: DataFrame, job: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a ``with`` block: the folder is removed at its end, so nothing evaluated later may read it."""
+    folder = work_dir(frame.sparkSession, job)
+    try:
+        yield store_once(frame, folder)
+    finally:
+        remove_own(frame.sparkSession, folder)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -18,6 +18,8 @@ from revcast.llm import (extraction, language, licenses, packing, privacy, quali
                          vector_search)
 from revcast.llm.queries import read_tokenizer
 from revcast.llm.storage import read_table
+from revcast.session import checkpoint_root
+from revcast.sources.files import folder_names
 
 DOCS = "doc_id long, text string, lang string, source string, n_words long, fp long"
 #: Made up for the tests: odd texts, two equal ones, and columns whose names the operators use themselves.
@@ -160,6 +162,15 @@ def test_packing_keeps_every_token(spark, odd, none):
     assert packing.pack(none, definition, 2).count() == 0
 
 
+def test_packing_leaves_one_stored_copy_of_the_tokens(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "concat('tale ', id) AS text")
+    root = checkpoint_root(spark)
+    before = set(folder_names(spark, root))
+    packed = packing.pack(docs, read_tokenizer("word_bpe_49k.json").decode(), 2)
+    assert {name.rpartition("-")[0] for name in set(folder_names(spark, root)) - before} == {"packing-terms"}
+    assert packed.select("doc_id").distinct().count() == 20
+
+
 def test_packing_finds_related_documents():
     docs = [np.array(x, np.uint16) for x in ([1, 2, 3], [9, 9, 8], [2, 3, 4], [7, 8, 9])]
     index = packing.Index(docs, np.ones(1 << 16))
