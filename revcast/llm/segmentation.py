@@ -33,20 +33,27 @@ from revcast.llm.storage import as_row
 SPACE = "▁"
 #: Words and line breaks.
 _UNITS = re.compile(f"\n|{SPACE}?[^{SPACE}\n]+|{SPACE}")
+#: Marks where a text is cut; no valid text holds it.
+_CUT = "\ud800"
 #: Characters from which on a word is cut where no piece spans.
 LONG_WORD = 40
 #: Characters handled at once, which bounds a task's memory.
 CHUNK = 4_000_000
 #: Power to which piece probabilities are raised; smaller values sample more unusual segmentations.
 SMOOTHING = 0.3
-_BASE = np.uint64(0x100000001B3)
+#: Words that draw their pieces together; few enough for the processor's cache.
+TOGETHER = 8_192
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Numbers drawn at once for the search in a text.
+_DRAWN = 32
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Well-mixed 64 bits of each counter."""
-    x = x.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    x = x.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x ^= x >> np.uint64(shift)
+        x *= np.uint64(factor)
     return x ^ (x >> np.uint64(31))
 
 
@@ -55,10 +62,15 @@ def _uniform(seed: np.ndarray, counter: np.ndarray) -> np.ndarray:
     return ((_mixed(seed ^ _mixed(counter)) >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
-def _numbers(seed: np.uint64) -> Iterator[float]:
-    """Endless numbers between 0 and 1 for the search in one text."""
-    for block in count():
-        yield from _uniform(seed, np.arange(32, dtype=np.uint64) + np.uint64((1 << 61) + (block << 5))).tolist()
+def _block(seed: np.ndarray, block: int) -> np.ndarray:
+    return _uniform(seed, np.arange(_DRAWN, dtype=np.uint64) + np.uint64((1 << 61) + block * _DRAWN))
+
+
+def _numbers(seed: np.uint64, drawn: np.ndarray) -> Iterator[float]:
+    """Endless numbers between 0 and 1 for the search in one text; ``drawn`` is their first block."""
+    yield from drawn.tolist()
+    for block in count(1):
+        yield from _block(seed, block).tolist()
 
 
 def _codes(text: str) -> np.ndarray:
@@ -80,6 +92,9 @@ class Pieces:
                 self.spelled[i] = piece.replace(SPACE, " ").encode()
                 if SPACE not in piece[1:]:
                     normal.append((piece, i, processor.get_score(i)))
+        self.letters = np.frombuffer(b"".join(self.spelled), np.uint8)
+        self.sizes = np.fromiter(map(len, self.spelled), np.int32, n)
+        self.begins = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
         self.bytes = np.array([processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         self.pairs = np.unique(np.concatenate([self._pairs(p) for p, _, _ in normal] or [np.zeros(0, np.uint64)]))
         self.n, self.tables = n, []
@@ -94,10 +109,12 @@ class Pieces:
             keys = np.zeros(len(rows), np.uint64)
             codes = np.array([[ord(c) for c in p] for p, _, _ in rows], np.uint64).reshape(len(rows), size)
             for column in codes.T:
-                keys = keys * _BASE + column + np.uint64(1)
+                keys = (keys + column + np.uint64(1)) * _BASE
             order = np.argsort(keys)
-            self.tables.append((keys[order], np.array([r[1] for r in rows], np.int32)[order],
-                                np.array([r[2] for r in rows])[order]))
+            known = np.append(keys[order], ~np.uint64(0))  # the last row ends every search
+            self.tables.append((known, np.searchsorted(known, np.arange(1 << 16, dtype=np.uint64) << np.uint64(48)),
+                                np.append(np.array([r[1] for r in rows], np.int32)[order], np.int32(-1)),
+                                np.append(np.array([r[2] for r in rows])[order], 0.0)))
 
     @staticmethod
     def _pairs(text: str) -> np.ndarray:
@@ -107,7 +124,12 @@ class Pieces:
 
     def units(self, text: str) -> list[str]:
         """The parts of a text that no piece spans."""
-        found = _UNITS.findall(SPACE + text.replace(" ", SPACE))
+        marked = SPACE + text.replace(" ", SPACE)
+        if _CUT in marked:
+            found = _UNITS.findall(marked)
+        else:  # the same parts, several times faster
+            parts = marked.replace(SPACE, _CUT + SPACE).replace("\n", f"{_CUT}\n{_CUT}").split(_CUT)
+            found = list(filter(None, parts))
         if max(map(len, found)) <= LONG_WORD:
             return found
         out = []
@@ -124,18 +146,20 @@ class Pieces:
         at = np.flatnonzero(ids >= self.n)
         if not len(at):
             return ids
-        text = (ids[at] - self.n).astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        spelled = [self.bytes[list(c.encode("utf-8", "surrogatepass"))] for c in text]
-        sizes = np.fromiter(map(len, spelled), np.int64, len(at))
+        codes = ids[at] - self.n
+        text = codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
         repeats = np.ones(len(ids), np.int64)
-        repeats[at] = sizes
+        repeats[at] += (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
         out = np.repeat(ids, repeats)
-        out[out >= self.n] = np.concatenate(spelled)
+        out[out >= self.n] = self.bytes[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
         return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation; SentencePiece's leading space is dropped."""
-        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
+        sizes = self.sizes[ids]
+        at = np.repeat(self.begins[ids] - np.cumsum(sizes, dtype=np.int32) + sizes, sizes)
+        at += np.arange(len(at), dtype=np.int32)
+        text = self.letters[at].tobytes().decode("utf-8", "surrogatepass")
         return text[1:] if text[:1] == " " else text
 
 
@@ -143,7 +167,7 @@ class Lattice:
     """All segmentations of some words. An edge is a piece at a place, with its probability given that place."""
 
     def __init__(self, words: list[str], pieces: Pieces):
-        sizes = np.array([len(w) for w in words], np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         codes = _codes("".join(words))
         ends = np.cumsum(sizes)
         self.start = ends - sizes
@@ -151,13 +175,15 @@ class Lattice:
         bare = place = np.arange(len(codes), dtype=np.int32)
         keys, found = np.zeros(len(codes), np.uint64), []
         count = np.zeros(len(codes), np.uint8)  # edges found at each place so far
-        for size, (known, ids, scores) in enumerate(pieces.tables, 1):
+        for size, (known, near, ids, scores) in enumerate(pieces.tables, 1):
             fits = left[place] >= size
             place, keys = place[fits], keys[fits]
-            keys = keys * _BASE + codes[place + size - 1] + np.uint64(1)
-            if not len(known) or not len(place):
-                continue
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            keys = (keys + codes[place + size - 1] + np.uint64(1)) * _BASE
+            at = near[keys >> np.uint64(48)]
+            before = np.flatnonzero(known[at] < keys)
+            while len(before):
+                at[before] += 1
+                before = before[known[at[before]] < keys[before]]
             begun = known[at] == keys
             place, keys, at = place[begun], keys[begun], at[begun]
             whole = ids[at] >= 0
@@ -204,17 +230,25 @@ class Lattice:
 
     def walk(self, words: np.ndarray, seeds: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random segmentation of each word: its edges, all in order, and how many each word has."""
+        parts = [self._walk(words[a:a + TOGETHER], seeds[a:a + TOGETHER], counters[a:a + TOGETHER])
+                 for a in range(0, len(words), TOGETHER)]
+        return np.concatenate([path for path, _ in parts]), np.concatenate([counts for _, counts in parts])
+
+    def _walk(self, words: np.ndarray, seeds: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         active, at, steps = np.arange(len(words)), self.start[words], []
         while len(active):
             draw = _uniform(seeds[active], counters[active] + np.uint64(len(steps)))
             edge = self.first[at]
             more = np.flatnonzero(draw > self.upto[edge])
+            later, wanted = edge[more], draw[more]
             while len(more):
-                edge[more] += 1
-                more = more[draw[more] > self.upto[edge[more]]]
+                later += 1
+                edge[more] = later
+                left = np.flatnonzero(wanted > self.upto[later])
+                more, later, wanted = more[left], later[left], wanted[left]
             steps.append((active, edge))
             at = self.next[edge]
-            going = at >= 0
+            going = np.flatnonzero(at >= 0)
             active, at = active[going], at[going]
         counts = np.zeros(len(words), np.int64)
         for active, _ in steps:
@@ -231,13 +265,14 @@ def _truncated(location: float, bound: float, draw: float) -> float:
     return -(high + math.log1p(math.exp(low - high)))
 
 
-def _search(lattice: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], seed: np.uint64, k: int):
+def _search(lattice: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], numbers: Iterator[float], k: int):
     """The ``k`` best perturbed segmentations of one text: (edges, log probability, score), and the next score.
 
     ``walks`` holds a free segmentation of the whole text for each of the ``k``
-    results, as edges and the number of edges before each word.
+    results, as edges and the number of edges before each word; ``numbers`` are
+    random ones between 0 and 1.
     """
-    numbers, found, queue, tie = _numbers(seed), [], [], count()
+    found, queue, tie = [], [], count()
 
     def left(cost: np.ndarray, lo: int, hi: int, tried: tuple[int, ...]) -> float:
         """Share of the segmentations alike up to ``lo`` that leave a path before ``hi``, but not by ``tried``."""
@@ -258,10 +293,13 @@ def _search(lattice: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], seed:
         path = free
         if base is not None:
             # Where to leave the path: the cost up to a place says how many have left it by then.
-            places = lo + np.flatnonzero(np.diff(passed[lo:hi + 1]))
             gone = sum(math.exp(lattice.log_p[e]) for e in tried) + next(numbers) * left(passed, lo, hi, tried)
             cost = passed[lo] - math.log(max(1 - gone, 1e-300))
-            at = int(places[min(np.searchsorted(passed[places + 1], cost), len(places) - 1)])
+            # None leaves where the cost stays the same, so the place is the nearest one at which it grows.
+            reached = passed[min(lo + 1 + int(np.searchsorted(passed[lo + 1:hi + 1], cost)), hi)]
+            if reached == passed[lo]:
+                reached = passed[np.searchsorted(passed, reached, "right")]
+            at = int(np.searchsorted(passed, reached)) - 1
             seen = (*(tried if at == lo else ()), int(base[at]))
             # Another piece there, then the rest of the word, then a free walk.
             options = lattice.others(base[at], seen)
@@ -300,13 +338,13 @@ def sample(texts: list[str | None], seeds: np.ndarray, pieces: Pieces, k: int) -
     for j in range(k):
         path, counts = lattice.walk(numbers, np.repeat(seeds, sizes), own.astype(np.uint64) + np.uint64(j << 50))
         walks.append((path, np.concatenate(([0], np.cumsum(counts)))))
-    out = []
+    out, drawn = [], _block(seeds[:, None], 0)
     for text, (size, end, seed) in enumerate(zip(sizes, ends, seeds)):
         if not size:
             out.append([(np.zeros(0, np.int64), 0.0, 0.0, 0.0)])
             continue
         mine = [(path[at[end - size]:at[end]], at[end - size:end + 1] - at[end - size]) for path, at in walks]
-        found, bound = _search(lattice, mine, seed, k)
+        found, bound = _search(lattice, mine, _numbers(seed, drawn[text]), k)
         rows = []
         for path, log_p, score in found:
             gap = log_p - bound

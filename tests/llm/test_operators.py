@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import sys
 import zlib
 from types import SimpleNamespace
 
@@ -238,6 +239,28 @@ def test_segmentations_span_long_runs():
     assert all(pieces.decode(ids) == mixed for ids, *_ in segmentation.sample([mixed], np.array([7], np.uint64), pieces, 2)[0])
 
 
+def test_characters_without_a_piece_take_no_call_each():
+    pieces = segmentation.Pieces(read_tokenizer("piece_bpe_32k.model"))
+    text, calls = "\x7f\u07ff\uffff\U0001f600" * 1_000, []
+    ids = np.array([pieces.n + ord(c) for c in text], np.int32)
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        spelled = pieces.spell(ids)
+    finally:
+        sys.setprofile(None)
+    assert bytes(b for i in spelled for b in pieces.spelled[i]) == text.encode() and pieces.decode(spelled) == text
+    assert len(calls) < 100
+
+
+def test_units_of_odd_spacing():
+    pieces = segmentation.Pieces(read_tokenizer("piece_bpe_32k.model"))
+    for text in ("a  b \n\n c\n d ", " ", "\n", "\n a", "a\tb\0c", "a\u2581b"):
+        marked = segmentation.SPACE + text.replace(" ", segmentation.SPACE)
+        assert pieces.units(text) == segmentation._UNITS.findall(marked)
+        # A half character, which no valid text holds, stays in its word.
+        assert pieces.units(text + "\ud800") == segmentation._UNITS.findall(marked + "\ud800")
+
+
 def test_words_leave_a_full_memory(monkeypatch):
     monkeypatch.setattr(packing, "KNOWN_WORDS", 20)
     definition = read_tokenizer("word_bpe_49k.json").decode()
